@@ -1,7 +1,8 @@
 """Ship Python task code to executors by value.
 
-Modules whose functions run inside ``mapInPandas`` / Pandas UDFs register
-themselves here, so executors need not have this package installed: the
+Modules whose functions run inside ``mapInPandas`` / Pandas UDFs call
+:func:`ship_by_value`, which registers the whole top-level package with
+cloudpickle.  Executors then need not have this package installed: the task
 functions and the module globals they use travel with the task.
 """
 
@@ -13,4 +14,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    package = module_name.split(".", 1)[0]
+    cloudpickle.register_pickle_by_value(sys.modules[package])

@@ -87,3 +87,65 @@ class FilingCorpus:
     @cached_property
     def _corpus_hashed(self) -> index.Index:
         return index.corpus_index(self.chunks, ["cik_norm"], hashed=True, carry=["doc_year"])
+
+
+class FilingRetrieval(FilingCorpus):
+    """Adds configured variables, per-document hits, tasks and contexts."""
+
+    from docfacts.operators import extraction as _extraction
+    from docfacts.operators import retrieval as _retrieval
+
+    top_k = 5
+
+    @cached_property
+    def specs(self) -> DataFrame:
+        return self.tables.variable_specs
+
+    @cached_property
+    def queries(self) -> DataFrame:
+        return self.tables.search_queries.dropDuplicates(["variable", "query_pos"])
+
+    @cached_property
+    def variables(self) -> DataFrame:
+        return self._extraction.configured_variables(self.specs, self.queries)
+
+    @cached_property
+    def variable_queries(self) -> DataFrame:
+        return self.queries.join(self.variables.select("variable"), "variable", "left_semi")
+
+    def query_hits(self, hashed: bool = False) -> DataFrame:
+        """Per document and query: its top-k chunks (document-scope IDF)."""
+        qterms = self._retrieval.query_term_counts(self.variable_queries, ["variable", "query_pos"],
+                                                   hashed=hashed)
+        return self._retrieval.document_search(self.document_index(hashed), qterms,
+                                               ["variable", "query_pos"], self.top_k)
+
+    @cached_property
+    def hits(self) -> DataFrame:
+        merged = self._retrieval.merge_variable_hits(self.query_hits(), "cik_norm",
+                                                     self.variable_queries, self.top_k)
+        return write_table(merged, f"{self.work}/variable_hits")
+
+    @cached_property
+    def planned(self):
+        return self._extraction.plan_tasks(self.tables.filing_requests, self.store, self.variables)
+
+    @cached_property
+    def tasks(self) -> DataFrame:
+        return self.planned[0]
+
+    @cached_property
+    def contexts(self) -> DataFrame:
+        return self._extraction.task_contexts(self.hits, self.chunks)
+
+    @cached_property
+    def task_contexts(self) -> DataFrame:
+        return self._extraction.attach_contexts(self.tasks, self.contexts)
+
+    @cached_property
+    def prompts(self) -> DataFrame:
+        return self._extraction.render_prompts(self.task_contexts, self.specs)
+
+    @cached_property
+    def rule_extractions(self) -> DataFrame:
+        return self._extraction.extract_by_rules(self.task_contexts, self.specs)

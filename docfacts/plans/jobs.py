@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docfacts.operators import chunking, documents, index, retrieval
 from docfacts.plans.corpus import FilingCorpus
@@ -126,3 +127,578 @@ def benchmark_chunk_search(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_hashed_search(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passage search with terms replaced by HashingTF buckets."""
     return _benchmark_search(spark, root, hashed=True)
+
+
+# ----------------------------------------------------- filing retrieval jobs
+
+def _retrieval(spark: SparkSession, root: str):
+    from docfacts.plans.corpus import FilingRetrieval
+    return FilingRetrieval(spark, root)
+
+
+def _filing_queries(r) -> DataFrame:
+    return r.queries.filter(F.col("query").isNotNull())
+
+
+def _corpus_query_search(spark: SparkSession, root: str, hashed: bool = False,
+                         candidates=None, r=None) -> DataFrame:
+    r = r or _retrieval(spark, root)
+    idx = r.corpus_index(hashed)
+    qterms = retrieval.query_term_counts(_filing_queries(r), ["variable", "query_pos"], hashed=hashed)
+    return retrieval.corpus_search(idx, qterms, ["variable", "query_pos"], TOP_K, candidates)
+
+
+def corpus_search_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Top-5 filing chunks of every configured query with one corpus-wide IDF."""
+    return _corpus_query_search(spark, root)
+
+
+def retrieve_by_year(spark: SparkSession, root: str, year: int = 2006) -> DataFrame:
+    """Corpus-wide query search restricted to filings of one year (IDF not refitted)."""
+    return _corpus_query_search(spark, root, candidates=F.col("doc_year") == year)
+
+
+def retrieve_variable_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Per document and variable: its queries' top-5 lists merged into at most ten hits."""
+    return _retrieval(spark, root).hits
+
+
+def retrieval_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per document and configured variable: merged hit count and best score (0 if none)."""
+    r = _retrieval(spark, root)
+    from docfacts.operators.extraction import checked_broadcast
+    pairs = r.documents.select("cik_norm").crossJoin(checked_broadcast(r.variables.select("variable")))
+    agg = r.hits.groupBy("cik_norm", "variable").agg(F.count("*").alias("hits"),
+                                                       F.max("score").alias("top_score"))
+    return pairs.join(agg, ["cik_norm", "variable"], "left").select(
+        "cik_norm", "variable", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
+        F.coalesce("top_score", F.lit(0.0)).alias("top_score"))
+
+
+def query_hit_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per document and variable: distinct, listed and shared chunks of its queries' top-5 lists."""
+    return retrieval.query_hit_overlap(_retrieval(spark, root).query_hits(), "cik_norm")
+
+
+def query_term_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every query term with its corpus document frequency, IDF and weight."""
+    r = _retrieval(spark, root)
+    idx = r.corpus_index()
+    qterms = retrieval.query_term_counts(_filing_queries(r), ["variable", "query_pos"])
+    n = idx.n_chunks
+    j = qterms.join(idx.terms.select("term", "df"), "term", "left")
+    df = F.coalesce("df", F.lit(0)).cast("long")
+    idf = F.log(F.lit(n + 1.0) / (df + 1))
+    return j.select("variable", "query_pos", "term", F.col("qtf").cast("long").alias("tf"),
+                    df.alias("df"), idf.alias("idf"), (F.col("qtf") * idf).alias("weight"))
+
+
+def hashed_vs_term_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How far hashed-bucket scoring moves each query's corpus top 5 from exact-term scoring."""
+    r = _retrieval(spark, root)
+    q = ["variable", "query_pos"]
+    term = _corpus_query_search(spark, root, r=r).withColumn("_t", F.lit(True))
+    hashed = _corpus_query_search(spark, root, hashed=True, r=r).withColumn("_h", F.lit(True))
+    keys = [*q, "cik_norm", "chunk_id"]
+    j = term.select(*keys, "_t", F.col("rank").alias("_tr")).join(
+        hashed.select(*keys, "_h", F.col("rank").alias("_hr")), keys, "full")
+    firsts = j.groupBy(*q).agg(
+        F.max(F.when(F.col("_tr") == 1, F.struct("cik_norm", "chunk_id"))).alias("_t1"),
+        F.max(F.when(F.col("_hr") == 1, F.struct("cik_norm", "chunk_id"))).alias("_h1"),
+        F.count_if(F.col("_t") & F.col("_h")).cast("int").alias("in_both"),
+        F.count_if(F.col("_t") & F.col("_h").isNull()).cast("int").alias("term_only"),
+        F.count_if(F.col("_h") & F.col("_t").isNull()).cast("int").alias("hashed_only"))
+    queries = _filing_queries(r).select(*q)
+    out = queries.join(firsts, q, "left")
+    return out.select(*q, *[F.coalesce(c, F.lit(0)).cast("int").alias(c)
+                            for c in ("in_both", "term_only", "hashed_only")],
+                      F.coalesce(F.col("_t1").isNotNull() & F.col("_h1").isNotNull()
+                                 & (F.col("_t1") == F.col("_h1")), F.lit(False)).alias("same_first"))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of merged hit scores per variable."""
+    hits = _retrieval(spark, root).hits
+    q = F.percentile_approx("score", [0.5, 0.9, 0.99], 10000)
+    return hits.groupBy("variable").agg(F.count("*").alias("hits"), q.alias("q")).select(
+        "variable", "hits", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+        F.col("q")[2].alias("p99"))
+
+
+def top_terms_per_document(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most characteristic terms of each corpus document by document-level TF-IDF."""
+    from docfacts.functions.text import tokens
+    from pyspark.sql import Window
+    docs = Tables(spark, root).documents.select("doc_id", "text")
+    n_docs = docs.count()
+    counts = (docs.select("doc_id", F.explode(tokens(F.col("text"))).alias("term"))
+              .groupBy("doc_id", "term").agg(F.count("*").alias("tf")))
+    dfs = counts.groupBy("term").agg(F.count("*").alias("df"))
+    w = counts.join(dfs, "term").withColumn(
+        "weight", F.col("tf") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1)))
+    win = Window.partitionBy("doc_id").orderBy(F.col("weight").desc(), "term")
+    return (w.filter(F.col("weight") > 0).withColumn("rank", F.row_number().over(win).cast("int"))
+            .filter(F.col("rank") <= 10).select("doc_id", "rank", "term", "weight"))
+
+
+def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated vocabulary size of the corpus documents of each filing year."""
+    from docfacts.functions.text import tokens
+    docs = documents.corpus_documents(Tables(spark, root).filings).filter(F.col("status") == "ok")
+    per_year = docs.groupBy("doc_year").agg(F.count("*").alias("documents"))
+    terms = (docs.select("doc_year", F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
+             .groupBy("doc_year").agg(F.approx_count_distinct("term", 0.01).alias("distinct_terms")))
+    return per_year.join(terms, "doc_year", "left").select(
+        "doc_year", "documents", F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms"))
+
+
+_INDEX_SCHEMA = T.StructType([
+    T.StructField("cik_norm", T.StringType()), T.StructField("chunk_id", T.LongType()),
+    T.StructField("term", T.StringType()), T.StructField("tf", T.LongType()),
+    T.StructField("idf", T.DoubleType()), T.StructField("weight", T.DoubleType()),
+    T.StructField("norm", T.DoubleType()),
+])
+
+
+def append_document_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index the filers of later requests into an existing per-document index.
+
+    Requests before the median request time are indexed first; the second
+    batch adds only documents not yet indexed and returns their rows.  IDF is
+    per document, so earlier rows never change.
+    """
+    from docfacts.plans.corpus import build_document_store
+    from docfacts.sources.stores import try_read
+    t = Tables(spark, root)
+    req = t.filing_requests
+    median = F.broadcast(req.agg(F.percentile(F.unix_micros("requested_at"), 0.5).alias("m")))
+    first = req.join(median, F.unix_micros("requested_at") < F.col("m")).select(*req.columns)
+    second = req.join(median, F.unix_micros("requested_at") >= F.col("m")).select(*req.columns)
+    work = fresh_dir(spark, "append_index")
+    index_path = f"{work}/index"
+
+    def index_batch(batch: DataFrame, n: int) -> DataFrame:
+        store = build_document_store(t.filings, batch, f"{work}/store")
+        docs = store.filter(F.col("status") == "ok").select("cik_norm", "text")
+        indexed = try_read(spark, index_path, _INDEX_SCHEMA)
+        if indexed is not None:
+            docs = docs.join(indexed.select("cik_norm").distinct(), "cik_norm", "left_anti")
+        new_docs = write_table(docs, f"{work}/new_documents_{n}")
+        cut = chunking.chunk_documents(new_docs, ["cik_norm"])
+        postings = index.document_index(cut, "cik_norm").postings.select(*_INDEX_SCHEMA.fieldNames())
+        postings.write.mode("append").parquet(index_path)
+        return new_docs.select("cik_norm")
+
+    index_batch(first, 1)
+    added = index_batch(second, 2)
+    return spark.read.schema(_INDEX_SCHEMA).parquet(index_path).join(added, "cik_norm", "left_semi")
+
+
+# ----------------------------------------------------------------- extraction
+
+def plan_extraction_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks per valid request, allowed observation year and configured variable.
+
+    Rejected requests (no_target, not_found, empty, invalid_years) are written
+    to their own table.
+    """
+    r = _retrieval(spark, root)
+    tasks, rejected = r.planned
+    write_table(rejected, f"{r.work}/rejected_requests")
+    return tasks.select("request_id", "obs_year", "variable", "cik_norm", "doc_year", "var_pos",
+                        "var_type", "mode")
+
+
+def assemble_task_contexts(spark: SparkSession, root: str) -> DataFrame:
+    """Every task with its document's two best hits for its variable as context."""
+    return _retrieval(spark, root).task_contexts.select(
+        "request_id", "obs_year", "variable", "cik_norm", "context", "ids")
+
+
+def render_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """System and user prompt of every task from its variable's templates."""
+    return _retrieval(spark, root).prompts.select(
+        "request_id", "obs_year", "variable", "kind", "system_prompt", "user_prompt")
+
+
+def distinct_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct prompts that must be sent, with how many tasks share each."""
+    from docfacts.operators import extraction
+    return extraction.distinct_prompts(_retrieval(spark, root).prompts).select(
+        "system_prompt", "user_prompt", "variable", "tasks", "first_request_id")
+
+
+def extract_facts_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Each task's value read by native rules from its two best context chunks."""
+    return _retrieval(spark, root).rule_extractions.select(
+        "request_id", "cik_norm", "obs_year", "variable", "tag", "value_json", "source_text", "ids")
+
+
+def amount_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Every dollar amount in millions or billions of the assembled documents."""
+    from docfacts.operators import extraction
+    return extraction.amount_mentions(FilingCorpus(spark, root).documents)
+
+
+def year_series_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Year-by-year numeric facts after each variable's anchor, over whole documents."""
+    from docfacts.operators import extraction
+    c = FilingCorpus(spark, root)
+    return extraction.year_series_facts(c.documents, c.tables.variable_specs)
+
+
+def rejected_fact_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Sentences holding an anchor that cannot be read as a year-by-year series."""
+    from docfacts.operators import extraction
+    c = FilingCorpus(spark, root)
+    return extraction.rejected_fact_sentences(c.documents, c.tables.variable_specs)
+
+
+def segment_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Vocabulary labels of each categorical variable that each document mentions."""
+    from docfacts.operators import extraction
+    c = FilingCorpus(spark, root)
+    return extraction.segment_mentions(c.documents, c.tables.variable_specs)
+
+
+def segment_label_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Documents mentioning each label per filing year, and their share."""
+    from docfacts.operators import extraction
+    c = FilingCorpus(spark, root)
+    m = extraction.segment_mentions(c.documents, c.tables.variable_specs)
+    return extraction.segment_label_frequency(m, c.documents)
+
+
+def fact_coverage_by_variable(spark: SparkSession, root: str) -> DataFrame:
+    """Share of documents per filing year where each numeric variable's fact is found."""
+    from docfacts.operators import extraction
+    c = FilingCorpus(spark, root)
+    facts = extraction.year_series_facts(c.documents, c.tables.variable_specs)
+    return extraction.fact_coverage(facts, c.documents, c.tables.variable_specs).select(
+        "variable", "doc_year", "documents", "with_fact", "full_series", "share")
+
+
+def restated_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Filers whose filings state different values for one variable and year."""
+    from docfacts.operators import extraction
+    t = Tables(spark, root)
+    prepared = documents.prepare_filings(t.filings).filter(F.col("cik_norm") != "")
+    per_file = (prepared.groupBy("file_name")
+                .agg(F.min_by(F.struct("cik_norm", "text"), "split_rank").alias("d"))
+                .select("file_name", "d.*"))
+    facts = extraction.year_series_facts(per_file, t.variable_specs, key="file_name")
+    j = facts.join(per_file.select("file_name", "cik_norm"), "file_name")
+    g = j.groupBy("cik_norm", "variable", "obs_year").agg(
+        F.count("*").alias("filings"), F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    return g.filter((F.col("filings") >= 2) & (F.col("distinct_values") > 1))
+
+
+# ----------------------------------------------------------------- evaluation
+
+def _truth(t: Tables) -> DataFrame:
+    from docfacts.operators import evaluation
+    return evaluation.ingest_truth(t.annotations)
+
+
+def _comparisons(spark: SparkSession, root: str) -> DataFrame:
+    from docfacts.operators import evaluation
+    t = Tables(spark, root)
+    return evaluation.score_extractions(t.extracted_values, _truth(t), t.variable_specs)
+
+
+def ingest_truth_sets(spark: SparkSession, root: str) -> DataFrame:
+    """One expected value per file, observation year and variable (later entries win)."""
+    return _truth(Tables(spark, root))
+
+
+def truth_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Truth records with repeated or missing years, unknown variables or unusable values."""
+    from docfacts.operators import evaluation
+    t = Tables(spark, root)
+    return evaluation.truth_quality(t.annotations, t.variable_specs)
+
+
+def upsert_extractions(spark: SparkSession, root: str) -> DataFrame:
+    """The current extraction table: the latest row of every key over all runs.
+
+    Runs are merged into the stored current table by key; merging a run that
+    is already in it changes nothing.
+    """
+    from docfacts.operators import evaluation
+    key = ["cik", "file_name", "obs_year", "variable"]
+    incoming = Tables(spark, root).extracted_values
+    path = fresh_dir(spark, "current_extractions")
+    current = write_table(evaluation.latest_extractions(incoming, key), f"{path}/v1")
+    merged = evaluation.latest_extractions(current.unionByName(incoming), key)
+    return write_table(merged, f"{path}/v2")
+
+
+def score_extractions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest extraction of every key compared with its truth."""
+    return _comparisons(spark, root)
+
+
+def accuracy_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per variable and year, per variable, and overall."""
+    from docfacts.operators import evaluation
+    return evaluation.accuracy_by_group(_comparisons(spark, root))
+
+
+def run_accuracy_history(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each past extraction run on its own rows."""
+    from docfacts.operators import evaluation
+    t = Tables(spark, root)
+    return evaluation.run_accuracy_history(t.extracted_values, _truth(t), t.variable_specs)
+
+
+def extraction_drift_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose value changed between consecutive runs that extracted them."""
+    from docfacts.operators import evaluation
+    return evaluation.extraction_drift(Tables(spark, root).extracted_values)
+
+
+def run_summary_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: comparisons, matches, accuracy, years and variables covered."""
+    from docfacts.operators import evaluation
+    return evaluation.run_summary_records(_comparisons(spark, root))
+
+
+def truth_extraction_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per variable: keys with both an extraction and truth, or only one of them."""
+    from docfacts.operators import evaluation
+    t = Tables(spark, root)
+    return evaluation.truth_extraction_coverage(t.extracted_values, _truth(t))
+
+
+def label_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Per categorical variable and label: extracted, expected and both counts."""
+    from docfacts.operators import evaluation
+    t = Tables(spark, root)
+    return evaluation.label_confusion(t.extracted_values, _truth(t), t.variable_specs)
+
+
+def numeric_error_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Relative-error buckets of current numeric extractions per variable."""
+    from docfacts.operators import evaluation
+    return evaluation.numeric_error_distribution(_comparisons(spark, root),
+                                                 Tables(spark, root).variable_specs)
+
+
+def write_result_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the flat CSV report and the nested JSON summary; return the flat rows."""
+    from docfacts.operators import evaluation
+    from docfacts.sources import reports
+    comparisons = _comparisons(spark, root)
+    out = fresh_dir(spark, "reports")
+    flat = evaluation.results_table(comparisons, Tables(spark, root).variable_specs)
+    reports.write_csv_report(flat, f"{out}/results_csv")
+    reports.write_json_summary(evaluation.run_summary(comparisons), f"{out}/summary_json")
+    return reports.read_csv_report(spark, f"{out}/results_csv")
+
+
+def score_rule_extractions(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per variable of the rule-based extractions of all planned tasks."""
+    from docfacts.operators import evaluation
+    r = _retrieval(spark, root)
+    ex = r.rule_extractions.select("file_name", "obs_year", "variable", "value_json", "var_type")
+    scored = evaluation.score(ex, _truth(r.tables), r.specs, var_type_col="var_type")
+    return scored.groupBy("variable").agg(
+        F.count("*").alias("total"), F.count_if("match").alias("matches"),
+        F.count_if(F.col("error") == "extraction_failed").alias("failed"),
+        F.count_if(F.col("error") == "missing_ground_truth").alias("no_truth")).select(
+        "variable", "total", "matches", (F.col("matches") / F.col("total")).cast("double").alias("accuracy"),
+        "failed", "no_truth")
+
+
+# -------------------------------------------------------------------- replies
+
+def validate_model_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every distinct reply; replies that are not ok go to quarantine."""
+    from docfacts.operators import replies
+    v = write_table(replies.validate_replies(Tables(spark, root).model_replies),
+                    fresh_dir(spark, "validated_replies"))
+    v.filter(F.col("outcome") != "ok").write.parquet(fresh_dir(spark, "replies_quarantine"))
+    return v
+
+
+def replay_model_replies(spark: SparkSession, root: str) -> DataFrame:
+    """One extraction per task from the logged replies."""
+    from docfacts.operators import replies
+    return replies.replay(Tables(spark, root).model_replies).drop("model")
+
+
+def resume_model_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks still needing a call, with the attempts they have used.
+
+    The reply log is written out first, so the list is computed from stored
+    replies and a restart never repeats a successful (paid) call.
+    """
+    from docfacts.operators import replies
+    from docfacts.sources.tables import MODEL_REPLIES
+    log = write_table(Tables(spark, root).model_replies.select(*MODEL_REPLIES.fieldNames()),
+                      fresh_dir(spark, "reply_log"))
+    return replies.resume(log)
+
+
+def reply_format_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Forms model replies take per backend model, with counts and shares."""
+    from docfacts.operators import replies
+    return replies.reply_format_mix(Tables(spark, root).model_replies)
+
+
+def request_call_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: calls, retries, back-off wait and transport errors."""
+    from docfacts.operators import replies
+    return replies.request_call_stats(Tables(spark, root).model_replies)
+
+
+def request_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: planned tasks answered, exhausted, retrying or not started."""
+    from docfacts.operators import replies
+    r = _retrieval(spark, root)
+    log = r.tables.model_replies
+    planned = r.tasks.select("request_id", "obs_year", "variable", "file_name")
+    t = replies.task_outcomes(replies.classified(log))
+    state = t.select(*replies.TASK, F.col("used").isNotNull().alias("_ok"), "attempts")
+    j = planned.join(state, replies.TASK, "left")
+    budget = replies.MAX_ATTEMPTS
+    return j.groupBy("request_id").agg(
+        F.count("*").alias("planned"),
+        F.count_if(F.col("_ok")).alias("answered"),
+        F.count_if(~F.col("_ok") & (F.col("attempts") >= budget)).alias("exhausted"),
+        F.count_if(~F.col("_ok") & (F.col("attempts") < budget)).alias("retrying"),
+        F.count_if(F.col("_ok").isNull()).alias("not_started"))
+
+
+def model_accuracy_by_backend(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of logged model extractions per backend model and variable."""
+    from docfacts.operators import evaluation, replies
+    t = Tables(spark, root)
+    tasks = replies.replay(t.model_replies)
+    scored = evaluation.score(tasks, _truth(t), t.variable_specs)
+    return scored.groupBy("model", "variable").agg(
+        F.count("*").alias("tasks"), F.count_if(F.col("extracted").isNotNull()).alias("ok_tasks"),
+        F.count_if("match").alias("matches")).withColumn(
+        "accuracy", (F.col("matches") / F.col("tasks")).cast("double"))
+
+
+def late_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of sending: replies, those more than an hour late, and the worst delay."""
+    from docfacts.operators import replies
+    return replies.late_replies(Tables(spark, root).model_replies)
+
+
+def approx_reply_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and tail reply latency per backend model and day."""
+    from docfacts.operators import replies
+    return replies.latency_quantiles(Tables(spark, root).model_replies)
+
+
+def reply_health_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour of sending: calls, errors, bad replies, ok and mean latency (streamed)."""
+    from docfacts.streaming import jobs as streams
+    return streams.reply_health_stream(spark, root, fresh_dir(spark, "reply_health"))
+
+
+# ------------------------------------------------------------------ inference
+
+def _model_extractions(r, prompts: DataFrame, factory) -> DataFrame:
+    from docfacts.operators import extraction, inference
+    distinct = extraction.distinct_prompts(prompts).select("system_prompt", "user_prompt")
+    keyed = distinct.withColumn("prompt_id", F.xxhash64("system_prompt", "user_prompt"))
+    attempts = write_table(inference.call_backend(keyed, factory, ["prompt_id"]),
+                           f"{r.work}/model_attempts")
+    final = inference.final_attempts(attempts, ["prompt_id"])
+    tasks = prompts.withColumn("prompt_id", F.xxhash64("system_prompt", "user_prompt"))
+    return tasks.join(final, "prompt_id", "left").select(
+        "request_id", "cik_norm", "obs_year", "variable", F.col("kind").alias("tag"),
+        F.when(F.col("outcome") == "ok", F.col("value_json")).alias("value_json"),
+        F.when(F.col("outcome") == "ok", F.col("source_text")).alias("source_text"), "ids",
+        F.when(F.col("outcome") != "ok", F.col("outcome")).alias("error"), "attempts")
+
+
+def extract_facts_by_model(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """Each task's value from a language-model backend (offline passage reader by default)."""
+    from docfacts.operators import inference
+    r = _retrieval(spark, root)
+    return _model_extractions(r, r.prompts, factory or inference.passage_reader)
+
+
+def open_vocabulary_segments(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """Business segments named by a model for each segments task, with no vocabulary given."""
+    from docfacts.operators import inference
+    r = _retrieval(spark, root)
+    prompts = r.prompts.filter(F.col("kind") == "segments")
+    return _model_extractions(r, prompts, factory or inference.passage_reader)
+
+
+def retry_model_calls(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """Call the backend for planned tasks without an ok reply, within their attempt budget."""
+    from docfacts.operators import inference, replies
+    r = _retrieval(spark, root)
+    state = replies.task_outcomes(replies.classified(r.tables.model_replies))
+    pending = (r.prompts.join(state, replies.TASK, "left")
+               .filter(F.col("used").isNull())
+               .withColumn("attempts_used", F.coalesce("attempts", F.lit(0)))
+               .filter(F.col("attempts_used") < replies.MAX_ATTEMPTS)
+               .withColumn("_first_attempt", F.col("attempts_used") + 1))
+    attempts = write_table(
+        inference.call_backend(pending, factory or inference.passage_reader, replies.TASK),
+        f"{r.work}/retry_attempts")
+    final = inference.final_attempts(attempts, replies.TASK).withColumnRenamed("attempts", "calls")
+    return final.select(*replies.TASK, "calls", "outcome", "value_json", "source_text", "error",
+                        F.when(F.col("outcome") == "ok", "answered").otherwise("exhausted").alias("status"))
+
+
+def extraction_run(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """End-to-end run: documents, chunks, index, retrieval, extraction, scoring, reports.
+
+    Extraction uses the native rules, or a model backend when ``factory`` is
+    given.  Writes the CSV and JSON reports and returns the flat result rows.
+    """
+    from docfacts.operators import evaluation
+    from docfacts.sources import reports
+    r = _retrieval(spark, root)
+    if factory is None:
+        ex = r.rule_extractions.select("file_name", "obs_year", "variable", "value_json", "var_type")
+    else:
+        m = _model_extractions(r, r.prompts, factory)
+        ex = m.join(r.tasks.select("request_id", "obs_year", "variable", "file_name", "var_type"),
+                    ["request_id", "obs_year", "variable"]).select(
+            "file_name", "obs_year", "variable", "value_json", "var_type")
+    ex = ex.dropDuplicates(["file_name", "obs_year", "variable"])
+    scored = evaluation.score(ex, _truth(r.tables), r.specs, var_type_col="var_type")
+    comparisons = write_table(scored.select(*evaluation.COMPARISON_COLUMNS), f"{r.work}/comparisons")
+    flat = evaluation.results_table(comparisons, r.specs)
+    reports.write_csv_report(flat, f"{r.work}/results_csv")
+    reports.write_json_summary(evaluation.run_summary(comparisons), f"{r.work}/summary_json")
+    return reports.read_csv_report(spark, f"{r.work}/results_csv")
+
+
+# ------------------------------------------------------------------ streaming
+
+def stream_parse_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Current parsed extraction per task, kept up to date from a reply stream."""
+    from docfacts.streaming import jobs as streams
+    return streams.parse_replies_stream(spark, root, fresh_dir(spark, "stream_replies"))
+
+
+def stream_extraction_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current extraction per key, kept up to date from a stream of extraction records."""
+    from docfacts.streaming import jobs as streams
+    return streams.extraction_upsert_stream(spark, root, fresh_dir(spark, "stream_upsert"))
+
+
+def stream_document_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One document per filer, kept up to date from a stream of raw filings."""
+    from docfacts.streaming import jobs as streams
+    return streams.document_ingest_stream(spark, root, fresh_dir(spark, "stream_documents"))
+
+
+def daily_accuracy_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction accuracy per day of run_at, from a stream of extraction records."""
+    from docfacts.streaming import jobs as streams
+    t = Tables(spark, root)
+    return streams.daily_accuracy_stream(spark, root, _truth(t), t.variable_specs,
+                                         fresh_dir(spark, "stream_daily"))
