@@ -101,23 +101,17 @@ def _chunk_batches(key_cols: list[str], text_col: str, size: int, overlap: int):
 
 
 def chunk_documents(docs: DataFrame, key_cols: list[str], text_col: str = "text",
-                    size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP,
-                    min_partitions: int | None = None) -> DataFrame:
+                    size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP) -> DataFrame:
     """One row per chunk: the key columns, ``chunk_id``, ``text``, ``char_start``.
 
     ``char_start`` is the summed length of the document's earlier chunks; as
-    overlaps count twice it is not an offset into the document.  Inputs with
-    fewer partitions than ``min_partitions`` (default: the cluster's default
-    parallelism) are spread out first, since one large file can arrive as a
-    single partition.
+    overlaps count twice it is not an offset into the document.  Documents are
+    chunked where they are read (no shuffle); the result does not depend on
+    how documents are spread over tasks.
     """
     if not 0 <= overlap <= size // 2:
         raise ValueError("overlap must lie between 0 and size // 2")
-    spark = docs.sparkSession
     src = docs.select(*key_cols, text_col)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < want:
-        src = src.repartition(want, *key_cols)
     fields = [src.schema[c] for c in key_cols] + [
         T.StructField("chunk_id", T.LongType()),
         T.StructField("text", T.StringType()),

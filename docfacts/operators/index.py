@@ -64,6 +64,7 @@ class Index:
     hashed: bool
     n_chunks: int | None = None
     terms: DataFrame | None = None
+    norms: DataFrame | None = None
 
 
 def _weigh(df: DataFrame) -> DataFrame:
@@ -85,24 +86,40 @@ def document_index(chunks: DataFrame, key: str, hashed: bool = False,
     return Index(postings, (key,), (key,), hashed)
 
 
+# Largest vocabulary (term, df, idf rows) broadcast to every task.
+MAX_BROADCAST_TERMS = 5_000_000
+
+
 def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
-                 carry: list[str] | None = None, n_chunks: int | None = None) -> Index:
+                 carry: list[str] | None = None, work: str | None = None) -> Index:
     """Index with one IDF over every chunk of ``chunks``.
 
-    ``N`` counts all chunks, token-free and empty ones included; it is a single
-    scalar, computed with one count when not given.
+    ``N`` counts all chunks, token-free and empty ones included; it is one
+    scalar.  When ``work`` names a folder, the term counts and the vocabulary
+    are written there once, so searches reuse them instead of re-tokenising;
+    the vocabulary is broadcast only when its counted size is small.  Norms
+    are a separate per-chunk table (``Index.norms``): summing squared weights
+    per chunk combines map-side, so no posting is shuffled for it.
     """
+    from docfacts.sources.stores import write_table
     carry = carry or []
-    n = chunks.count() if n_chunks is None else n_chunks
-    by_doc = chunks.repartition(*keys)
-    counts = chunk_term_counts(by_doc, keys, hashed, carry=carry)
+    n = chunks.count()
+    counts = chunk_term_counts(chunks.repartition(*keys), keys, hashed, carry=carry)
+    if work:
+        counts = write_table(counts, f"{work}/term_counts")
     dfs = counts.groupBy("term").agg(F.count("*").alias("df"))
-    weighted = _weigh(counts.join(dfs, "term").withColumn("n_chunks", F.lit(n).cast("long")))
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))
-                  .over(Window.partitionBy(*keys, "chunk_id")))
-    postings = weighted.withColumn("norm", F.coalesce(norm, F.lit(0.0)))
     terms = dfs.withColumn("idf", F.log(F.lit(n + 1.0) / (F.col("df") + 1)))
-    return Index(postings, tuple(keys), (), hashed, n, terms)
+    vocab = terms
+    if work:
+        terms = write_table(terms, f"{work}/vocabulary")
+        size = terms.limit(MAX_BROADCAST_TERMS + 1).count()
+        vocab = F.broadcast(terms) if size <= MAX_BROADCAST_TERMS else terms
+    postings = (counts.join(vocab.select("term", "df", "idf"), "term")
+                .withColumn("n_chunks", F.lit(n).cast("long"))
+                .withColumn("weight", F.col("tf") * F.col("idf")))
+    norms = postings.groupBy(*keys, "chunk_id").agg(
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    return Index(postings, tuple(keys), (), hashed, n, terms, norms)
 
 
 def idf_table(index: Index) -> DataFrame:

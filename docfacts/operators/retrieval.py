@@ -70,11 +70,12 @@ def corpus_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5,
     post = index.postings.filter(F.col("weight") != 0)
     if candidates is not None:
         post = post.filter(candidates)
-    dots = (post.select(*keys, "chunk_id", "term", "weight", "norm")
+    dots = (post.select(*keys, "chunk_id", "term", "weight")
             .join(qv, "term")
             .groupBy(*qkeys, *keys, "chunk_id")
             .agg(F.sum(F.col("weight") * F.col("qw")).alias("dot"),
-                 F.first("norm").alias("norm"), F.first("qnorm").alias("qnorm")))
+                 F.first("qnorm").alias("qnorm")))
+    dots = dots.join(index.norms, [*keys, "chunk_id"])
     score = F.when((F.col("norm") > 0) & (F.col("qnorm") > 0),
                    F.col("dot") / (F.col("norm") * F.col("qnorm"))).otherwise(F.lit(0.0))
     ranked = _rank(dots.withColumn("score", score), qkeys, [*keys, "chunk_id"], k)

@@ -82,11 +82,13 @@ class FilingCorpus:
 
     @cached_property
     def _corpus_terms(self) -> index.Index:
-        return index.corpus_index(self.chunks, ["cik_norm"], carry=["doc_year"])
+        return index.corpus_index(self.chunks, ["cik_norm"], carry=["doc_year"],
+                                  work=f"{self.work}/corpus_index")
 
     @cached_property
     def _corpus_hashed(self) -> index.Index:
-        return index.corpus_index(self.chunks, ["cik_norm"], hashed=True, carry=["doc_year"])
+        return index.corpus_index(self.chunks, ["cik_norm"], hashed=True, carry=["doc_year"],
+                                  work=f"{self.work}/corpus_index_hashed")
 
 
 class FilingRetrieval(FilingCorpus):

@@ -113,7 +113,8 @@ def corpus_idf(spark: SparkSession, root: str) -> DataFrame:
 
 def _benchmark_search(spark: SparkSession, root: str, hashed: bool) -> DataFrame:
     chunks = _corpus_chunks(spark, root)
-    idx = index.corpus_index(chunks, ["doc_id"], hashed=hashed)
+    idx = index.corpus_index(chunks, ["doc_id"], hashed=hashed,
+                             work=fresh_dir(spark, "benchmark_index"))
     queries = Tables(spark, root).benchmark
     qterms = retrieval.query_term_counts(queries, ["item_id"], "text", hashed=hashed)
     return retrieval.corpus_search(idx, qterms, ["item_id"], TOP_K)
