@@ -18,6 +18,16 @@ JACCARD_THRESHOLD = 0.5
 KEY = ["file_name", "obs_year", "variable"]
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+# Lexical forms of the JSON values a comparison accepts, so text with trailing
+# garbage (which Spark's variant parser tolerates) is rejected.
+_JSON_WS = r"[ \t\n\r]*"
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+JSON_NUMBER_TEXT = rf"^{_JSON_WS}-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?{_JSON_WS}$"
+JSON_STRING_TEXT = rf"^{_JSON_WS}{_JSON_STRING}{_JSON_WS}$"
+JSON_STRING_LIST_TEXT = (rf"^{_JSON_WS}\[{_JSON_WS}(?:{_JSON_STRING}{_JSON_WS}"
+                         rf"(?:,{_JSON_WS}{_JSON_STRING}{_JSON_WS})*)?\]{_JSON_WS}$")
+JSON_NULL_TEXT = rf"^{_JSON_WS}null{_JSON_WS}$"
+
 
 # ------------------------------------------------------------------- truth
 
@@ -56,20 +66,27 @@ def ingest_truth(annotations: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- comparison
 
-def _number(v: Column) -> Column:
-    """A variant as a double when it is a JSON number or a plain-decimal string."""
+def _number(v: Column, raw: Column | None = None) -> Column:
+    """A JSON number, or a JSON string holding a plain decimal number, as a double."""
     t = F.schema_of_variant(v)
     s = strip(F.try_variant_get(v, "$", "string"))
-    return (F.when(t.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
-            .when((t == "STRING") & s.rlike(DECIMAL_PATTERN), s.try_cast("double")))
+    num_ok = t.rlike(_NUMBER_TYPES)
+    str_ok = t == "STRING"
+    if raw is not None:
+        num_ok = num_ok & raw.rlike(JSON_NUMBER_TEXT)
+        str_ok = str_ok & raw.rlike(JSON_STRING_TEXT)
+    return (F.when(num_ok, F.try_variant_get(v, "$", "double"))
+            .when(str_ok & s.rlike(DECIMAL_PATTERN), s.try_cast("double")))
 
 
-def _string_list(v: Column) -> Column:
-    """A variant as a set of lower-cased, stripped strings when it is a list of strings."""
+def _string_list(v: Column, raw: Column | None = None) -> Column:
+    """A JSON list of strings as a set of lower-cased, stripped strings."""
     t = F.schema_of_variant(v)
     arr = F.try_variant_get(v, "$", "array<variant>")
     ok = t.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(
         arr, lambda x: F.schema_of_variant(x) == "STRING")
+    if raw is not None:
+        ok = ok & raw.rlike(JSON_STRING_LIST_TEXT)
     items = F.transform(arr, lambda x: strip(F.lower(F.try_variant_get(x, "$", "string"))))
     return F.when(ok, F.array_distinct(items))
 
@@ -78,13 +95,13 @@ def compare(extracted: Column, expected: Column, var_type: Column) -> Column:
     """struct(match, relative_error, jaccard, common, error) of one comparison."""
     e = F.try_parse_json(extracted)
     g = F.try_parse_json(expected)
-    en, gn = _number(e), _number(g)
-    es, gs = _string_list(e), _string_list(g)
+    en, gn = _number(e, extracted), _number(g, expected)
+    es, gs = _string_list(e, extracted), _string_list(g, expected)
     common = F.array_sort(F.array_intersect(es, gs))
     union = F.array_union(es, gs)
     jac = F.when(F.size(union) == 0, F.lit(0.0)).otherwise(F.size(common) / F.size(union))
     rel = F.abs(en - gn) / F.abs(gn)
-    gnull = expected.isNull() | (F.schema_of_variant(g) == "VOID")
+    gnull = expected.isNull() | expected.rlike(JSON_NULL_TEXT)
     error = (F.when(extracted.isNull(), "extraction_failed")
              .when(gnull, "missing_ground_truth")
              .when(~var_type.isin("numeric", "categorical") | var_type.isNull(), "unknown_type")
@@ -131,8 +148,9 @@ def latest_extractions(extracted: DataFrame, key: list[str] | None = None) -> Da
     """
     key = key or KEY
     rest = [c for c in extracted.columns if c not in key]
+    order = F.struct("run_at", "run_id", *[c for c in ("request_id", "value_json") if c in rest])
     return (extracted.groupBy(*key)
-            .agg(F.max_by(F.struct(*rest), F.struct("run_at", "run_id")).alias("_r"))
+            .agg(F.max_by(F.struct(*rest), order).alias("_r"))
             .select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest])
             .select(*extracted.columns))
 
@@ -283,10 +301,11 @@ def truth_quality(annotations: DataFrame, specs: DataFrame) -> DataFrame:
          .filter(F.col("v").isNotNull())
          .join(F.broadcast(specs.select(F.col("variable").alias("_sv"), "var_type")),
                F.col("v.variable") == F.col("_sv"), "left"))
-    val = F.try_parse_json(F.col("v.value_json"))
-    is_null = F.col("v.value_json").isNull() | (F.schema_of_variant(val) == "VOID")
-    usable = (F.when(F.col("var_type") == "numeric", _number(val).isNotNull())
-              .when(F.col("var_type") == "categorical", _string_list(val).isNotNull())
+    raw = F.col("v.value_json")
+    val = F.try_parse_json(raw)
+    is_null = raw.isNull() | raw.rlike(JSON_NULL_TEXT)
+    usable = (F.when(F.col("var_type") == "numeric", _number(val, raw).isNotNull())
+              .when(F.col("var_type") == "categorical", _string_list(val, raw).isNotNull())
               .otherwise(F.lit(True)))
     counts = v.groupBy("truth_id").agg(
         F.count_if(F.col("_sv").isNull()).alias("unknown_variables"),

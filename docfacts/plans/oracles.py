@@ -132,3 +132,265 @@ FROM r LEFT JOIN f USING (cik_norm)
 WHERE r.cik_norm <> ''
 GROUP BY r.cik_norm
 """
+
+
+# ------------------------------------------------------------- truth, scores
+
+_JSON_WS = r"[ \t\n\r]*"
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+_NUMBER_RE = rf"{_JSON_WS}-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?{_JSON_WS}"
+_STRING_RE = rf"{_JSON_WS}{_JSON_STRING}{_JSON_WS}"
+_LIST_RE = (rf"{_JSON_WS}\[{_JSON_WS}(?:{_JSON_STRING}{_JSON_WS}"
+            rf"(?:,{_JSON_WS}{_JSON_STRING}{_JSON_WS})*)?\]{_JSON_WS}")
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def _num(x: str) -> str:
+    inner = _strip(f"json_extract_string({x}, '$')")
+    return (f"(CASE WHEN regexp_full_match({x}, '{_NUMBER_RE}') THEN TRY_CAST(trim({x}) AS DOUBLE) "
+            f"WHEN regexp_full_match({x}, '{_STRING_RE}') AND regexp_full_match({inner}, '{_DECIMAL_RE}') "
+            f"THEN TRY_CAST({inner} AS DOUBLE) END)")
+
+
+def _labels(x: str) -> str:
+    items = f"CAST(json_extract_string({x}, '$[*]') AS VARCHAR[])"
+    return (f"(CASE WHEN regexp_full_match({x}, '{_LIST_RE}') THEN "
+            f"list_distinct(list_transform({items}, lambda e: {_strip('lower(e)')})) END)")
+
+
+_TRUTH = """
+truth AS (
+  WITH latest AS (
+    SELECT * FROM annotations
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY truth_id DESC) = 1),
+  e AS (SELECT file_name, cik, doc_year, unnest(entries) AS e, generate_subscripts(entries, 1) AS epos
+        FROM latest),
+  e2 AS (SELECT * FROM e WHERE e.year IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY file_name, e.year ORDER BY epos DESC) = 1),
+  v AS (SELECT file_name, cik, doc_year, e.year AS obs_year, unnest(e.variables) AS v,
+               generate_subscripts(e.variables, 1) AS vpos FROM e2),
+  v2 AS (SELECT * FROM v
+         QUALIFY row_number() OVER (PARTITION BY file_name, obs_year, v.variable ORDER BY vpos DESC) = 1)
+  SELECT file_name, obs_year, v.variable AS variable,
+         coalesce(regexp_replace(cik, '^0+', ''), '') AS cik_norm, doc_year, v.value_json AS value_json
+  FROM v2)"""
+
+INGEST_TRUTH_SETS_SQL = f"""
+WITH {_TRUTH}
+SELECT * FROM truth
+"""
+
+
+def _compared(rows: str, extra: tuple[str, ...] = ()) -> str:
+    """SQL of comparisons for ``rows`` (file_name, obs_year, variable, extracted, var_type).
+
+    ``extra`` columns of ``rows`` are carried into the ``scored`` result.
+    """
+    carry = "".join(f"{c}, " for c in extra)
+    en, gn = _num("extracted"), _num("expected")
+    es, gs = _labels("extracted"), _labels("expected")
+    return f"""
+  p AS (
+    SELECT r.*, t.value_json AS expected FROM {rows} r
+    LEFT JOIN truth t USING (file_name, obs_year, variable)),
+  q AS (
+    SELECT *, {en} AS en, {gn} AS gn, {es} AS es, {gs} AS gs FROM p),
+  c AS (
+    SELECT *,
+      CASE WHEN extracted IS NULL THEN 'extraction_failed'
+           WHEN expected IS NULL OR regexp_full_match(expected, '{_JSON_WS}null{_JSON_WS}') THEN 'missing_ground_truth'
+           WHEN var_type IS NULL OR var_type NOT IN ('numeric', 'categorical') THEN 'unknown_type'
+           WHEN var_type = 'numeric' AND (en IS NULL OR gn IS NULL) THEN 'invalid_value'
+           WHEN var_type = 'categorical' AND (es IS NULL OR gs IS NULL) THEN 'invalid_value' END AS error,
+      abs(en - gn) / abs(gn) AS rel,
+      list_sort(list_intersect(es, gs)) AS com,
+      len(list_distinct(list_concat(es, gs))) AS uni
+    FROM q),
+  scored AS (
+    SELECT {carry}file_name, obs_year, variable, extracted, expected,
+      CASE WHEN error IS NOT NULL THEN false
+           WHEN var_type = 'numeric' AND gn = 0 THEN en = 0
+           WHEN var_type = 'numeric' THEN rel <= 0.01
+           ELSE (CASE WHEN uni = 0 THEN 0.0 ELSE len(com) / uni END) >= 0.5 END AS match,
+      CASE WHEN error IS NULL AND var_type = 'numeric' AND gn <> 0 THEN rel END AS relative_error,
+      CASE WHEN error IS NULL AND var_type = 'categorical'
+           THEN (CASE WHEN uni = 0 THEN 0.0 ELSE len(com) / uni END) END AS jaccard,
+      CASE WHEN error IS NULL AND var_type = 'categorical' THEN com END AS common,
+      error
+    FROM c)"""
+
+
+_LATEST = """
+  latest AS (
+    SELECT ev.file_name, ev.obs_year, ev.variable, ev.value_json AS extracted, s.var_type, ev.run_at,
+           ev.run_id
+    FROM (SELECT * FROM extracted_values QUALIFY row_number() OVER (
+            PARTITION BY file_name, obs_year, variable
+            ORDER BY run_at DESC, run_id DESC, request_id DESC, value_json DESC NULLS LAST) = 1) ev
+    LEFT JOIN variable_specs s ON s.variable = ev.variable)"""
+
+_SCORED = f"WITH {_TRUTH}, {_LATEST}, {_compared('latest')}"
+
+SCORE_EXTRACTIONS_SQL = f"""
+{_SCORED}
+SELECT * FROM scored
+"""
+
+ACCURACY_BY_GROUP_SQL = f"""
+{_SCORED}
+SELECT variable, obs_year, count(*) AS total, count(*) FILTER (WHERE match) AS matches,
+       CAST(count(*) FILTER (WHERE match) AS DOUBLE) / count(*) AS accuracy
+FROM scored GROUP BY ROLLUP (variable, obs_year)
+"""
+
+RUN_SUMMARY_RECORDS_SQL = f"""
+{_SCORED}
+SELECT file_name, count(*) AS total, count(*) FILTER (WHERE match) AS matches,
+       CAST(count(*) FILTER (WHERE match) AS DOUBLE) / count(*) AS accuracy,
+       list_sort(list_distinct(list(obs_year))) AS years,
+       list_sort(list_distinct(list(variable))) AS variables
+FROM scored GROUP BY file_name
+"""
+
+NUMERIC_ERROR_DISTRIBUTION_SQL = f"""
+{_SCORED}
+SELECT variable, bucket, count(*) AS count FROM (
+  SELECT variable,
+    CASE WHEN error IS NOT NULL THEN 'error' WHEN relative_error IS NULL THEN 'zero_truth'
+         WHEN relative_error = 0 THEN 'exact' WHEN relative_error <= 0.01 THEN 'le_1pct'
+         WHEN relative_error <= 0.05 THEN 'le_5pct' WHEN relative_error <= 0.5 THEN 'le_50pct'
+         ELSE 'gt_50pct' END AS bucket
+  FROM scored WHERE variable IN (SELECT variable FROM variable_specs WHERE var_type = 'numeric'))
+GROUP BY variable, bucket
+"""
+
+TRUTH_EXTRACTION_COVERAGE_SQL = f"""
+WITH {_TRUTH},
+e AS (SELECT DISTINCT file_name, obs_year, variable FROM extracted_values),
+t AS (SELECT DISTINCT file_name, obs_year, variable FROM truth),
+j AS (SELECT coalesce(e.variable, t.variable) AS variable, e.file_name IS NOT NULL AS has_e,
+             t.file_name IS NOT NULL AS has_t
+      FROM e FULL JOIN t ON e.file_name = t.file_name AND e.obs_year = t.obs_year
+                          AND e.variable IS NOT DISTINCT FROM t.variable)
+SELECT variable, count(*) FILTER (WHERE has_e AND has_t) AS both,
+       count(*) FILTER (WHERE has_e AND NOT has_t) AS extraction_only,
+       count(*) FILTER (WHERE has_t AND NOT has_e) AS truth_only
+FROM j GROUP BY variable
+"""
+
+_PER_RUN = """
+  per_run AS (
+    SELECT ev.* EXCLUDE (error), s.var_type, ev.value_json AS extracted FROM (
+      SELECT * FROM (SELECT DISTINCT * FROM extracted_values)
+      QUALIFY row_number() OVER (PARTITION BY run_id, cik, file_name, obs_year, variable
+                                 ORDER BY value_json ASC NULLS FIRST) = 1) ev
+    LEFT JOIN variable_specs s ON s.variable = ev.variable)"""
+
+RUN_ACCURACY_HISTORY_SQL = f"""
+WITH {_TRUTH}, {_PER_RUN}, {_compared('per_run', ('run_id', 'run_at'))}
+SELECT run_id, min(run_at) AS run_at, count(*) AS total, count(*) FILTER (WHERE match) AS matches,
+       CAST(count(*) FILTER (WHERE match) AS DOUBLE) / count(*) AS accuracy,
+       count(*) FILTER (WHERE error = 'extraction_failed') AS failed
+FROM scored GROUP BY run_id
+"""
+
+EXTRACTION_DRIFT_BETWEEN_RUNS_SQL = f"""
+WITH {_PER_RUN},
+l AS (SELECT cik, file_name, obs_year, variable, run_id, value_json,
+             lag(run_id) OVER w AS prev_run_id, lag(value_json) OVER w AS prev_value
+      FROM per_run WINDOW w AS (PARTITION BY cik, file_name, obs_year, variable ORDER BY run_at, run_id))
+SELECT cik, file_name, obs_year, variable, prev_run_id, run_id, prev_value, value_json AS value
+FROM l WHERE prev_run_id IS NOT NULL AND prev_value IS DISTINCT FROM value_json
+"""
+
+
+# ----------------------------------------------------------------- reply log
+
+LATE_REPLIES_SQL = """
+WITH d AS (SELECT DISTINCT ON (reply_id) * FROM model_replies WHERE received_at IS NOT NULL),
+x AS (SELECT CAST(sent_at AS DATE) AS day,
+             (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay FROM d)
+SELECT day, count(*) AS replies, count(*) FILTER (WHERE delay > 3600) AS late,
+       CAST(max(delay) AS DOUBLE) AS max_delay_s
+FROM x GROUP BY day
+"""
+
+REQUEST_CALL_STATS_SQL = """
+WITH d AS (SELECT DISTINCT ON (reply_id) * FROM model_replies),
+t AS (SELECT request_id, file_name, obs_year, variable, count(*) AS k,
+             count(*) FILTER (WHERE error IS NOT NULL) AS errors
+      FROM d GROUP BY ALL)
+SELECT request_id, count(*) AS tasks, CAST(sum(k) AS BIGINT) AS calls,
+       CAST(sum(k) - count(*) AS BIGINT) AS retries,
+       CAST(sum(CASE WHEN k <= 1 THEN 0 WHEN k = 2 THEN 2 ELSE 6 END) AS BIGINT) AS wait_s,
+       CAST(sum(errors) AS BIGINT) AS transport_errors
+FROM t GROUP BY request_id
+"""
+
+# --------------------------------------------------------- tasks and facts
+
+PLAN_EXTRACTION_TASKS_SQL = f"""
+WITH {_STORE},
+vars AS (
+  SELECT * FROM variable_specs WHERE variable IN (SELECT variable FROM search_queries)),
+r AS (
+  SELECT q.request_id, {_norm_cik('q.target_cik')} AS cik_norm, q.years, s.status, s.doc_year
+  FROM filing_requests q LEFT JOIN store s ON s.cik_norm = {_norm_cik('q.target_cik')}),
+ok AS (
+  SELECT request_id, cik_norm, doc_year,
+    CASE WHEN years IS NULL THEN range(doc_year - 4, doc_year + 1) ELSE list_distinct(years) END AS ys
+  FROM r
+  WHERE cik_norm <> '' AND status = 'ok'
+    AND (years IS NULL OR (len(years) > 0 AND list_bool_and(list_transform(years,
+         lambda y: y IS NOT NULL AND y BETWEEN doc_year - 4 AND doc_year)))))
+SELECT ok.request_id, CAST(unnest(ys) AS INTEGER) AS obs_year, v.variable, ok.cik_norm, ok.doc_year,
+       v.var_pos, v.var_type, v.mode
+FROM ok, vars v
+"""
+
+_SENTENCES = rf"""
+{_STORE},
+docs AS (SELECT cik_norm, text FROM store WHERE status = 'ok'),
+sent AS (
+  SELECT cik_norm, unnest(string_split_regex(text, '\n|\.\s')) AS sentence,
+         CAST(generate_subscripts(string_split_regex(text, '\n|\.\s'), 1) - 1 AS BIGINT) AS sentence_no
+  FROM docs),
+anch AS (
+  SELECT s.cik_norm, v.variable, s.sentence_no, s.sentence,
+    regexp_extract_all(substr(s.sentence, 1, instr(s.sentence, v.anchor) - 1), '\b[0-9]{{4}}\b') AS ys,
+    regexp_extract_all(substr(s.sentence, instr(s.sentence, v.anchor) + length(v.anchor)),
+                       '\$\(?[0-9][0-9,]*(\.[0-9]+)?\)?\s+(million|billion)') AS am
+  FROM sent s JOIN variable_specs v
+    ON v.var_type = 'numeric' AND v.anchor IS NOT NULL AND contains(s.sentence, v.anchor))"""
+
+_MILLIONS = (r"CAST(CAST(replace(regexp_extract(a, '^\$\(?([0-9][0-9,]*(\.[0-9]+)?)', 1), ',', '') "
+             "AS DECIMAL(24,6)) * CASE WHEN ends_with(a, 'billion') THEN 1000 ELSE 1 END "
+             "* CASE WHEN starts_with(a, '$(') THEN -1 ELSE 1 END AS DECIMAL(24,6))")
+
+YEAR_SERIES_FACTS_SQL = f"""
+WITH {_SENTENCES},
+pairs AS (
+  SELECT cik_norm, variable, sentence_no, CAST(unnest(ys) AS INTEGER) AS obs_year,
+         unnest(am) AS a, generate_subscripts(ys, 1) AS pos
+  FROM anch WHERE len(ys) = len(am) AND len(ys) > 0)
+SELECT cik_norm, variable, obs_year, {_MILLIONS} AS value, sentence_no
+FROM pairs
+QUALIFY row_number() OVER (PARTITION BY cik_norm, variable, obs_year ORDER BY sentence_no, pos) = 1
+"""
+
+REJECTED_FACT_SENTENCES_SQL = f"""
+WITH {_SENTENCES}
+SELECT cik_norm, variable, sentence_no, CAST(len(ys) AS INTEGER) AS n_years,
+       CAST(len(am) AS INTEGER) AS n_amounts, sentence
+FROM anch WHERE NOT (len(ys) = len(am) AND len(ys) > 0)
+"""
+
+SEGMENT_MENTIONS_SQL = f"""
+WITH {_STORE},
+docs AS (SELECT cik_norm, text FROM store WHERE status = 'ok'),
+m AS (
+  SELECT d.cik_norm, v.variable,
+         list_filter(v.labels, lambda l: l IS NOT NULL AND contains(lower(d.text), lower(l))) AS labels
+  FROM docs d, variable_specs v WHERE v.var_type = 'categorical' AND v.labels IS NOT NULL)
+SELECT cik_norm, variable, labels, CAST(len(labels) AS INTEGER) AS n_labels FROM m WHERE len(labels) > 0
+"""

@@ -33,10 +33,10 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
     if hasattr(v, "isoformat"):
         s = v.replace(tzinfo=None) if getattr(v, "tzinfo", None) else v
+        if hasattr(s, "hour") and (s.hour, s.minute, s.second, s.microsecond) == (0, 0, 0, 0):
+            return s.date().isoformat()
         return s.isoformat()
     if hasattr(v, "item"):
         v = v.item()

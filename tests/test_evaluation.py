@@ -21,6 +21,9 @@ CASES = [
     ("categorical", "[]", "[]", False, None),
     ("categorical", '["a", 1]', '["a"]', False, "invalid_value"),
     ("categorical", '"a"', '["a"]', False, "invalid_value"),
+    ("numeric", "355 million", "355", False, "invalid_value"),
+    ("categorical", '["a"] and more', '["a"]', False, "invalid_value"),
+    ("numeric", '" 12.5 "', "12.5", True, None),
     ("ratio", "1", "1", False, "unknown_type"),
 ]
 
