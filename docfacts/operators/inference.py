@@ -77,7 +77,7 @@ def call_backend(prompts: DataFrame, factory: BackendFactory, key_cols: list[str
     """
     if max_attempts < 1:
         raise ValueError("at least one attempt is required")
-    cols = [*key_cols, "system_prompt", "user_prompt"]
+    cols = list(dict.fromkeys([*key_cols, "system_prompt", "user_prompt"]))
     if "_first_attempt" in prompts.columns:
         cols.append("_first_attempt")
     src = prompts.select(*cols)

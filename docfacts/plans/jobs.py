@@ -605,14 +605,13 @@ def reply_health_hourly(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ inference
 
 def _model_extractions(r, prompts: DataFrame, factory) -> DataFrame:
+    """Send each distinct prompt once, write every attempt, and give each task its answer."""
     from docfacts.operators import extraction, inference
-    distinct = extraction.distinct_prompts(prompts).select("system_prompt", "user_prompt")
-    keyed = distinct.withColumn("prompt_id", F.xxhash64("system_prompt", "user_prompt"))
-    attempts = write_table(inference.call_backend(keyed, factory, ["prompt_id"]),
-                           f"{r.work}/model_attempts")
-    final = inference.final_attempts(attempts, ["prompt_id"])
-    tasks = prompts.withColumn("prompt_id", F.xxhash64("system_prompt", "user_prompt"))
-    return tasks.join(final, "prompt_id", "left").select(
+    key = ["system_prompt", "user_prompt"]
+    distinct = extraction.distinct_prompts(prompts).select(*key)
+    attempts = write_table(inference.call_backend(distinct, factory, key), f"{r.work}/model_attempts")
+    final = inference.final_attempts(attempts, key)
+    return prompts.join(final, key, "left").select(
         "request_id", "cik_norm", "obs_year", "variable", F.col("kind").alias("tag"),
         F.when(F.col("outcome") == "ok", F.col("value_json")).alias("value_json"),
         F.when(F.col("outcome") == "ok", F.col("source_text")).alias("source_text"), "ids",
