@@ -394,3 +394,16 @@ m AS (
   FROM docs d, variable_specs v WHERE v.var_type = 'categorical' AND v.labels IS NOT NULL)
 SELECT cik_norm, variable, labels, CAST(len(labels) AS INTEGER) AS n_labels FROM m WHERE len(labels) > 0
 """
+
+TOP_TERMS_PER_DOCUMENT_SQL = """
+WITH n AS (SELECT count(*) AS d FROM documents),
+t AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM documents),
+tf AS (SELECT doc_id, term, count(*) AS tf FROM t GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+w AS (SELECT tf.doc_id, tf.term, tf.tf * ln((n.d + 1.0) / (df.df + 1)) AS weight
+      FROM tf JOIN df USING (term), n)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, term) AS INTEGER) AS rank,
+       term, weight
+FROM w WHERE weight > 0
+QUALIFY rank <= 10
+"""

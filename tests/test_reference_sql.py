@@ -8,7 +8,8 @@ from oracle import assert_same
 JOBS = ["ingest_truth_sets", "score_extractions", "accuracy_by_group", "run_summary_records",
         "numeric_error_distribution", "truth_extraction_coverage", "run_accuracy_history",
         "extraction_drift_between_runs", "late_replies", "request_call_stats",
-        "plan_extraction_tasks", "year_series_facts", "rejected_fact_sentences", "segment_mentions"]
+        "plan_extraction_tasks", "year_series_facts", "rejected_fact_sentences", "segment_mentions",
+        "top_terms_per_document"]
 
 
 @pytest.mark.parametrize("name", JOBS)
