@@ -44,7 +44,8 @@ def first_filings(prepared: DataFrame) -> DataFrame:
     holds a large share of all rows never lands whole in one task.
     """
     payload = F.struct("file_name", "cik", "company", "split", "doc_year", "text")
-    order = F.struct("split_rank", "file_name")
+    # Rows tied on split and file name are resolved by content, so reruns agree.
+    order = F.struct("split_rank", "file_name", "text", "cik", "company")
     return (prepared.filter(F.col("cik_norm") != "")
             .groupBy("cik_norm")
             .agg(F.min_by(payload, order).alias("d"))
