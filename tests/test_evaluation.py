@@ -46,6 +46,8 @@ def test_relative_error_and_common(spark):
 
 
 def test_truth_later_entries_override(spark):
+    # Truth records made up for the test: a repeated year, a repeated
+    # variable, a null year and an older record of the same file.
     from docfacts.sources.tables import ANNOTATIONS
     v = lambda name, val: (name, val, [])
     rec = (1, "0005", "f1", None, 2006, "a", None, [
