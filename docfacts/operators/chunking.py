@@ -75,14 +75,25 @@ def chunk_text(text: str | None, size: int = DEFAULT_SIZE,
     return out
 
 
+# Chunks per output batch, so a batch of long documents never becomes one huge frame.
+OUTPUT_BATCH_CHUNKS = 4096
+
+
 def _chunk_batches(key_cols: list[str], text_col: str, size: int, overlap: int):
+    def frame(rows, ids, texts, starts):
+        out = pd.DataFrame(rows)
+        out["chunk_id"] = pd.Series(ids, dtype="int64")
+        out["text"] = pd.Series(texts, dtype="object")
+        out["char_start"] = pd.Series(starts, dtype="int64")
+        return out
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            keys = [pdf[c].tolist() for c in key_cols]
             rows: dict[str, list] = {c: [] for c in key_cols}
             ids: list[int] = []
             texts: list[str] = []
             starts: list[int] = []
-            keys = [pdf[c].tolist() for c in key_cols]
             for i, text in enumerate(pdf[text_col].tolist()):
                 offset = 0
                 for n, chunk in enumerate(chunk_text(text, size, overlap)):
@@ -92,11 +103,11 @@ def _chunk_batches(key_cols: list[str], text_col: str, size: int, overlap: int):
                     texts.append(chunk)
                     starts.append(offset)
                     offset += len(chunk)
-            out = pd.DataFrame(rows)
-            out["chunk_id"] = pd.Series(ids, dtype="int64")
-            out["text"] = pd.Series(texts, dtype="object")
-            out["char_start"] = pd.Series(starts, dtype="int64")
-            yield out
+                if len(ids) >= OUTPUT_BATCH_CHUNKS:
+                    yield frame(rows, ids, texts, starts)
+                    rows, ids, texts, starts = {c: [] for c in key_cols}, [], [], []
+            if ids:
+                yield frame(rows, ids, texts, starts)
     return run
 
 

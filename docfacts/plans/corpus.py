@@ -61,9 +61,9 @@ class FilingCorpus:
     @cached_property
     def chunks(self) -> DataFrame:
         docs = self.documents.select("cik_norm", "doc_year", "text")
-        cut = chunking.chunk_documents(docs, ["cik_norm"], size=self.size, overlap=self.overlap)
-        years = docs.select("cik_norm", "doc_year")
-        rows = cut.join(years, "cik_norm").select("cik_norm", "chunk_id", "doc_year", "text", "char_start")
+        cut = chunking.chunk_documents(docs, ["cik_norm", "doc_year"], size=self.size,
+                                       overlap=self.overlap)
+        rows = cut.select("cik_norm", "chunk_id", "doc_year", "text", "char_start")
         return write_table(rows, f"{self.work}/chunks")
 
     def document_index(self, hashed: bool = False) -> index.Index:
