@@ -146,14 +146,28 @@ def section_length_profile(filings: DataFrame) -> DataFrame:
         F.col("mean_chars").cast("double"), F.col("max_chars").cast("long"))
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent hashes (96 bits) of a whole row, nulls included.
+
+    Used to collapse exact repeated rows without shuffling their text.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return [F.xxhash64(*cols).alias("_h64"), F.hash(F.lit("row"), *cols).alias("_h32")]
+
+
 def filer_filing_history(filings: DataFrame) -> DataFrame:
-    """Each filer's distinct filing rows in loader order, marking the one picked."""
+    """Each filer's distinct filing rows in loader order, marking the one picked.
+
+    Exact repeated rows count once; they are recognised by a row fingerprint,
+    so the section text is never shuffled.
+    """
     from pyspark.sql import Window as W
-    rows = filings.distinct().select(
+    rows = filings.select(
         norm_cik(F.col("cik")).alias("cik_norm"), "file_name", "split",
         year_or_default(F.col("year")).alias("doc_year"),
         F.split_part(F.col("file_name"), F.lit("_"), F.lit(2)).alias("form"),
-        split_rank(F.col("split")).alias("_rank")).filter(F.col("cik_norm") != "")
+        split_rank(F.col("split")).alias("_rank"), *row_fingerprint(filings))
+    rows = rows.filter(F.col("cik_norm") != "").dropDuplicates(["cik_norm", "file_name", "_h64", "_h32"])
     w = W.partitionBy("cik_norm").orderBy("_rank", "file_name")
     return (rows.withColumn("pick_rank", F.rank().over(w).cast("int"))
             .select("cik_norm", "file_name", "split", "doc_year", "form", "pick_rank",

@@ -227,18 +227,19 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_terms_per_document(spark: SparkSession, root: str) -> DataFrame:
-    """Ten most characteristic terms of each corpus document by document-level TF-IDF."""
-    from docfacts.functions.text import tokens
+    """Ten most characteristic terms of each corpus document by document-level TF-IDF.
+
+    Each document is indexed as a single chunk of a corpus-scope index, so
+    ``idf = ln((D + 1) / (df + 1))`` over documents; term counts and the
+    vocabulary are written once and the vocabulary is broadcast after a size
+    check.
+    """
     from pyspark.sql import Window
-    docs = Tables(spark, root).documents.select("doc_id", "text")
-    n_docs = docs.count()
-    counts = (docs.select("doc_id", F.explode(tokens(F.col("text"))).alias("term"))
-              .groupBy("doc_id", "term").agg(F.count("*").alias("tf")))
-    dfs = counts.groupBy("term").agg(F.count("*").alias("df"))
-    w = counts.join(dfs, "term").withColumn(
-        "weight", F.col("tf") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1)))
+    docs = Tables(spark, root).documents.select("doc_id", F.lit(0).cast("long").alias("chunk_id"), "text")
+    idx = index.corpus_index(docs, ["doc_id"], work=fresh_dir(spark, "document_terms"))
     win = Window.partitionBy("doc_id").orderBy(F.col("weight").desc(), "term")
-    return (w.filter(F.col("weight") > 0).withColumn("rank", F.row_number().over(win).cast("int"))
+    return (idx.postings.filter(F.col("weight") > 0)
+            .withColumn("rank", F.row_number().over(win).cast("int"))
             .filter(F.col("rank") <= 10).select("doc_id", "rank", "term", "weight"))
 
 
