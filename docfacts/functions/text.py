@@ -58,6 +58,19 @@ def tokens(c: Column) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
 
 
+def explode_tokens(df, keep: list[str], text: Column, name: str = "term", distinct: bool = False):
+    """One row per token of ``text`` (per distinct token when ``distinct``).
+
+    ``explode_outer`` plus a null filter keeps Spark from inferring a
+    ``size(...) > 0`` filter that would run the tokenising regex twice.
+    """
+    arr = tokens(text)
+    if distinct:
+        arr = F.array_distinct(arr)
+    return (df.select(*keep, F.explode_outer(arr).alias(name))
+            .filter(F.col(name).isNotNull()))
+
+
 def year_or_default(c: Column, default: int = 2006) -> Column:
     """Year text (stripped) as an integer, or ``default`` when null or not an integer."""
     s = strip(c)

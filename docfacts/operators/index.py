@@ -22,7 +22,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docfacts.functions.text import tokens
+from docfacts.functions.text import explode_tokens, tokens
 
 NUM_FEATURES = 1 << 18
 
@@ -34,7 +34,7 @@ def hashed_counts(df: DataFrame, token_col: str, keep: list[str],
     vec = F.unwrap_udt(F.col("_tf"))
     out = htf.transform(df.select(*keep, token_col))
     zipped = F.arrays_zip(vec["indices"].alias("i"), vec["values"].alias("v"))
-    return (out.select(*keep, F.explode(zipped).alias("e"))
+    return (out.select(*keep, F.explode_outer(zipped).alias("e")).filter(F.col("e").isNotNull())
             .select(*keep, F.col("e.i").cast("int").alias("term"),
                     F.col("e.v").cast("long").alias("tf")))
 
@@ -44,10 +44,10 @@ def chunk_term_counts(chunks: DataFrame, keys: list[str], hashed: bool = False,
     """(keys..., chunk_id, carry..., term, tf) for every term present in a chunk."""
     carry = carry or []
     keep = [*keys, "chunk_id", *carry]
-    tok = chunks.select(*keep, tokens(F.col("text")).alias("_tokens"))
     if hashed:
+        tok = chunks.select(*keep, tokens(F.col("text")).alias("_tokens"))
         return hashed_counts(tok, "_tokens", keep)
-    return (tok.select(*keep, F.explode("_tokens").alias("term"))
+    return (explode_tokens(chunks, keep, F.col("text"))
             .groupBy(*keep, "term").agg(F.count("*").alias("tf")))
 
 
@@ -139,12 +139,12 @@ def corpus_idf(chunks: DataFrame, hashed: bool = False) -> DataFrame:
     combined map-side before the shuffle, so frequent terms cost no skew.
     """
     n = chunks.count()
-    tok = chunks.select(tokens(F.col("text")).alias("_tokens"))
     if hashed:
+        tok = chunks.select(tokens(F.col("text")).alias("_tokens"))
         terms = hashed_counts(tok.withColumn("_row", F.monotonically_increasing_id()),
                               "_tokens", ["_row"]).select("term")
     else:
-        terms = tok.select(F.explode(F.array_distinct("_tokens")).alias("term"))
+        terms = explode_tokens(chunks, [], F.col("text"), distinct=True)
     return (terms.groupBy("term").agg(F.count("*").alias("df"))
             .withColumn("n_chunks", F.lit(n).cast("long"))
             .withColumn("idf", F.log((F.col("n_chunks") + 1) / (F.col("df") + 1))))

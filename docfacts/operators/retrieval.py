@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docfacts.functions.text import tokens
+from docfacts.functions.text import explode_tokens, tokens
 from docfacts.operators.index import Index, hashed_counts
 
 # Largest query-term table that is broadcast to every task.
@@ -34,12 +34,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int, probe: DataFrame | None = No
 def query_term_counts(queries: DataFrame, qkeys: list[str], text_col: str = "query",
                       hashed: bool = False) -> DataFrame:
     """(qkeys..., term, qtf, qsq): term counts of each query and its sum of qtf^2."""
-    tok = queries.filter(F.col(text_col).isNotNull()).select(
-        *qkeys, tokens(F.col(text_col)).alias("_tokens"))
+    present = queries.filter(F.col(text_col).isNotNull())
     if hashed:
+        tok = present.select(*qkeys, tokens(F.col(text_col)).alias("_tokens"))
         counts = hashed_counts(tok, "_tokens", qkeys).withColumnRenamed("tf", "qtf")
     else:
-        counts = (tok.select(*qkeys, F.explode("_tokens").alias("term"))
+        counts = (explode_tokens(present, qkeys, F.col(text_col))
                   .groupBy(*qkeys, "term").agg(F.count("*").alias("qtf")))
     qsq = F.sum(F.col("qtf") * F.col("qtf")).over(Window.partitionBy(*qkeys))
     return counts.withColumn("qsq", qsq)

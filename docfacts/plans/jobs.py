@@ -245,10 +245,10 @@ def top_terms_per_document(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
     """Estimated vocabulary size of the corpus documents of each filing year."""
-    from docfacts.functions.text import tokens
+    from docfacts.functions.text import explode_tokens
     docs = documents.corpus_documents(Tables(spark, root).filings).filter(F.col("status") == "ok")
     per_year = docs.groupBy("doc_year").agg(F.count("*").alias("documents"))
-    terms = (docs.select("doc_year", F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
+    terms = (explode_tokens(docs, ["doc_year"], F.col("text"), distinct=True)
              .groupBy("doc_year").agg(F.approx_count_distinct("term", 0.01).alias("distinct_terms")))
     return per_year.join(terms, "doc_year", "left").select(
         "doc_year", "documents", F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms"))
