@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from docfacts.functions import replies as reply_text
 from docfacts.functions.shipping import ship_by_value
+from docfacts.functions.time import seconds_between, utc_date
 
 ship_by_value(__name__)
 ship_by_value(reply_text.__name__)
@@ -111,12 +112,12 @@ def request_call_stats(replies: DataFrame) -> DataFrame:
 
 
 def latency_seconds() -> F.Column:
-    return ((F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6).cast("double")
+    return seconds_between(F.col("sent_at"), F.col("received_at"))
 
 
 def late_replies(replies: DataFrame, late_after_s: int = 3600) -> DataFrame:
     d = distinct_replies(replies).filter(F.col("received_at").isNotNull())
-    d = d.withColumn("delay", latency_seconds()).withColumn("day", F.to_date("sent_at"))
+    d = d.withColumn("delay", latency_seconds()).withColumn("day", utc_date(F.col("sent_at")))
     return d.groupBy("day").agg(F.count("*").alias("replies"),
                                 F.count_if(F.col("delay") > late_after_s).alias("late"),
                                 F.max("delay").alias("max_delay_s"))
@@ -124,7 +125,7 @@ def late_replies(replies: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 def latency_quantiles(replies: DataFrame, accuracy: int = 10000) -> DataFrame:
     d = distinct_replies(replies).filter(F.col("received_at").isNotNull())
-    d = d.withColumn("latency", latency_seconds()).withColumn("day", F.to_date("sent_at"))
+    d = d.withColumn("latency", latency_seconds()).withColumn("day", utc_date(F.col("sent_at")))
     q = F.percentile_approx("latency", [0.5, 0.95, 0.99], accuracy)
     return d.groupBy("model", "day").agg(F.count("*").alias("replies"), q.alias("q")).select(
         "model", "day", "replies", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfacts.functions.text import norm_cik, split_rank, year_or_default
+from docfacts.functions.time import utc_date
 from docfacts.operators import documents, evaluation, replies
 from docfacts.sources.keyed import KeyedTable
 from docfacts.sources.tables import SCHEMAS
@@ -91,7 +92,7 @@ def daily_accuracy_stream(spark: SparkSession, folder: str, truth: DataFrame, sp
     table = KeyedTable(f"{work}/daily", ["day"], DAILY_SCHEMA)
     rows = read_stream(spark, folder, "extracted_values").dropDuplicates()
     scored = evaluation.score(rows, truth, specs)
-    agg = scored.groupBy(F.to_date("run_at").alias("day")).agg(
+    agg = scored.groupBy(utc_date(F.col("run_at")).alias("day")).agg(
         F.count("*").alias("total"), F.count_if("match").alias("matches"))
     out = agg.withColumn("accuracy", (F.col("matches") / F.col("total")).cast("double"))
     _run(out, table, f"{work}/checkpoint-daily")

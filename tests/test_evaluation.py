@@ -68,3 +68,14 @@ def test_latest_extraction_wins_in_any_order(spark, sf001):
     a = evaluation.latest_extractions(ev).collect()
     b = evaluation.latest_extractions(ev.unionByName(ev).repartition(5)).collect()
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    from docfacts.functions.time import utc_date
+    df = spark.sql("select timestamp'2026-03-01 23:30:00 UTC' as t")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert str(df.select(utc_date(F.col("t")).alias("d")).first().d) == "2026-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -75,7 +75,7 @@ def test_daily_accuracy_stream_equals_batch(spark, odd):
     got = _in_two_phases(paths, lambda i, w: streams.daily_accuracy_stream(
         spark, i, truth, t.variable_specs, w).collect())
     scored = evaluation.score(t.extracted_values.distinct(), truth, t.variable_specs)
-    want = scored.groupBy(F.to_date("run_at").alias("day")).agg(
+    want = scored.groupBy(F.to_date(F.col("run_at")).alias("day")).agg(
         F.count("*").alias("total"), F.count_if("match").alias("matches")).withColumn(
         "accuracy", (F.col("matches") / F.col("total")).cast("double")).collect()
     _same(got, want)
