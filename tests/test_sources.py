@@ -1,8 +1,6 @@
 """File sources: exact round trips from the Parquet tables, and plan checks."""
 
 import json
-
-
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -75,4 +73,3 @@ def test_retrieval_and_scoring_stay_in_the_jvm(spark, sf0001):
         plan = _plan(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, bad
-
