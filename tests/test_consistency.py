@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+
 from docfacts.functions.replies import FENCE, classify
 from docfacts.operators import index
 from docfacts.plans import jobs
