@@ -1,6 +1,7 @@
 """File sources: exact round trips from the Parquet tables, and plan checks."""
 
 import json
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
