@@ -58,7 +58,7 @@ def test_hashed_scores_equal_spark_ml(spark, sf0001):
     """Hashed-mode weights reproduce HashingTF + IDF cosine scores to 1e-9."""
     from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
     from docfacts.plans.jobs import _corpus_chunks
-    chunks = _corpus_chunks(spark, sf0001).filter(F.col("doc_id") < 40)
+    chunks = _corpus_chunks(spark, sf0001)
     idx = index.corpus_index(chunks, ["doc_id"], hashed=True)
     tok = RegexTokenizer(inputCol="text", outputCol="t", pattern="\\W+")
     tf = HashingTF(inputCol="t", outputCol="tf", numFeatures=1 << 18)
