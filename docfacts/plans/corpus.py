@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfacts.operators import chunking, documents, index
+from docfacts.operators import chunking, documents, extraction, index, retrieval
 from docfacts.session import fresh_dir
 from docfacts.sources.stores import append_missing, write_table
 from docfacts.sources.tables import Tables
@@ -94,9 +94,6 @@ class FilingCorpus:
 class FilingRetrieval(FilingCorpus):
     """Adds configured variables, per-document hits, tasks and contexts."""
 
-    from docfacts.operators import extraction as _extraction
-    from docfacts.operators import retrieval as _retrieval
-
     top_k = 5
 
     @cached_property
@@ -109,7 +106,7 @@ class FilingRetrieval(FilingCorpus):
 
     @cached_property
     def variables(self) -> DataFrame:
-        return self._extraction.configured_variables(self.specs, self.queries)
+        return extraction.configured_variables(self.specs, self.queries)
 
     @cached_property
     def variable_queries(self) -> DataFrame:
@@ -117,20 +114,20 @@ class FilingRetrieval(FilingCorpus):
 
     def query_hits(self, hashed: bool = False) -> DataFrame:
         """Per document and query: its top-k chunks (document-scope IDF)."""
-        qterms = self._retrieval.query_term_counts(self.variable_queries, ["variable", "query_pos"],
+        qterms = retrieval.query_term_counts(self.variable_queries, ["variable", "query_pos"],
                                                    hashed=hashed)
-        return self._retrieval.document_search(self.document_index(hashed), qterms,
+        return retrieval.document_search(self.document_index(hashed), qterms,
                                                ["variable", "query_pos"], self.top_k)
 
     @cached_property
     def hits(self) -> DataFrame:
-        merged = self._retrieval.merge_variable_hits(self.query_hits(), "cik_norm",
+        merged = retrieval.merge_variable_hits(self.query_hits(), "cik_norm",
                                                      self.variable_queries, self.top_k)
         return write_table(merged, f"{self.work}/variable_hits")
 
     @cached_property
     def planned(self):
-        return self._extraction.plan_tasks(self.tables.filing_requests, self.store, self.variables)
+        return extraction.plan_tasks(self.tables.filing_requests, self.store, self.variables)
 
     @cached_property
     def tasks(self) -> DataFrame:
@@ -138,16 +135,16 @@ class FilingRetrieval(FilingCorpus):
 
     @cached_property
     def contexts(self) -> DataFrame:
-        return self._extraction.task_contexts(self.hits, self.chunks)
+        return extraction.task_contexts(self.hits, self.chunks)
 
     @cached_property
     def task_contexts(self) -> DataFrame:
-        return self._extraction.attach_contexts(self.tasks, self.contexts)
+        return extraction.attach_contexts(self.tasks, self.contexts)
 
     @cached_property
     def prompts(self) -> DataFrame:
-        return self._extraction.render_prompts(self.task_contexts, self.specs)
+        return extraction.render_prompts(self.task_contexts, self.specs)
 
     @cached_property
     def rule_extractions(self) -> DataFrame:
-        return self._extraction.extract_by_rules(self.task_contexts, self.specs)
+        return extraction.extract_by_rules(self.task_contexts, self.specs)

@@ -7,12 +7,19 @@ storage root (see :mod:`docfacts.session`), in a fresh folder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfacts.operators import chunking, documents, index, retrieval
-from docfacts.plans.corpus import FilingCorpus
+from docfacts.functions.text import explode_tokens
+from docfacts.operators import (chunking, documents, evaluation, extraction, index, inference,
+                                replies, retrieval)
+from docfacts.plans import corpus
+from docfacts.plans.corpus import FilingCorpus, FilingRetrieval
+from docfacts.sources import reports
+from docfacts.sources.stores import try_read
+from docfacts.sources.tables import MODEL_REPLIES
+from docfacts.streaming import jobs as streams
 from docfacts.session import fresh_dir
 from docfacts.sources.stores import write_table
 from docfacts.sources.tables import Tables
@@ -133,7 +140,6 @@ def benchmark_hashed_search(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------- filing retrieval jobs
 
 def _retrieval(spark: SparkSession, root: str):
-    from docfacts.plans.corpus import FilingRetrieval
     return FilingRetrieval(spark, root)
 
 
@@ -167,8 +173,7 @@ def retrieve_variable_hits(spark: SparkSession, root: str) -> DataFrame:
 def retrieval_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per document and configured variable: merged hit count and best score (0 if none)."""
     r = _retrieval(spark, root)
-    from docfacts.operators.extraction import checked_broadcast
-    pairs = r.documents.select("cik_norm").crossJoin(checked_broadcast(r.variables.select("variable")))
+    pairs = r.documents.select("cik_norm").crossJoin(extraction.checked_broadcast(r.variables.select("variable")))
     agg = r.hits.groupBy("cik_norm", "variable").agg(F.count("*").alias("hits"),
                                                        F.max("score").alias("top_score"))
     return pairs.join(agg, ["cik_norm", "variable"], "left").select(
@@ -234,7 +239,6 @@ def top_terms_per_document(spark: SparkSession, root: str) -> DataFrame:
     vocabulary are written once and the vocabulary is broadcast after a size
     check.
     """
-    from pyspark.sql import Window
     docs = Tables(spark, root).documents.select("doc_id", F.lit(0).cast("long").alias("chunk_id"), "text")
     idx = index.corpus_index(docs, ["doc_id"], work=fresh_dir(spark, "document_terms"))
     win = Window.partitionBy("doc_id").orderBy(F.col("weight").desc(), "term")
@@ -245,7 +249,6 @@ def top_terms_per_document(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
     """Estimated vocabulary size of the corpus documents of each filing year."""
-    from docfacts.functions.text import explode_tokens
     docs = documents.corpus_documents(Tables(spark, root).filings).filter(F.col("status") == "ok")
     per_year = docs.groupBy("doc_year").agg(F.count("*").alias("documents"))
     terms = (explode_tokens(docs, ["doc_year"], F.col("text"), distinct=True)
@@ -269,8 +272,6 @@ def append_document_index(spark: SparkSession, root: str) -> DataFrame:
     batch adds only documents not yet indexed and returns their rows.  IDF is
     per document, so earlier rows never change.
     """
-    from docfacts.plans.corpus import build_document_store
-    from docfacts.sources.stores import try_read
     t = Tables(spark, root)
     req = t.filing_requests
     median = F.broadcast(req.agg(F.percentile(F.unix_micros("requested_at"), 0.5).alias("m")))
@@ -280,7 +281,7 @@ def append_document_index(spark: SparkSession, root: str) -> DataFrame:
     index_path = f"{work}/index"
 
     def index_batch(batch: DataFrame, n: int) -> DataFrame:
-        store = build_document_store(t.filings, batch, f"{work}/store")
+        store = corpus.build_document_store(t.filings, batch, f"{work}/store")
         docs = store.filter(F.col("status") == "ok").select("cik_norm", "text")
         indexed = try_read(spark, index_path, _INDEX_SCHEMA)
         if indexed is not None:
@@ -325,7 +326,6 @@ def render_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_prompts(spark: SparkSession, root: str) -> DataFrame:
     """The distinct prompts that must be sent, with how many tasks share each."""
-    from docfacts.operators import extraction
     return extraction.distinct_prompts(_retrieval(spark, root).prompts).select(
         "system_prompt", "user_prompt", "variable", "tasks", "first_request_id")
 
@@ -338,34 +338,29 @@ def extract_facts_by_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Every dollar amount in millions or billions of the assembled documents."""
-    from docfacts.operators import extraction
     return extraction.amount_mentions(FilingCorpus(spark, root).documents)
 
 
 def year_series_facts(spark: SparkSession, root: str) -> DataFrame:
     """Year-by-year numeric facts after each variable's anchor, over whole documents."""
-    from docfacts.operators import extraction
     c = FilingCorpus(spark, root)
     return extraction.year_series_facts(c.documents, c.tables.variable_specs)
 
 
 def rejected_fact_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Sentences holding an anchor that cannot be read as a year-by-year series."""
-    from docfacts.operators import extraction
     c = FilingCorpus(spark, root)
     return extraction.rejected_fact_sentences(c.documents, c.tables.variable_specs)
 
 
 def segment_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary labels of each categorical variable that each document mentions."""
-    from docfacts.operators import extraction
     c = FilingCorpus(spark, root)
     return extraction.segment_mentions(c.documents, c.tables.variable_specs)
 
 
 def segment_label_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Documents mentioning each label per filing year, and their share."""
-    from docfacts.operators import extraction
     c = FilingCorpus(spark, root)
     m = extraction.segment_mentions(c.documents, c.tables.variable_specs)
     return extraction.segment_label_frequency(m, c.documents)
@@ -373,7 +368,6 @@ def segment_label_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_coverage_by_variable(spark: SparkSession, root: str) -> DataFrame:
     """Share of documents per filing year where each numeric variable's fact is found."""
-    from docfacts.operators import extraction
     c = FilingCorpus(spark, root)
     facts = extraction.year_series_facts(c.documents, c.tables.variable_specs)
     return extraction.fact_coverage(facts, c.documents, c.tables.variable_specs).select(
@@ -382,7 +376,6 @@ def fact_coverage_by_variable(spark: SparkSession, root: str) -> DataFrame:
 
 def restated_facts(spark: SparkSession, root: str) -> DataFrame:
     """Filers whose filings state different values for one variable and year."""
-    from docfacts.operators import extraction
     t = Tables(spark, root)
     prepared = documents.prepare_filings(t.filings).filter(F.col("cik_norm") != "")
     per_file = (prepared.groupBy("file_name")
@@ -399,12 +392,10 @@ def restated_facts(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- evaluation
 
 def _truth(t: Tables) -> DataFrame:
-    from docfacts.operators import evaluation
     return evaluation.ingest_truth(t.annotations)
 
 
 def _comparisons(spark: SparkSession, root: str) -> DataFrame:
-    from docfacts.operators import evaluation
     t = Tables(spark, root)
     return evaluation.score_extractions(t.extracted_values, _truth(t), t.variable_specs)
 
@@ -416,7 +407,6 @@ def ingest_truth_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def truth_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Truth records with repeated or missing years, unknown variables or unusable values."""
-    from docfacts.operators import evaluation
     t = Tables(spark, root)
     return evaluation.truth_quality(t.annotations, t.variable_specs)
 
@@ -427,7 +417,6 @@ def upsert_extractions(spark: SparkSession, root: str) -> DataFrame:
     Runs are merged into the stored current table by key; merging a run that
     is already in it changes nothing.
     """
-    from docfacts.operators import evaluation
     key = ["cik", "file_name", "obs_year", "variable"]
     incoming = Tables(spark, root).extracted_values
     path = fresh_dir(spark, "current_extractions")
@@ -443,54 +432,45 @@ def score_extractions(spark: SparkSession, root: str) -> DataFrame:
 
 def accuracy_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per variable and year, per variable, and overall."""
-    from docfacts.operators import evaluation
     return evaluation.accuracy_by_group(_comparisons(spark, root))
 
 
 def run_accuracy_history(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of each past extraction run on its own rows."""
-    from docfacts.operators import evaluation
     t = Tables(spark, root)
     return evaluation.run_accuracy_history(t.extracted_values, _truth(t), t.variable_specs)
 
 
 def extraction_drift_between_runs(spark: SparkSession, root: str) -> DataFrame:
     """Keys whose value changed between consecutive runs that extracted them."""
-    from docfacts.operators import evaluation
     return evaluation.extraction_drift(Tables(spark, root).extracted_values)
 
 
 def run_summary_records(spark: SparkSession, root: str) -> DataFrame:
     """Per document: comparisons, matches, accuracy, years and variables covered."""
-    from docfacts.operators import evaluation
     return evaluation.run_summary_records(_comparisons(spark, root))
 
 
 def truth_extraction_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per variable: keys with both an extraction and truth, or only one of them."""
-    from docfacts.operators import evaluation
     t = Tables(spark, root)
     return evaluation.truth_extraction_coverage(t.extracted_values, _truth(t))
 
 
 def label_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Per categorical variable and label: extracted, expected and both counts."""
-    from docfacts.operators import evaluation
     t = Tables(spark, root)
     return evaluation.label_confusion(t.extracted_values, _truth(t), t.variable_specs)
 
 
 def numeric_error_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Relative-error buckets of current numeric extractions per variable."""
-    from docfacts.operators import evaluation
     return evaluation.numeric_error_distribution(_comparisons(spark, root),
                                                  Tables(spark, root).variable_specs)
 
 
 def write_result_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write the flat CSV report and the nested JSON summary; return the flat rows."""
-    from docfacts.operators import evaluation
-    from docfacts.sources import reports
     comparisons = _comparisons(spark, root)
     out = fresh_dir(spark, "reports")
     flat = evaluation.results_table(comparisons, Tables(spark, root).variable_specs)
@@ -501,7 +481,6 @@ def write_result_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def score_rule_extractions(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per variable of the rule-based extractions of all planned tasks."""
-    from docfacts.operators import evaluation
     r = _retrieval(spark, root)
     ex = r.rule_extractions.select("file_name", "obs_year", "variable", "value_json", "var_type")
     scored = evaluation.score(ex, _truth(r.tables), r.specs, var_type_col="var_type")
@@ -517,7 +496,6 @@ def score_rule_extractions(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_model_replies(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every distinct reply; replies that are not ok go to quarantine."""
-    from docfacts.operators import replies
     v = write_table(replies.validate_replies(Tables(spark, root).model_replies),
                     fresh_dir(spark, "validated_replies"))
     v.filter(F.col("outcome") != "ok").write.parquet(fresh_dir(spark, "replies_quarantine"))
@@ -526,7 +504,6 @@ def validate_model_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_model_replies(spark: SparkSession, root: str) -> DataFrame:
     """One extraction per task from the logged replies."""
-    from docfacts.operators import replies
     return replies.replay(Tables(spark, root).model_replies).drop("model")
 
 
@@ -536,8 +513,6 @@ def resume_model_tasks(spark: SparkSession, root: str) -> DataFrame:
     The reply log is written out first, so the list is computed from stored
     replies and a restart never repeats a successful (paid) call.
     """
-    from docfacts.operators import replies
-    from docfacts.sources.tables import MODEL_REPLIES
     log = write_table(Tables(spark, root).model_replies.select(*MODEL_REPLIES.fieldNames()),
                       fresh_dir(spark, "reply_log"))
     return replies.resume(log)
@@ -545,19 +520,16 @@ def resume_model_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_format_mix(spark: SparkSession, root: str) -> DataFrame:
     """Forms model replies take per backend model, with counts and shares."""
-    from docfacts.operators import replies
     return replies.reply_format_mix(Tables(spark, root).model_replies)
 
 
 def request_call_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per request: calls, retries, back-off wait and transport errors."""
-    from docfacts.operators import replies
     return replies.request_call_stats(Tables(spark, root).model_replies)
 
 
 def request_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per request: planned tasks answered, exhausted, retrying or not started."""
-    from docfacts.operators import replies
     r = _retrieval(spark, root)
     log = r.tables.model_replies
     planned = r.tasks.select("request_id", "obs_year", "variable", "file_name")
@@ -575,7 +547,6 @@ def request_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def model_accuracy_by_backend(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of logged model extractions per backend model and variable."""
-    from docfacts.operators import evaluation, replies
     t = Tables(spark, root)
     tasks = replies.replay(t.model_replies)
     scored = evaluation.score(tasks, _truth(t), t.variable_specs)
@@ -587,19 +558,16 @@ def model_accuracy_by_backend(spark: SparkSession, root: str) -> DataFrame:
 
 def late_replies(spark: SparkSession, root: str) -> DataFrame:
     """Per day of sending: replies, those more than an hour late, and the worst delay."""
-    from docfacts.operators import replies
     return replies.late_replies(Tables(spark, root).model_replies)
 
 
 def approx_reply_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and tail reply latency per backend model and day."""
-    from docfacts.operators import replies
     return replies.latency_quantiles(Tables(spark, root).model_replies)
 
 
 def reply_health_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC hour of sending: calls, errors, bad replies, ok and mean latency (streamed)."""
-    from docfacts.streaming import jobs as streams
     return streams.reply_health_stream(spark, root, fresh_dir(spark, "reply_health"))
 
 
@@ -607,7 +575,6 @@ def reply_health_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_extractions(r, prompts: DataFrame, factory) -> DataFrame:
     """Send each distinct prompt once, write every attempt, and give each task its answer."""
-    from docfacts.operators import extraction, inference
     key = ["system_prompt", "user_prompt"]
     distinct = extraction.distinct_prompts(prompts).select(*key)
     attempts = write_table(inference.call_backend(distinct, factory, key), f"{r.work}/model_attempts")
@@ -621,14 +588,12 @@ def _model_extractions(r, prompts: DataFrame, factory) -> DataFrame:
 
 def extract_facts_by_model(spark: SparkSession, root: str, factory=None) -> DataFrame:
     """Each task's value from a language-model backend (offline passage reader by default)."""
-    from docfacts.operators import inference
     r = _retrieval(spark, root)
     return _model_extractions(r, r.prompts, factory or inference.passage_reader)
 
 
 def open_vocabulary_segments(spark: SparkSession, root: str, factory=None) -> DataFrame:
     """Business segments named by a model for each segments task, with no vocabulary given."""
-    from docfacts.operators import inference
     r = _retrieval(spark, root)
     prompts = r.prompts.filter(F.col("kind") == "segments")
     return _model_extractions(r, prompts, factory or inference.passage_reader)
@@ -636,7 +601,6 @@ def open_vocabulary_segments(spark: SparkSession, root: str, factory=None) -> Da
 
 def retry_model_calls(spark: SparkSession, root: str, factory=None) -> DataFrame:
     """Call the backend for planned tasks without an ok reply, within their attempt budget."""
-    from docfacts.operators import inference, replies
     r = _retrieval(spark, root)
     state = replies.task_outcomes(replies.classified(r.tables.model_replies))
     pending = (r.prompts.join(state, replies.TASK, "left")
@@ -658,8 +622,6 @@ def extraction_run(spark: SparkSession, root: str, factory=None) -> DataFrame:
     Extraction uses the native rules, or a model backend when ``factory`` is
     given.  Writes the CSV and JSON reports and returns the flat result rows.
     """
-    from docfacts.operators import evaluation
-    from docfacts.sources import reports
     r = _retrieval(spark, root)
     if factory is None:
         ex = r.rule_extractions.select("file_name", "obs_year", "variable", "value_json", "var_type")
@@ -681,25 +643,21 @@ def extraction_run(spark: SparkSession, root: str, factory=None) -> DataFrame:
 
 def stream_parse_replies(spark: SparkSession, root: str) -> DataFrame:
     """Current parsed extraction per task, kept up to date from a reply stream."""
-    from docfacts.streaming import jobs as streams
     return streams.parse_replies_stream(spark, root, fresh_dir(spark, "stream_replies"))
 
 
 def stream_extraction_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current extraction per key, kept up to date from a stream of extraction records."""
-    from docfacts.streaming import jobs as streams
     return streams.extraction_upsert_stream(spark, root, fresh_dir(spark, "stream_upsert"))
 
 
 def stream_document_ingest(spark: SparkSession, root: str) -> DataFrame:
     """One document per filer, kept up to date from a stream of raw filings."""
-    from docfacts.streaming import jobs as streams
     return streams.document_ingest_stream(spark, root, fresh_dir(spark, "stream_documents"))
 
 
 def daily_accuracy_stream(spark: SparkSession, root: str) -> DataFrame:
     """Extraction accuracy per day of run_at, from a stream of extraction records."""
-    from docfacts.streaming import jobs as streams
     t = Tables(spark, root)
     return streams.daily_accuracy_stream(spark, root, _truth(t), t.variable_specs,
                                          fresh_dir(spark, "stream_daily"))
