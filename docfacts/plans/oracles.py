@@ -407,3 +407,57 @@ SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC,
 FROM w WHERE weight > 0
 QUALIFY rank <= 10
 """
+
+SEGMENT_LABEL_FREQUENCY_SQL = f"""
+WITH {_STORE},
+docs AS (SELECT cik_norm, doc_year, text FROM store WHERE status = 'ok'),
+per_year AS (SELECT doc_year, count(*) AS n FROM docs GROUP BY doc_year),
+m AS (
+  SELECT d.cik_norm, d.doc_year, v.variable, unnest(
+         list_filter(v.labels, lambda l: l IS NOT NULL AND contains(lower(d.text), lower(l)))) AS label
+  FROM docs d, variable_specs v WHERE v.var_type = 'categorical' AND v.labels IS NOT NULL)
+SELECT m.variable, m.doc_year, m.label, count(DISTINCT m.cik_norm) AS documents,
+       CAST(count(DISTINCT m.cik_norm) AS DOUBLE) / any_value(p.n) AS share
+FROM m JOIN per_year p USING (doc_year)
+GROUP BY m.variable, m.doc_year, m.label
+"""
+
+FACT_COVERAGE_BY_VARIABLE_SQL = f"""
+WITH {_SENTENCES},
+pairs AS (
+  SELECT cik_norm, variable, sentence_no, CAST(unnest(ys) AS INTEGER) AS obs_year
+  FROM anch WHERE len(ys) = len(am) AND len(ys) > 0),
+facts AS (SELECT DISTINCT cik_norm, variable, obs_year FROM pairs),
+d AS (SELECT cik_norm, doc_year FROM store WHERE status = 'ok'),
+v AS (SELECT variable FROM variable_specs WHERE var_type = 'numeric' AND anchor IS NOT NULL),
+per_doc AS (
+  SELECT d.cik_norm, d.doc_year, v.variable,
+         (SELECT count(*) FROM facts f WHERE f.cik_norm = d.cik_norm AND f.variable = v.variable) AS n_any,
+         (SELECT count(*) FROM facts f WHERE f.cik_norm = d.cik_norm AND f.variable = v.variable
+            AND f.obs_year BETWEEN d.doc_year - 4 AND d.doc_year) AS n_years
+  FROM d, v)
+SELECT variable, doc_year, count(*) AS documents, count(*) FILTER (WHERE n_any > 0) AS with_fact,
+       count(*) FILTER (WHERE n_years = 5) AS full_series,
+       CAST(count(*) FILTER (WHERE n_any > 0) AS DOUBLE) / count(*) AS share
+FROM per_doc GROUP BY variable, doc_year
+"""
+
+LABEL_CONFUSION_SQL = f"""
+{_SCORED},
+cats AS (SELECT variable, es, gs FROM q
+      WHERE var_type = 'categorical' AND extracted IS NOT NULL AND expected IS NOT NULL
+        AND NOT regexp_full_match(expected, '{_JSON_WS}null{_JSON_WS}') AND es IS NOT NULL AND gs IS NOT NULL),
+l AS (SELECT variable, es, gs, unnest(list_distinct(list_concat(es, gs))) AS label FROM cats)
+SELECT variable, label, count(*) FILTER (WHERE list_contains(es, label)) AS extracted,
+       count(*) FILTER (WHERE list_contains(gs, label)) AS expected,
+       count(*) FILTER (WHERE list_contains(es, label) AND list_contains(gs, label)) AS both
+FROM l GROUP BY variable, label
+"""
+
+UPSERT_EXTRACTIONS_SQL = """
+SELECT * FROM extracted_values
+QUALIFY row_number() OVER (
+  PARTITION BY cik, file_name, obs_year, variable
+  ORDER BY run_at DESC, run_id DESC, request_id DESC, value_json DESC NULLS LAST, tag DESC,
+           source_text DESC NULLS LAST, error DESC NULLS LAST) = 1
+"""

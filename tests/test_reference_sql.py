@@ -9,7 +9,8 @@ JOBS = ["ingest_truth_sets", "score_extractions", "accuracy_by_group", "run_summ
         "numeric_error_distribution", "truth_extraction_coverage", "run_accuracy_history",
         "extraction_drift_between_runs", "late_replies", "request_call_stats",
         "plan_extraction_tasks", "year_series_facts", "rejected_fact_sentences", "segment_mentions",
-        "top_terms_per_document"]
+        "top_terms_per_document", "segment_label_frequency", "fact_coverage_by_variable",
+        "label_confusion", "upsert_extractions"]
 
 
 @pytest.mark.parametrize("name", JOBS)
