@@ -126,7 +126,7 @@ WITH r AS (
   SELECT {_norm_cik('target_cik')} AS cik_norm, requested_by, requested_at FROM filing_requests),
 f AS (SELECT DISTINCT {_norm_cik('cik')} AS cik_norm FROM filings)
 SELECT r.cik_norm, count(*) AS requests, count(DISTINCT requested_by) AS teams,
-       min(requested_at) AS first_at, max(requested_at) AS last_at,
+       timezone('UTC', min(requested_at)) AS first_at, timezone('UTC', max(requested_at)) AS last_at,
        bool_or(f.cik_norm IS NOT NULL) AS has_filing
 FROM r LEFT JOIN f USING (cik_norm)
 WHERE r.cik_norm <> ''
@@ -288,7 +288,7 @@ _PER_RUN = """
 
 RUN_ACCURACY_HISTORY_SQL = f"""
 WITH {_TRUTH}, {_PER_RUN}, {_compared('per_run', ('run_id', 'run_at'))}
-SELECT run_id, min(run_at) AS run_at, count(*) AS total, count(*) FILTER (WHERE match) AS matches,
+SELECT run_id, timezone('UTC', min(run_at)) AS run_at, count(*) AS total, count(*) FILTER (WHERE match) AS matches,
        CAST(count(*) FILTER (WHERE match) AS DOUBLE) / count(*) AS accuracy,
        count(*) FILTER (WHERE error = 'extraction_failed') AS failed
 FROM scored GROUP BY run_id
@@ -308,7 +308,7 @@ FROM l WHERE prev_run_id IS NOT NULL AND prev_value IS DISTINCT FROM value_json
 
 LATE_REPLIES_SQL = """
 WITH d AS (SELECT DISTINCT ON (reply_id) * FROM model_replies WHERE received_at IS NOT NULL),
-x AS (SELECT CAST(sent_at AS DATE) AS day,
+x AS (SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day,
              (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay FROM d)
 SELECT day, count(*) AS replies, count(*) FILTER (WHERE delay > 3600) AS late,
        CAST(max(delay) AS DOUBLE) AS max_delay_s
@@ -455,7 +455,7 @@ FROM l GROUP BY variable, label
 """
 
 UPSERT_EXTRACTIONS_SQL = """
-SELECT * FROM extracted_values
+SELECT * REPLACE (timezone('UTC', run_at) AS run_at) FROM extracted_values
 QUALIFY row_number() OVER (
   PARTITION BY cik, file_name, obs_year, variable
   ORDER BY run_at DESC, run_id DESC, request_id DESC, value_json DESC NULLS LAST, tag DESC,
