@@ -22,11 +22,12 @@ MAX_CONFIG_ROWS = 10_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Broadcast a configuration table after checking it is small."""
+    """Broadcast a configuration table when its counted size is small.
+
+    A larger table is returned as is, and the planner picks the join.
+    """
     n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"configuration table has more than {max_rows} rows")
-    return F.broadcast(df)
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def configured_variables(specs: DataFrame, queries: DataFrame) -> DataFrame:
