@@ -38,15 +38,20 @@ def build_document_store(filings: DataFrame, requests: DataFrame, path: str) ->
 
 
 class FilingCorpus:
-    """The requested filers' documents, chunks and indexes for one folder of tables."""
+    """The requested filers' documents, chunks and indexes for one folder of tables.
+
+    Stages are written under ``work`` (a fresh folder per run by default).  A
+    caller passing its own folder keeps the document store across runs: a
+    later run appends only filers not stored yet.
+    """
 
     def __init__(self, spark: SparkSession, root: str, size: int = chunking.DEFAULT_SIZE,
-                 overlap: int = chunking.DEFAULT_OVERLAP):
+                 overlap: int = chunking.DEFAULT_OVERLAP, work: str | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.size = size
         self.overlap = overlap
-        self.work = fresh_dir(spark, "filings")
+        self.work = work or fresh_dir(spark, "filings")
 
     @cached_property
     def store(self) -> DataFrame:
