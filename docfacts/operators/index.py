@@ -95,11 +95,12 @@ def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
     """Index with one IDF over every chunk of ``chunks``.
 
     ``N`` counts all chunks, token-free and empty ones included; it is one
-    scalar.  When ``work`` names a folder, the term counts and the vocabulary
-    are written there once, so searches reuse them instead of re-tokenising;
-    the vocabulary is broadcast only when its counted size is small.  Norms
-    are a separate per-chunk table (``Index.norms``): summing squared weights
-    per chunk combines map-side, so no posting is shuffled for it.
+    scalar.  When ``work`` names a folder the index is materialised there in
+    passes: term counts, the vocabulary (broadcast only when its counted size
+    is small), the weighted postings and the per-chunk norms.  Searches then
+    read weighted postings directly, with no vocabulary join, and norms are a
+    per-chunk aggregate that combines map-side, so no posting is shuffled for
+    them.
     """
     from docfacts.sources.stores import write_table
     carry = carry or []
@@ -117,8 +118,12 @@ def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
     postings = (counts.join(vocab.select("term", "df", "idf"), "term")
                 .withColumn("n_chunks", F.lit(n).cast("long"))
                 .withColumn("weight", F.col("tf") * F.col("idf")))
+    if work:
+        postings = write_table(postings, f"{work}/postings")
     norms = postings.groupBy(*keys, "chunk_id").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    if work:
+        norms = write_table(norms, f"{work}/norms")
     return Index(postings, tuple(keys), (), hashed, n, terms, norms)
 
 
