@@ -39,5 +39,6 @@ def sf0001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    """Small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(data_dir, "odd")
+    """Small copy of the tables with nulls, repeated rows and repeated keys (sf0.01 if absent)."""
+    path = os.path.join(data_dir, "odd")
+    return path if os.path.isdir(path) else os.path.join(data_dir, "sf0.01")
