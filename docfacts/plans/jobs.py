@@ -379,7 +379,8 @@ def restated_facts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     prepared = documents.prepare_filings(t.filings).filter(F.col("cik_norm") != "")
     per_file = (prepared.groupBy("file_name")
-                .agg(F.min_by(F.struct("cik_norm", "text"), "split_rank").alias("d"))
+                .agg(F.min_by(F.struct("cik_norm", "text"), F.struct("split_rank", "text", "cik_norm"))
+                     .alias("d"))
                 .select("file_name", "d.*"))
     facts = extraction.year_series_facts(per_file, t.variable_specs, key="file_name")
     j = facts.join(per_file.select("file_name", "cik_norm"), "file_name")
