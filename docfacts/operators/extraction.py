@@ -244,19 +244,25 @@ def segment_label_frequency(mentions: DataFrame, docs: DataFrame, key: str = "ci
 
 
 def fact_coverage(facts: DataFrame, docs: DataFrame, specs: DataFrame, key: str = "cik_norm") -> DataFrame:
-    """Per numeric variable and filing year: documents with a fact and with a full series."""
+    """Per numeric variable and filing year: documents with a fact and with a full series.
+
+    Facts are counted per document first; only the per-year document totals
+    (years x variables, both small) are paired with the variables.
+    """
     numeric = checked_broadcast(specs.filter((F.col("var_type") == "numeric") & F.col("anchor").isNotNull())
                                 .select("variable"))
     d = docs.select(key, "doc_year")
-    f = facts.join(d, key).filter(
-        (F.col("obs_year") >= F.col("doc_year") - (YEARS_PER_FILING - 1)) & (F.col("obs_year") <= F.col("doc_year")))
-    per_doc = (facts.join(d, key).groupBy(key, "variable").agg(F.count("*").alias("_any"))
-               .join(f.groupBy(key, "variable").agg(F.count_distinct("obs_year").alias("_years")),
-                     [key, "variable"], "left"))
-    grid = d.crossJoin(numeric)
-    j = grid.join(per_doc, [key, "variable"], "left")
-    return j.groupBy("variable", "doc_year").agg(
-        F.count("*").alias("documents"),
-        F.count_if(F.col("_any") > 0).alias("with_fact"),
-        F.count_if(F.col("_years") == YEARS_PER_FILING).alias("full_series")).withColumn(
-        "share", (F.col("with_fact") / F.col("documents")).cast("double"))
+    in_window = ((F.col("obs_year") >= F.col("doc_year") - (YEARS_PER_FILING - 1))
+                 & (F.col("obs_year") <= F.col("doc_year")))
+    per_doc = (facts.join(d, key).groupBy(key, "doc_year", "variable")
+               .agg(F.count_distinct(F.when(in_window, F.col("obs_year"))).alias("_years")))
+    found = per_doc.groupBy("variable", "doc_year").agg(
+        F.count("*").alias("with_fact"),
+        F.count_if(F.col("_years") == YEARS_PER_FILING).alias("full_series"))
+    per_year = d.groupBy("doc_year").agg(F.count("*").alias("documents"))
+    grid = per_year.crossJoin(numeric)
+    return (grid.join(found, ["variable", "doc_year"], "left")
+            .select("variable", "doc_year", "documents",
+                    F.coalesce("with_fact", F.lit(0)).cast("long").alias("with_fact"),
+                    F.coalesce("full_series", F.lit(0)).cast("long").alias("full_series"))
+            .withColumn("share", (F.col("with_fact") / F.col("documents")).cast("double")))
