@@ -65,9 +65,14 @@ def request_targets(requests: DataFrame) -> DataFrame:
 
 
 def assemble_documents(targets: DataFrame, filings: DataFrame) -> DataFrame:
-    """One document per target filer with status ok, empty or not_found."""
-    prepared = prepare_filings(filings).join(targets, "cik_norm", "left_semi")
-    chosen = first_filings(prepared)
+    """One document per target filer with status ok, empty or not_found.
+
+    Filing rows are narrowed to the targets before their text is assembled.
+    """
+    wanted = (filings.withColumn("_cik_norm", norm_cik(F.col("cik")))
+              .join(targets.withColumnRenamed("cik_norm", "_cik_norm"), "_cik_norm", "left_semi")
+              .drop("_cik_norm"))
+    chosen = first_filings(prepare_filings(wanted))
     docs = targets.join(chosen, "cik_norm", "left")
     return with_status(docs).select(*DOCUMENT_COLUMNS)
 
