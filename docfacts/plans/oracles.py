@@ -461,3 +461,19 @@ QUALIFY row_number() OVER (
   ORDER BY run_at DESC, run_id DESC, request_id DESC, value_json DESC NULLS LAST, tag DESC,
            source_text DESC NULLS LAST, error DESC NULLS LAST) = 1
 """
+
+_AMOUNT_RE = r"\$\(?[0-9][0-9,]*(\.[0-9]+)?\)?\s+(million|billion)"
+
+AMOUNT_MENTIONS_SQL = rf"""
+WITH {_STORE},
+x AS (SELECT cik_norm, string_split_regex(text, '{_AMOUNT_RE}') AS gaps,
+             regexp_extract_all(text, '{_AMOUNT_RE}') AS ms
+      FROM store WHERE status = 'ok'),
+y AS (SELECT cik_norm, gaps, ms, unnest(ms) AS a, generate_subscripts(ms, 1) AS i FROM x WHERE len(ms) > 0)
+SELECT cik_norm,
+       CAST(list_sum(list_transform(list_slice(gaps, 1, i), lambda g: length(g)))
+            + coalesce(list_sum(list_transform(list_slice(ms, 1, i - 1), lambda m: length(m))), 0)
+            AS BIGINT) AS pos,
+       a AS raw, {_MILLIONS} AS millions
+FROM y
+"""

@@ -10,7 +10,7 @@ JOBS = ["ingest_truth_sets", "score_extractions", "accuracy_by_group", "run_summ
         "extraction_drift_between_runs", "late_replies", "request_call_stats",
         "plan_extraction_tasks", "year_series_facts", "rejected_fact_sentences", "segment_mentions",
         "top_terms_per_document", "segment_label_frequency", "fact_coverage_by_variable",
-        "label_confusion", "upsert_extractions"]
+        "label_confusion", "upsert_extractions", "amount_mentions"]
 
 
 @pytest.mark.parametrize("name", JOBS)

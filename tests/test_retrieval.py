@@ -104,3 +104,22 @@ def test_benchmark_search_matches_brute_force(spark, sf0001):
         have = got[got.item_id == item_id].sort_values("rank")
         assert list(zip(have.doc_id, have.chunk_id)) == [(w[1], w[2]) for w in want]
         assert np.allclose(have.score, [w[3] for w in want], atol=1e-9)
+
+
+def test_document_hashed_weights_equal_spark_ml_per_document(spark, sf0001):
+    """Per-document hashed weights equal HashingTF + IDF fitted on each document's chunks."""
+    from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+    from docfacts.plans.corpus import FilingCorpus
+    corpus = FilingCorpus(spark, sf0001)
+    chunks = corpus.chunks
+    ours = {(r.cik_norm, r.chunk_id, r.term): r.weight
+            for r in corpus.document_index(hashed=True).postings.collect()}
+    tok = RegexTokenizer(inputCol="text", outputCol="t", pattern="\\W+")
+    tf = HashingTF(inputCol="t", outputCol="tf", numFeatures=1 << 18)
+    docs = [r.cik_norm for r in chunks.select("cik_norm").distinct().collect()]
+    for doc in docs:
+        base = tf.transform(tok.transform(chunks.filter(F.col("cik_norm") == doc)))
+        ml = IDF(inputCol="tf", outputCol="w").fit(base).transform(base)
+        for r in ml.select("chunk_id", F.unwrap_udt("w").alias("u")).collect():
+            for i, v in zip(r.u.indices, r.u.values):
+                assert abs(ours[(doc, r.chunk_id, int(i))] - v) < 1e-9
