@@ -1,0 +1,18 @@
+"""Broadcast hints behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest configuration table (variables, queries) broadcast to every task.
+MAX_CONFIG_ROWS = 10_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
+    """Broadcast ``df`` when its counted size is at most ``max_rows`` rows.
+
+    A larger table is returned as is, and the planner picks the join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

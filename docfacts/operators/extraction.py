@@ -12,22 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import (AMOUNT_PATTERN, SENTENCE_SPLIT_PATTERN, YEAR_PATTERN,
                                      amount_millions, decimal_json, match_positions, norm_cik)
 
 YEARS_PER_FILING = 5
 CONTEXT_CHUNKS = 2
-# Largest configuration table (variables, queries) broadcast to every task.
-MAX_CONFIG_ROWS = 10_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Broadcast a configuration table when its counted size is small.
-
-    A larger table is returned as is, and the planner picks the join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def configured_variables(specs: DataFrame, queries: DataFrame) -> DataFrame:

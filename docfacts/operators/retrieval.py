@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import explode_tokens, tokens
 from docfacts.operators.index import Index, hashed_counts
 
@@ -124,7 +125,7 @@ def merge_variable_hits(per_query: DataFrame, key: str, queries: DataFrame,
     ``query_pos``; the merged list is ordered by rounded score, query_pos,
     rank within that query, then chunk_id.
     """
-    texts = F.broadcast(queries.select("variable", "query_pos", "query").dropDuplicates(
+    texts = checked_broadcast(queries.select("variable", "query_pos", "query").dropDuplicates(
         ["variable", "query_pos"]))
     hits = per_query.withColumnRenamed("rank", "query_rank").join(texts, ["variable", "query_pos"])
     first = Window.partitionBy(key, "variable", "chunk_id").orderBy("query_pos")

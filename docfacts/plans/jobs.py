@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import explode_tokens
 from docfacts.operators import (chunking, documents, evaluation, extraction, index, inference,
                                 replies, retrieval)
@@ -173,7 +174,7 @@ def retrieve_variable_hits(spark: SparkSession, root: str) -> DataFrame:
 def retrieval_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per document and configured variable: merged hit count and best score (0 if none)."""
     r = _retrieval(spark, root)
-    pairs = r.documents.select("cik_norm").crossJoin(extraction.checked_broadcast(r.variables.select("variable")))
+    pairs = r.documents.select("cik_norm").crossJoin(checked_broadcast(r.variables.select("variable")))
     agg = r.hits.groupBy("cik_norm", "variable").agg(F.count("*").alias("hits"),
                                                        F.max("score").alias("top_score"))
     return pairs.join(agg, ["cik_norm", "variable"], "left").select(
