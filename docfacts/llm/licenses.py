@@ -36,6 +36,8 @@ TEMPLATES = (
 )
 LEAST_COSINE = 0.7
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+# Words of the templates that any English text holds.
+_COMMON = set("a all and any are be by for in is may not of or that the this to with you".split())
 _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
@@ -51,14 +53,14 @@ def template_weights() -> tuple[dict[str, tuple[float, list[float]]], float]:
 def telling_terms() -> set[str]:
     """Terms of which a text must hold one to reach ``LEAST_COSINE``.
 
-    The lightest terms of a template whose joint weight stays below that cosine
-    cannot reach it by themselves.
+    Terms of a template whose joint weight stays below that cosine cannot reach it
+    by themselves; common words are the first to be left out, then light ones.
     """
     weights, _ = template_weights()
     telling = set()
     for k in range(len(TEMPLATES)):
         light = 0.0
-        for w, term in sorted((w[k], t) for t, (_, w) in weights.items() if w[k]):
+        for _, w, term in sorted((t not in _COMMON, w[k], t) for t, (_, w) in weights.items() if w[k]):
             light += w * w
             if light >= LEAST_COSINE ** 2 - 1e-9:
                 telling.add(term)
