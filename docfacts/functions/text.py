@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 # Whitespace as Python's str.strip() sees it: Unicode White_Space plus the
 # four ASCII separator controls U+001C..U+001F.
-_WS = r"[\s\x1c-\x1f]"
-STRIP_PATTERN = r"(?U)\A" + _WS + r"+|" + _WS + r"+\z"
-BLANK_PATTERN = r"(?U)\A" + _WS + r"*\z"
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+              "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # Tokens: maximal runs of ASCII letters, digits and underscore after
 # lower-casing; every other character separates.
@@ -40,12 +39,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing whitespace as Python's ``str.strip`` does."""
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_blank(c: Column) -> Column:
     """True for '' and whitespace-only strings; null stays null."""
-    return c.rlike(BLANK_PATTERN)
+    return strip(c) == ""
 
 
 def norm_cik(c: Column) -> Column:
@@ -94,8 +93,8 @@ def amount_millions(raw: Column) -> Column:
     """Value in millions of a matched amount, as an exact DECIMAL(24,6)."""
     digits = F.regexp_replace(
         F.regexp_extract(raw, r"^\$\(?([0-9][0-9,]*(\.[0-9]+)?)", 1), ",", "")
-    base = digits.try_cast("decimal(24,6)")
-    scaled = F.when(raw.endswith("billion"), base * F.lit(1000).cast("decimal(24,6)")).otherwise(base)
+    base = digits.try_cast("decimal(33,9)")  # billions have three more places than the result
+    scaled = F.when(raw.endswith("billion"), base * F.lit(1000).cast("decimal(4,0)")).otherwise(base)
     signed = F.when(raw.startswith("$("), -scaled).otherwise(scaled)
     return signed.cast("decimal(24,6)")
 

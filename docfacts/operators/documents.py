@@ -37,12 +37,20 @@ def prepare_filings(filings: DataFrame) -> DataFrame:
         combined_text().alias("text"))
 
 
-def first_filings(prepared: DataFrame) -> DataFrame:
-    """The first filing of each filer by split order, then file name.
+def first_filings(filings: DataFrame) -> DataFrame:
+    """The first filing of each filer by split order, then file name, with its text.
 
-    A grouped ``min_by`` combines partially on the map side, so a filer that
-    holds a large share of all rows never lands whole in one task.
+    Filings are chosen on their names alone, and only the chosen ones have their
+    text read and assembled.  Grouped minima combine partially on the map side,
+    so a filer that holds a large share of all rows never lands whole in one task.
     """
+    key, place = norm_cik(F.col("cik")), F.struct(split_rank(F.col("split")).alias("rank"), "file_name")
+    chosen = (filings.select(key.alias("_filer"), place.alias("_place")).filter(F.col("_filer") != "")
+              .groupBy("_filer").agg(F.min("_place").alias("_place"))
+              .select("_filer", F.col("_place.rank").alias("_rank"), F.col("_place.file_name").alias("_name")))
+    prepared = prepare_filings(filings.join(
+        chosen, (key == F.col("_filer")) & (split_rank(F.col("split")) == F.col("_rank"))
+        & (F.col("file_name") == F.col("_name")), "left_semi"))
     payload = F.struct("file_name", "cik", "company", "split", "doc_year", "text")
     # Rows tied on split and file name are resolved by content, so reruns agree.
     order = F.struct("split_rank", "file_name", "text", "cik", "company")
@@ -72,14 +80,14 @@ def assemble_documents(targets: DataFrame, filings: DataFrame) -> DataFrame:
     wanted = (filings.withColumn("_cik_norm", norm_cik(F.col("cik")))
               .join(targets.withColumnRenamed("cik_norm", "_cik_norm"), "_cik_norm", "left_semi")
               .drop("_cik_norm"))
-    chosen = first_filings(prepare_filings(wanted))
+    chosen = first_filings(wanted)
     docs = targets.join(chosen, "cik_norm", "left")
     return with_status(docs).select(*DOCUMENT_COLUMNS)
 
 
 def corpus_documents(filings: DataFrame) -> DataFrame:
     """One document for every filer in the corpus (status ok or empty)."""
-    chosen = first_filings(prepare_filings(filings))
+    chosen = first_filings(filings)
     return (with_status(chosen)
             .select("cik_norm", "status", "file_name", "company", "doc_year",
                     F.length("text").cast("long").alias("n_chars"), "text"))
@@ -98,13 +106,6 @@ def validate_filings(filings: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def passing_filings(filings: DataFrame) -> DataFrame:
-    """Filing rows that pass every check of :func:`validate_filings`."""
-    ok = ((norm_cik(F.col("cik")) != "") & ~is_bad_year(F.col("year"))
-          & (combined_text() != ""))
-    return filings.filter(ok)
-
-
 def duplicate_filings(filings: DataFrame) -> DataFrame:
     """File names occurring more than once, with copies, variants and splits.
 
@@ -151,28 +152,22 @@ def section_length_profile(filings: DataFrame) -> DataFrame:
         F.col("mean_chars").cast("double"), F.col("max_chars").cast("long"))
 
 
-def row_fingerprint(df: DataFrame) -> list:
-    """Two independent hashes (96 bits) of a whole row, nulls included.
-
-    Used to collapse exact repeated rows without shuffling their text.
-    """
-    cols = [F.col(c) for c in df.columns]
-    return [F.xxhash64(*cols).alias("_h64"), F.hash(F.lit("row"), *cols).alias("_h32")]
-
-
 def filer_filing_history(filings: DataFrame) -> DataFrame:
     """Each filer's distinct filing rows in loader order, marking the one picked.
 
-    Exact repeated rows count once; they are recognised by a row fingerprint,
-    so the section text is never shuffled.
+    Exact repeated rows count once.  Whole rows are compared only where a file
+    name repeats, so hardly any section text is shuffled.
     """
     from pyspark.sql import Window as W
-    rows = filings.select(
+    repeated = filings.groupBy("file_name").agg(F.count("*").alias("_n")).filter("_n > 1").select("file_name")
+    names = ["cik", "file_name", "split", "year"]
+    rows = filings.select(*names).join(repeated, "file_name", "left_anti").select(*names).unionByName(
+        filings.join(repeated, "file_name", "left_semi").distinct().select(*names))
+    rows = rows.select(
         norm_cik(F.col("cik")).alias("cik_norm"), "file_name", "split",
         year_or_default(F.col("year")).alias("doc_year"),
         F.split_part(F.col("file_name"), F.lit("_"), F.lit(2)).alias("form"),
-        split_rank(F.col("split")).alias("_rank"), *row_fingerprint(filings))
-    rows = rows.filter(F.col("cik_norm") != "").dropDuplicates(["cik_norm", "file_name", "_h64", "_h32"])
+        split_rank(F.col("split")).alias("_rank")).filter(F.col("cik_norm") != "")
     w = W.partitionBy("cik_norm").orderBy("_rank", "file_name")
     return (rows.withColumn("pick_rank", F.rank().over(w).cast("int"))
             .select("cik_norm", "file_name", "split", "doc_year", "form", "pick_rank",

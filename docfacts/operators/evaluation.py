@@ -20,13 +20,14 @@ KEY = ["file_name", "obs_year", "variable"]
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 # Lexical forms of the JSON values a comparison accepts, so text with trailing
-# garbage (which Spark's variant parser tolerates) is rejected.
+# garbage (which Spark's variant parser tolerates) is rejected.  Repeated groups
+# are possessive, so long values need no more stack than short ones.
 _JSON_WS = r"[ \t\n\r]*"
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 JSON_NUMBER_TEXT = rf"^{_JSON_WS}-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?{_JSON_WS}$"
 JSON_STRING_TEXT = rf"^{_JSON_WS}{_JSON_STRING}{_JSON_WS}$"
 JSON_STRING_LIST_TEXT = (rf"^{_JSON_WS}\[{_JSON_WS}(?:{_JSON_STRING}{_JSON_WS}"
-                         rf"(?:,{_JSON_WS}{_JSON_STRING}{_JSON_WS})*)?\]{_JSON_WS}$")
+                         rf"(?:,{_JSON_WS}{_JSON_STRING}{_JSON_WS})*+)?\]{_JSON_WS}$")
 JSON_NULL_TEXT = rf"^{_JSON_WS}null{_JSON_WS}$"
 
 
@@ -267,6 +268,21 @@ def results_table(comparisons: DataFrame, specs: DataFrame) -> DataFrame:
                     "match"))
 
 
+def in_report_order(report: DataFrame, specs: DataFrame) -> DataFrame:
+    """Report rows read back from several files, in the order they were written."""
+    pos = specs.select(F.col("variable").alias("_variable"), "var_pos")
+    return (report.join(pos, F.col("variable") == F.col("_variable"), "left")
+            .orderBy("file_name", "year", F.col("var_pos").asc_nulls_last(), "variable").select(*report.columns))
+
+
+def run_record(comparisons: DataFrame) -> DataFrame:
+    """One row for a whole run, also when it compared nothing."""
+    return comparisons.agg(
+        F.current_timestamp().alias("run_at"), F.sort_array(F.collect_set("obs_year")).alias("years"),
+        F.count("*").alias("total"), F.count_if("match").alias("matches")).withColumn(
+        "accuracy", F.coalesce(F.try_divide("matches", "total").cast("double"), F.lit(0.0)))
+
+
 def run_summary(comparisons: DataFrame) -> DataFrame:
     """Nested summary: one record per file_name with totals and results grouped by year."""
     result = F.struct("variable", "extracted", "expected", "match", "relative_error",
@@ -310,7 +326,7 @@ def truth_quality(annotations: DataFrame, specs: DataFrame) -> DataFrame:
               .otherwise(F.lit(True)))
     counts = v.groupBy("truth_id").agg(
         F.count_if(F.col("_sv").isNull()).alias("unknown_variables"),
-        F.count_if(F.col("_sv").isNotNull() & is_null).alias("null_values"),
+        F.count_if(is_null).alias("null_values"),
         F.count_if(F.col("_sv").isNotNull() & ~is_null & ~usable).alias("invalid_values"))
     j = per_rec.join(counts, "truth_id", "left").select(
         "truth_id", "file_name", "repeated_years", "missing_years",

@@ -127,16 +127,6 @@ def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
     return Index(postings, tuple(keys), (), hashed, n, terms, norms)
 
 
-def idf_table(index: Index) -> DataFrame:
-    """Distinct (scope..., term, df, n_chunks, idf) rows of an index."""
-    cols = [*index.scope, "term", "df", "n_chunks", "idf"]
-    if index.scope:
-        return index.postings.select(*cols).dropDuplicates([*index.scope, "term"])
-    return index.postings.groupBy("term").agg(
-        F.first("df").alias("df"), F.first("n_chunks").alias("n_chunks"),
-        F.first("idf").alias("idf"))
-
-
 def corpus_idf(chunks: DataFrame, hashed: bool = False) -> DataFrame:
     """(term, df, n_chunks, idf) over every chunk of a chunk table.
 

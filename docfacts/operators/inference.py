@@ -1,7 +1,7 @@
 """Calling a language-model backend for extraction prompts.
 
-A backend is a picklable factory returning ``(system_prompt, user_prompt) ->
-reply text``; it is built once per partition on the executor, where any
+A backend is a picklable factory returning ``(system_prompt, user_prompt, model,
+temperature) -> reply text``; it is built once per partition on the executor, where any
 credentials are read.  Each distinct prompt is sent once (many tasks share a
 prompt); a failed or unusable reply is retried with waits of 2 s and 4 s, up to
 three attempts.  Every attempt is returned as a row so callers can write the
@@ -24,12 +24,14 @@ from docfacts.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-Backend = Callable[[str, str], str]
+Backend = Callable[[str, str, str, float], str]
 BackendFactory = Callable[[], Backend]
 
 MAX_ATTEMPTS = 3
 RETRY_WAITS_S = (2.0, 4.0)
+MODEL = "default"
 TEMPERATURE = 0.0
+TASKS = 32  # backend calls under way at a time
 
 ATTEMPT_FIELDS = [
     T.StructField("attempt", T.IntegerType()),
@@ -42,7 +44,8 @@ ATTEMPT_FIELDS = [
 
 
 def _call_batches(key_cols: list[str], factory: BackendFactory, max_attempts: int,
-                  waits: tuple[float, ...], sleep: Callable[[float], None]):
+                  waits: tuple[float, ...], sleep: Callable[[float], None],
+                  model: str, temperature: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         backend = factory()
         for pdf in batches:
@@ -51,7 +54,7 @@ def _call_batches(key_cols: list[str], factory: BackendFactory, max_attempts: in
                 first = int(rec.get("_first_attempt") or 1)
                 for attempt in range(first, max_attempts + 1):
                     try:
-                        raw, err = backend(rec["system_prompt"], rec["user_prompt"]), None
+                        raw, err = backend(rec["system_prompt"], rec["user_prompt"], model, temperature), None
                     except Exception as exc:
                         raw, err = None, type(exc).__name__
                     outcome, _, value, src, _ = reply_text.classify(raw, err)
@@ -69,11 +72,12 @@ def _call_batches(key_cols: list[str], factory: BackendFactory, max_attempts: in
 
 def call_backend(prompts: DataFrame, factory: BackendFactory, key_cols: list[str],
                  max_attempts: int = MAX_ATTEMPTS, waits: tuple[float, ...] = RETRY_WAITS_S,
-                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+                 sleep: Callable[[float], None] = time.sleep, model: str = MODEL,
+                 temperature: float = TEMPERATURE, tasks: int = TASKS) -> DataFrame:
     """One row per attempt for every prompt row (``system_prompt``, ``user_prompt``).
 
     An optional ``_first_attempt`` column resumes a task's attempt budget.
-    Concurrency is bounded by the number of partitions of ``prompts``.
+    Prompts are dealt over ``tasks`` tasks, a number that the planner keeps.
     """
     if max_attempts < 1:
         raise ValueError("at least one attempt is required")
@@ -82,7 +86,8 @@ def call_backend(prompts: DataFrame, factory: BackendFactory, key_cols: list[str
         cols.append("_first_attempt")
     src = prompts.select(*cols)
     schema = T.StructType([src.schema[c] for c in key_cols] + ATTEMPT_FIELDS)
-    return src.mapInPandas(_call_batches(key_cols, factory, max_attempts, waits, sleep), schema)
+    return src.repartition(tasks).mapInPandas(
+        _call_batches(key_cols, factory, max_attempts, waits, sleep, model, temperature), schema)
 
 
 def final_attempts(attempts: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -113,7 +118,7 @@ def passage_reader() -> Backend:
     import json as _json
     from decimal import Decimal
 
-    def answer(system: str, user: str) -> str:
+    def answer(system: str, user: str, model: str, temperature: float) -> str:
         passages, _, ask = user.rpartition("\n")
         if "JSON list" in system:
             names: list[str] = []

@@ -66,12 +66,12 @@ def reply_format_mix(replies: DataFrame) -> DataFrame:
 
 
 def task_outcomes(attempts: DataFrame) -> DataFrame:
-    """Per task: attempts, the used ok attempt and the last attempt (classified rows in)."""
+    """Per task: attempts, the used ok attempt and the last attempt (classified rows in, one per reply)."""
     ok = F.col("outcome") == "ok"
     used = F.min(F.when(ok, F.struct("sent_at", "reply_id", "value_json", "source_text", "model")))
     last = F.max(F.struct("sent_at", "reply_id", "outcome", "model"))
     return attempts.groupBy(*TASK).agg(
-        F.count_distinct("reply_id").cast("int").alias("attempts"),
+        F.count("*").cast("int").alias("attempts"),
         used.alias("used"), last.alias("last"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfacts.operators import chunking, documents, extraction, index, retrieval
-from docfacts.session import fresh_dir
+from docfacts.session import fresh_dir, input_dir
 from docfacts.sources.stores import append_missing, write_table
 from docfacts.sources.tables import Tables
 
@@ -40,9 +40,9 @@ def build_document_store(filings: DataFrame, requests: DataFrame, path: str) ->
 class FilingCorpus:
     """The requested filers' documents, chunks and indexes for one folder of tables.
 
-    Stages are written under ``work`` (a fresh folder per run by default).  A
-    caller passing its own folder keeps the document store across runs: a
-    later run appends only filers not stored yet.
+    Stages are written under ``work`` (a fresh folder per run by default).  The
+    document store outlives the run: later runs over the same filings find it
+    and append only filers not stored yet.
     """
 
     def __init__(self, spark: SparkSession, root: str, size: int = chunking.DEFAULT_SIZE,
@@ -56,7 +56,7 @@ class FilingCorpus:
     @cached_property
     def store(self) -> DataFrame:
         return build_document_store(self.tables.filings, self.tables.filing_requests,
-                                    f"{self.work}/document_store")
+                                    input_dir(self.spark, "documents", self.tables.filings))
 
     @cached_property
     def documents(self) -> DataFrame:

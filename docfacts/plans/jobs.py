@@ -21,7 +21,7 @@ from docfacts.sources import reports
 from docfacts.sources.stores import try_read
 from docfacts.sources.tables import MODEL_REPLIES
 from docfacts.streaming import jobs as streams
-from docfacts.session import fresh_dir
+from docfacts.session import fresh_dir, input_dir, stream_dir
 from docfacts.sources.stores import write_table
 from docfacts.sources.tables import Tables
 
@@ -421,10 +421,26 @@ def upsert_extractions(spark: SparkSession, root: str) -> DataFrame:
     """
     key = ["cik", "file_name", "obs_year", "variable"]
     incoming = Tables(spark, root).extracted_values
-    path = fresh_dir(spark, "current_extractions")
-    current = write_table(evaluation.latest_extractions(incoming, key), f"{path}/v1")
-    merged = evaluation.latest_extractions(current.unionByName(incoming), key)
-    return write_table(merged, f"{path}/v2")
+    return merge_extractions(incoming, key, input_dir(spark, "current_extractions", incoming))
+
+
+def merge_extractions(incoming: DataFrame, key: list[str], path: str) -> DataFrame:
+    """Merge rows into the current table stored at ``path`` and return it.
+
+    Only rows that replace or add a key are appended, and a key's latest stored
+    row is its current one, so merging a run again writes nothing.
+    """
+    latest = evaluation.latest_extractions(incoming, key)
+    stored = try_read(incoming.sparkSession, path, incoming.schema)
+    if stored is not None:
+        known = evaluation.latest_extractions(stored, key).select(
+            *[F.col(c).alias(f"_{c}") for c in key], F.struct("run_at", "run_id").alias("_at"))
+        same = F.lit(True)
+        for c in key:
+            same = same & F.equal_null(F.col(c), F.col(f"_{c}"))
+        latest = latest.join(known, same & (F.struct("run_at", "run_id") <= F.col("_at")), "left_anti")
+    latest.write.mode("append").parquet(path)
+    return evaluation.latest_extractions(incoming.sparkSession.read.schema(incoming.schema).parquet(path), key)
 
 
 def score_extractions(spark: SparkSession, root: str) -> DataFrame:
@@ -478,7 +494,8 @@ def write_result_reports(spark: SparkSession, root: str) -> DataFrame:
     flat = evaluation.results_table(comparisons, Tables(spark, root).variable_specs)
     reports.write_csv_report(flat, f"{out}/results_csv")
     reports.write_json_summary(evaluation.run_summary(comparisons), f"{out}/summary_json")
-    return reports.read_csv_report(spark, f"{out}/results_csv")
+    return evaluation.in_report_order(reports.read_csv_report(spark, f"{out}/results_csv"),
+                                      Tables(spark, root).variable_specs)
 
 
 def score_rule_extractions(spark: SparkSession, root: str) -> DataFrame:
@@ -570,7 +587,7 @@ def approx_reply_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_health_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC hour of sending: calls, errors, bad replies, ok and mean latency (streamed)."""
-    return streams.reply_health_stream(spark, root, fresh_dir(spark, "reply_health"))
+    return streams.reply_health_stream(spark, root, stream_dir(spark, "reply_health", root))
 
 
 # ------------------------------------------------------------------ inference
@@ -638,28 +655,43 @@ def extraction_run(spark: SparkSession, root: str, factory=None) -> DataFrame:
     flat = evaluation.results_table(comparisons, r.specs)
     reports.write_csv_report(flat, f"{r.work}/results_csv")
     reports.write_json_summary(evaluation.run_summary(comparisons), f"{r.work}/summary_json")
-    return reports.read_csv_report(spark, f"{r.work}/results_csv")
+    return evaluation.in_report_order(reports.read_csv_report(spark, f"{r.work}/results_csv"), r.specs)
+
+
+def extraction_run_record(spark: SparkSession, root: str) -> DataFrame:
+    """The one record of a rule-based run: time, years, comparisons, matches and accuracy.
+
+    The record is written as JSON beside the run's comparisons by observation year.
+    """
+    r = _retrieval(spark, root)
+    ex = r.rule_extractions.select("file_name", "obs_year", "variable", "value_json", "var_type")
+    scored = evaluation.score(ex, _truth(r.tables), r.specs, var_type_col="var_type")
+    comparisons = write_table(scored.select(*evaluation.COMPARISON_COLUMNS), f"{r.work}/comparisons",
+                              partition_by=["obs_year"])
+    record = write_table(evaluation.run_record(comparisons), f"{r.work}/run_record")
+    record.write.mode("overwrite").json(f"{r.work}/run_record_json")
+    return record
 
 
 # ------------------------------------------------------------------ streaming
 
 def stream_parse_replies(spark: SparkSession, root: str) -> DataFrame:
     """Current parsed extraction per task, kept up to date from a reply stream."""
-    return streams.parse_replies_stream(spark, root, fresh_dir(spark, "stream_replies"))
+    return streams.parse_replies_stream(spark, root, stream_dir(spark, "replies", root))
 
 
 def stream_extraction_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current extraction per key, kept up to date from a stream of extraction records."""
-    return streams.extraction_upsert_stream(spark, root, fresh_dir(spark, "stream_upsert"))
+    return streams.extraction_upsert_stream(spark, root, stream_dir(spark, "upsert", root))
 
 
 def stream_document_ingest(spark: SparkSession, root: str) -> DataFrame:
     """One document per filer, kept up to date from a stream of raw filings."""
-    return streams.document_ingest_stream(spark, root, fresh_dir(spark, "stream_documents"))
+    return streams.document_ingest_stream(spark, root, stream_dir(spark, "documents", root))
 
 
 def daily_accuracy_stream(spark: SparkSession, root: str) -> DataFrame:
     """Extraction accuracy per day of run_at, from a stream of extraction records."""
     t = Tables(spark, root)
     return streams.daily_accuracy_stream(spark, root, _truth(t), t.variable_specs,
-                                         fresh_dir(spark, "stream_daily"))
+                                         stream_dir(spark, "daily", root))

@@ -23,7 +23,8 @@ def write_csv_report(flat: DataFrame, path: str) -> None:
     """
     (flat.select(*CSV_REPORT.fieldNames()).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("nullValue", None)
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:

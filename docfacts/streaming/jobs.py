@@ -21,11 +21,10 @@ from docfacts.sources.tables import SCHEMAS
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the ``<table>*.parquet`` files of ``folder`` with the table's schema."""
+    """Stream a table of ``folder``: its ``<table>*.parquet`` files, or the files in a folder of that name."""
     return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder}/{table}*.parquet"))
 
 
 def _run(stream: DataFrame, table: KeyedTable, checkpoint: str, mode: str = "update",

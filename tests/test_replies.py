@@ -33,7 +33,8 @@ def _script(spark, replies_by_prompt):
     calls = {}
 
     def factory():
-        def backend(system, user):
+        def backend(system, user, model, temperature):
+            assert (model, temperature) == ("default", 0.0)
             n = calls.get(user, 0)
             calls[user] = n + 1
             item = replies_by_prompt[user][min(n, len(replies_by_prompt[user]) - 1)]
