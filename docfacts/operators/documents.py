@@ -60,6 +60,15 @@ def first_filings(filings: DataFrame) -> DataFrame:
             .select("cik_norm", "d.*"))
 
 
+def filing_documents(filings: DataFrame) -> DataFrame:
+    """One document per file name: its first row by split order, with text, year and filer."""
+    prepared = prepare_filings(filings)
+    return (prepared.groupBy("file_name")
+            .agg(F.min_by(F.struct("cik_norm", "doc_year", "text"), F.struct("split_rank", "text", "cik_norm"))
+                 .alias("d"))
+            .select("file_name", "d.*"))
+
+
 def with_status(docs: DataFrame) -> DataFrame:
     return docs.withColumn(
         "status", F.when(F.col("file_name").isNull(), "not_found")

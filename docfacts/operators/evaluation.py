@@ -93,6 +93,16 @@ def _string_list(v: Column, raw: Column | None = None) -> Column:
     return F.when(ok, F.array_distinct(items))
 
 
+def expected_labels(value_json: Column) -> Column:
+    """The lower-cased, stripped items of a JSON list of strings; null for any other value."""
+    return _string_list(F.try_parse_json(value_json), value_json)
+
+
+def is_json_null(value_json: Column) -> Column:
+    """True for an absent value and for the JSON text ``null``."""
+    return value_json.isNull() | value_json.rlike(JSON_NULL_TEXT)
+
+
 def compare(extracted: Column, expected: Column, var_type: Column) -> Column:
     """struct(match, relative_error, jaccard, common, error) of one comparison."""
     e = F.try_parse_json(extracted)
@@ -103,9 +113,8 @@ def compare(extracted: Column, expected: Column, var_type: Column) -> Column:
     union = F.array_union(es, gs)
     jac = F.when(F.size(union) == 0, F.lit(0.0)).otherwise(F.size(common) / F.size(union))
     rel = F.abs(en - gn) / F.abs(gn)
-    gnull = expected.isNull() | expected.rlike(JSON_NULL_TEXT)
     error = (F.when(extracted.isNull(), "extraction_failed")
-             .when(gnull, "missing_ground_truth")
+             .when(is_json_null(expected), "missing_ground_truth")
              .when(~var_type.isin("numeric", "categorical") | var_type.isNull(), "unknown_type")
              .when((var_type == "numeric") & (en.isNull() | gn.isNull()), "invalid_value")
              .when((var_type == "categorical") & (es.isNull() | gs.isNull()), "invalid_value"))
@@ -320,7 +329,7 @@ def truth_quality(annotations: DataFrame, specs: DataFrame) -> DataFrame:
                F.col("v.variable") == F.col("_sv"), "left"))
     raw = F.col("v.value_json")
     val = F.try_parse_json(raw)
-    is_null = raw.isNull() | raw.rlike(JSON_NULL_TEXT)
+    is_null = is_json_null(raw)
     usable = (F.when(F.col("var_type") == "numeric", _number(val, raw).isNotNull())
               .when(F.col("var_type") == "categorical", _string_list(val, raw).isNotNull())
               .otherwise(F.lit(True)))

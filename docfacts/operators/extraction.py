@@ -184,14 +184,19 @@ def anchored_sentences(docs: DataFrame, specs: DataFrame, key: str = "cik_norm")
         .withColumn("accepted", _accepted(F.col("f")))
 
 
-def year_series_facts(docs: DataFrame, specs: DataFrame, key: str = "cik_norm") -> DataFrame:
-    """(key, variable, obs_year, value, sentence_no): the first accepted sentence per year."""
+def stated_amounts(docs: DataFrame, specs: DataFrame, key: str = "cik_norm") -> DataFrame:
+    """(key, variable, obs_year, sentence_no, pos, value): every year-amount pair of accepted sentences."""
     acc = anchored_sentences(docs, specs, key).filter("accepted")
     pairs = acc.select(key, "variable", "sentence_no",
                        F.posexplode(F.arrays_zip(F.col("f.years").alias("y"),
                                                  F.col("f.amounts").alias("a"))).alias("pos", "p"))
-    pairs = pairs.select(key, "variable", F.col("p.y").alias("obs_year"), "sentence_no", "pos",
-                         amount_millions(F.col("p.a")).alias("value"))
+    return pairs.select(key, "variable", F.col("p.y").alias("obs_year"), "sentence_no", "pos",
+                        amount_millions(F.col("p.a")).alias("value"))
+
+
+def year_series_facts(docs: DataFrame, specs: DataFrame, key: str = "cik_norm") -> DataFrame:
+    """(key, variable, obs_year, value, sentence_no): the first accepted sentence per year."""
+    pairs = stated_amounts(docs, specs, key)
     first = F.min_by(F.struct("value", "sentence_no"), F.struct("sentence_no", "pos"))
     return (pairs.groupBy(key, "variable", "obs_year").agg(first.alias("m"))
             .select(key, "variable", "obs_year", "m.value", "m.sentence_no"))

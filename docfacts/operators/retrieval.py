@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfacts.functions.joins import checked_broadcast
-from docfacts.functions.text import explode_tokens, tokens
+from docfacts.functions.text import explode_tokens, is_blank, tokens
 from docfacts.operators.index import Index, hashed_counts
 
 # Largest query-term table that is broadcast to every task.
@@ -145,3 +145,33 @@ def query_hit_overlap(per_query: DataFrame, key: str) -> DataFrame:
         F.count("*").alias("distinct_chunks"),
         F.sum("_lists").cast("long").alias("listed"),
         F.count_if(F.col("_lists") >= 2).alias("shared"))
+
+
+ANCHOR_WORDS = 5
+
+
+def passage_copies(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """(item_id, doc_id) where the document contains the passage's whole text unchanged.
+
+    A passage's first and last words may be cut out of longer ones, but those
+    between stand whole in every copy.  Up to five of them, hashed, find the
+    documents to compare; passages of one or two words have none and are searched
+    for directly.  Blank passages are never copied.
+    """
+    words = F.split(F.col("text"), r"\s+")
+    inner = F.slice(words, 2, F.least(F.size(words) - 2, F.lit(ANCHOR_WORDS)))
+    present = passages.select("item_id", "text", words.alias("_words")).filter(~is_blank(F.col("text")))
+    anchored = present.filter(F.size("_words") > 2).select(
+        "item_id", F.col("text").alias("passage"), F.size(inner).alias("_n"), F.xxhash64(inner).alias("_anchor"))
+    lengths = [row["_n"] for row in anchored.select("_n").distinct().collect()]  # five at most
+    runs = F.flatten(F.transform(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("_words") - n + 1, F.lit(1))),
+        lambda i: F.struct(n.alias("_n"), F.xxhash64(F.slice("_words", i, n)).alias("_anchor")))))
+    places = (docs.select("doc_id", words.alias("_words")).filter(F.col("_words").isNotNull())
+              .select("doc_id", F.explode(runs).alias("r")).select("doc_id", "r.*"))
+    near = places.join(anchored.select("item_id", "_n", "_anchor"), ["_n", "_anchor"]).select("item_id", "doc_id").distinct()
+    texts = docs.select("doc_id", "text")
+    long = (near.join(anchored.select("item_id", "passage"), "item_id").join(texts, "doc_id")
+            .filter(F.contains("text", "passage")).select("item_id", "doc_id"))
+    short = present.filter(F.size("_words") <= 2).select("item_id", F.col("text").alias("passage"))
+    return long.unionByName(short.join(texts, F.contains("text", "passage")).select("item_id", "doc_id"))

@@ -46,9 +46,9 @@ class FilingCorpus:
     """
 
     def __init__(self, spark: SparkSession, root: str, size: int = chunking.DEFAULT_SIZE,
-                 overlap: int = chunking.DEFAULT_OVERLAP, work: str | None = None):
+                 overlap: int = chunking.DEFAULT_OVERLAP, work: str | None = None, prefix: str = ""):
         self.spark = spark
-        self.tables = Tables(spark, root)
+        self.tables = Tables(spark, root, prefix)
         self.size = size
         self.overlap = overlap
         self.work = work or fresh_dir(spark, "filings")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfacts.functions.joins import checked_broadcast
-from docfacts.functions.text import explode_tokens
+from docfacts.functions.text import explode_tokens, norm_cik
 from docfacts.operators import (chunking, documents, evaluation, extraction, index, inference,
                                 replies, retrieval)
 from docfacts.plans import corpus
@@ -138,6 +138,17 @@ def benchmark_hashed_search(spark: SparkSession, root: str) -> DataFrame:
     return _benchmark_search(spark, root, hashed=True)
 
 
+def benchmark_self_retrieval(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the benchmark passages copied into documents whose best hit is such a document."""
+    t = Tables(spark, root)
+    copies = write_table(retrieval.passage_copies(t.benchmark, t.documents), fresh_dir(spark, "passage_copies"))
+    best = benchmark_chunk_search(spark, root).filter(F.col("rank") == 1).select("item_id", "doc_id")
+    found = copies.join(best, ["item_id", "doc_id"], "left_semi").agg(F.count_distinct("item_id").alias("found"))
+    totals = copies.agg(F.count_distinct("item_id").alias("copied"))
+    return (t.benchmark.agg(F.count("*").alias("passages")).crossJoin(totals).crossJoin(found)
+            .withColumn("share", F.coalesce(F.try_divide("found", "copied").cast("double"), F.lit(0.0))))
+
+
 # ----------------------------------------------------- filing retrieval jobs
 
 def _retrieval(spark: SparkSession, root: str):
@@ -375,22 +386,34 @@ def fact_coverage_by_variable(spark: SparkSession, root: str) -> DataFrame:
         "variable", "doc_year", "documents", "with_fact", "full_series", "share")
 
 
+def _facts_of_filings(t: Tables) -> DataFrame:
+    """Year-by-year facts of every filing, with its filer and year."""
+    docs = documents.filing_documents(t.filings.filter(norm_cik(F.col("cik")) != ""))
+    filing = F.struct("cik_norm", "doc_year", "file_name").alias("filing")
+    facts = extraction.year_series_facts(docs.select(filing, "text"), t.variable_specs, key="filing")
+    return facts.select("filing.*", "variable", "obs_year", "value")
+
+
 def restated_facts(spark: SparkSession, root: str) -> DataFrame:
     """Filers whose filings state different values for one variable and year."""
-    t = Tables(spark, root)
-    prepared = documents.prepare_filings(t.filings).filter(F.col("cik_norm") != "")
-    per_file = (prepared.groupBy("file_name")
-                .agg(F.min_by(F.struct("cik_norm", "text"), F.struct("split_rank", "text", "cik_norm"))
-                     .alias("d"))
-                .select("file_name", "d.*"))
-    facts = extraction.year_series_facts(per_file, t.variable_specs, key="file_name")
-    j = facts.join(per_file.select("file_name", "cik_norm"), "file_name")
-    g = j.groupBy("cik_norm", "variable", "obs_year").agg(
+    g = _facts_of_filings(Tables(spark, root)).groupBy("cik_norm", "variable", "obs_year").agg(
         F.count("*").alias("filings"), F.count_distinct("value").alias("distinct_values"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     return g.filter((F.col("filings") >= 2) & (F.col("distinct_values") > 1))
 
 
+def filer_fact_history(spark: SparkSession, root: str) -> DataFrame:
+    """One history per filer and variable over all its filings, the newest filing's figure counting."""
+    newest = F.max_by(F.struct("value", "doc_year", "file_name"), F.struct("doc_year", "file_name"))
+    history = (_facts_of_filings(Tables(spark, root)).groupBy("cik_norm", "variable", "obs_year")
+               .agg(newest.alias("n")).select("cik_norm", "variable", "obs_year", "n.*"))
+    by_year = Window.partitionBy("cik_norm", "variable").orderBy("obs_year")
+    follows = F.lag("obs_year").over(by_year) == F.col("obs_year") - 1
+    return history.select("cik_norm", "variable", "obs_year", "value",
+                          F.when(follows, F.col("value") - F.lag("value").over(by_year)).alias("change"),
+                          "doc_year", "file_name")
+
+
 # ----------------------------------------------------------------- evaluation
 
 def _truth(t: Tables) -> DataFrame:

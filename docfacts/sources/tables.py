@@ -125,19 +125,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, prefix: str = "") -> DataFrame:
+    """Read ``<root>/<prefix><name>.parquet`` with the schema declared for ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, prefix + name))
+
+
+# Tables that every corpus in a folder has of its own; the others serve all of them.
+CORPUS_TABLES = ("filings", "annotations", "filing_requests", "model_replies")
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, root).filings``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, root).filings``.
+
+    A second corpus in the folder has its own tables under a prefix, such as
+    ``prose_filings``; ``Tables(spark, root, "prose_").filings`` reads them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root
+        self.prefix = prefix
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.prefix if name in CORPUS_TABLES else "")
