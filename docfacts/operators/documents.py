@@ -7,11 +7,13 @@ then by file name, with the 20 report sections joined in item order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfacts.functions.text import (is_bad_year, is_blank, norm_cik, split_rank,
                                      strip, year_or_default)
+from docfacts.session import fresh_dir
+from docfacts.sources.stores import write_table
 from docfacts.sources.tables import SECTION_COLUMNS, SECTION_KEYS
 
 DOCUMENT_COLUMNS = ["cik_norm", "status", "cik", "company", "file_name", "doc_year", "text"]
@@ -167,7 +169,6 @@ def filer_filing_history(filings: DataFrame) -> DataFrame:
     Exact repeated rows count once.  Whole rows are compared only where a file
     name repeats, so hardly any section text is shuffled.
     """
-    from pyspark.sql import Window as W
     repeated = filings.groupBy("file_name").agg(F.count("*").alias("_n")).filter("_n > 1").select("file_name")
     names = ["cik", "file_name", "split", "year"]
     rows = filings.select(*names).join(repeated, "file_name", "left_anti").select(*names).unionByName(
@@ -177,8 +178,16 @@ def filer_filing_history(filings: DataFrame) -> DataFrame:
         year_or_default(F.col("year")).alias("doc_year"),
         F.split_part(F.col("file_name"), F.lit("_"), F.lit(2)).alias("form"),
         split_rank(F.col("split")).alias("_rank")).filter(F.col("cik_norm") != "")
-    w = W.partitionBy("cik_norm").orderBy("_rank", "file_name")
-    return (rows.withColumn("pick_rank", F.rank().over(w).cast("int"))
+    # Ranks count up inside ranges of the loader order, so a filer with very many filings spreads over tasks.
+    order = ["_rank", "file_name"]
+    placed = write_table(rows.repartitionByRange("cik_norm", *order).withColumn("_range", F.spark_partition_id()),
+                         fresh_dir(filings.sparkSession, "filing_order"))
+    earlier = Window.partitionBy("cik_norm").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("cik_norm", "_range").agg(F.count("*").alias("_n")).select(
+        "cik_norm", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.rank().over(Window.partitionBy("cik_norm", "_range").orderBy(*order))
+    return (placed.withColumn("_within", within).join(before, ["cik_norm", "_range"])
+            .withColumn("pick_rank", (F.col("_before") + F.col("_within")).cast("int"))
             .select("cik_norm", "file_name", "split", "doc_year", "form", "pick_rank",
                     (F.col("pick_rank") == 1).alias("picked")))
 

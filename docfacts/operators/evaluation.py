@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import DECIMAL_PATTERN, norm_cik, strip
 
 NUMERIC_TOLERANCE = 0.01
@@ -144,7 +143,7 @@ def score(extractions: DataFrame, truth: DataFrame, specs: DataFrame,
     j = (extractions.drop("error", "match", "relative_error", "jaccard", "common")
          .withColumnRenamed("value_json", "extracted").join(t, KEY, "left"))
     if var_type_col is None:
-        types = checked_broadcast(specs.select("variable", F.col("var_type").alias("_var_type")))
+        types = specs.select("variable", F.col("var_type").alias("_var_type"))
         j = j.join(types, "variable", "left")
         var_type_col = "_var_type"
     c = compare(F.col("extracted"), F.col("expected"), F.col(var_type_col))
@@ -241,7 +240,7 @@ def truth_extraction_coverage(extracted: DataFrame, truth: DataFrame) -> DataFra
 def label_confusion(extracted: DataFrame, truth: DataFrame, specs: DataFrame) -> DataFrame:
     latest = latest_extractions(extracted)
     cats = specs.filter(F.col("var_type") == "categorical").select("variable")
-    j = (latest.join(checked_broadcast(cats), "variable", "left_semi")
+    j = (latest.join(cats, "variable", "left_semi")
          .withColumnRenamed("value_json", "extracted")
          .join(truth.select(*KEY, F.col("value_json").alias("expected")), KEY, "left")
          .withColumn("_c", compare(F.col("extracted"), F.col("expected"), F.lit("categorical")))
@@ -259,7 +258,7 @@ def label_confusion(extracted: DataFrame, truth: DataFrame, specs: DataFrame) ->
 
 def numeric_error_distribution(comparisons: DataFrame, specs: DataFrame) -> DataFrame:
     nums = specs.filter(F.col("var_type") == "numeric").select("variable")
-    c = comparisons.join(checked_broadcast(nums), "variable", "left_semi")
+    c = comparisons.join(nums, "variable", "left_semi")
     r = F.col("relative_error")
     bucket = (F.when(F.col("error").isNotNull(), "error")
               .when(r.isNull(), "zero_truth")
@@ -270,7 +269,7 @@ def numeric_error_distribution(comparisons: DataFrame, specs: DataFrame) -> Data
 
 def results_table(comparisons: DataFrame, specs: DataFrame) -> DataFrame:
     """Flat report rows in file, year and variable-declaration order."""
-    pos = checked_broadcast(specs.select("variable", "var_pos"))
+    pos = specs.select("variable", "var_pos")
     j = comparisons.join(pos, "variable", "left")
     return (j.orderBy("file_name", "obs_year", F.col("var_pos").asc_nulls_last(), "variable")
             .select("file_name", F.col("obs_year").alias("year"), "variable", "extracted", "expected",
@@ -325,7 +324,7 @@ def truth_quality(annotations: DataFrame, specs: DataFrame) -> DataFrame:
                            missing.cast("int").alias("missing_years"))
     v = (e.select("truth_id", F.explode_outer("e.variables").alias("v"))
          .filter(F.col("v").isNotNull())
-         .join(checked_broadcast(specs.select(F.col("variable").alias("_sv"), "var_type")),
+         .join(specs.select(F.col("variable").alias("_sv"), "var_type"),
                F.col("v.variable") == F.col("_sv"), "left"))
     raw = F.col("v.value_json")
     val = F.try_parse_json(raw)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import (AMOUNT_PATTERN, SENTENCE_SPLIT_PATTERN, YEAR_PATTERN,
                                      amount_millions, decimal_json, match_positions, norm_cik)
 
@@ -50,7 +49,7 @@ def plan_tasks(requests: DataFrame, store: DataFrame, variables: DataFrame) -> t
         "obs_years", F.when(F.col("years").isNull(), F.sequence(lo, hi)).otherwise(given))
     per_year = valid.select("request_id", "cik_norm", "doc_year", "file_name",
                             F.explode("obs_years").alias("obs_year"))
-    vars_ = checked_broadcast(variables.select("variable", "var_pos", "var_type", "mode"))
+    vars_ = variables.select("variable", "var_pos", "var_type", "mode")
     tasks = per_year.crossJoin(vars_).select(
         "request_id", "obs_year", "variable", "cik_norm", "doc_year", "var_pos", "var_type",
         "mode", "file_name")
@@ -97,7 +96,7 @@ def fill_template(template: Column, context: Column, anchor: Column, year: Colum
 
 def render_prompts(task_ctx: DataFrame, specs: DataFrame) -> DataFrame:
     """System and user prompt of every task, from its variable's templates."""
-    tmpl = checked_broadcast(specs.select("variable", "anchor", "system_template", "user_template"))
+    tmpl = specs.select("variable", "anchor", "system_template", "user_template")
     j = task_ctx.join(tmpl, "variable")
     return j.select(
         "request_id", "obs_year", "variable", prompt_kind(F.col("mode")).alias("kind"),
@@ -153,7 +152,7 @@ def labels_in(text: Column, labels: Column) -> Column:
 
 def extract_by_rules(task_ctx: DataFrame, specs: DataFrame) -> DataFrame:
     """One extraction per task from its context, by native rules."""
-    sp = checked_broadcast(specs.select("variable", "anchor", "labels"))
+    sp = specs.select("variable", "anchor", "labels")
     j = task_ctx.join(sp, "variable")
     num = numeric_from_context(F.col("context"), F.col("anchor"), F.col("obs_year"))
     cat = F.to_json(F.coalesce(labels_in(F.col("context"), F.col("labels")),
@@ -176,7 +175,7 @@ def document_sentences(docs: DataFrame, key: str = "cik_norm") -> DataFrame:
 
 def anchored_sentences(docs: DataFrame, specs: DataFrame, key: str = "cik_norm") -> DataFrame:
     """Sentences holding a numeric variable's anchor, with their years and amounts."""
-    numeric = checked_broadcast(specs.filter((F.col("var_type") == "numeric") & F.col("anchor").isNotNull())
+    numeric = (specs.filter((F.col("var_type") == "numeric") & F.col("anchor").isNotNull())
                                 .select("variable", "anchor"))
     sents = document_sentences(docs, key)
     j = sents.join(numeric, F.col("sentence").contains(F.col("anchor")))
@@ -219,7 +218,7 @@ def amount_mentions(docs: DataFrame, key: str = "cik_norm") -> DataFrame:
 
 def segment_mentions(docs: DataFrame, specs: DataFrame, key: str = "cik_norm") -> DataFrame:
     """Per document and categorical variable: the vocabulary labels its text mentions."""
-    cats = checked_broadcast(specs.filter((F.col("var_type") == "categorical") & F.col("labels").isNotNull())
+    cats = (specs.filter((F.col("var_type") == "categorical") & F.col("labels").isNotNull())
                              .select("variable", "labels"))
     j = docs.select(key, "text").crossJoin(cats)
     found = j.select(key, "variable", labels_in(F.col("text"), F.col("labels")).alias("labels"))
@@ -244,7 +243,7 @@ def fact_coverage(facts: DataFrame, docs: DataFrame, specs: DataFrame, key: str
     Facts are counted per document first; only the per-year document totals
     (years x variables, both small) are paired with the variables.
     """
-    numeric = checked_broadcast(specs.filter((F.col("var_type") == "numeric") & F.col("anchor").isNotNull())
+    numeric = (specs.filter((F.col("var_type") == "numeric") & F.col("anchor").isNotNull())
                                 .select("variable"))
     d = docs.select(key, "doc_year")
     in_window = ((F.col("obs_year") >= F.col("doc_year") - (YEARS_PER_FILING - 1))

@@ -19,10 +19,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfacts.functions.text import explode_tokens, tokens
+from docfacts.session import fresh_dir
+from docfacts.sources.stores import read_bucketed, write_bucketed, write_table
 
 NUM_FEATURES = 1 << 18
 
@@ -55,8 +57,8 @@ def chunk_term_counts(chunks: DataFrame, keys: list[str], hashed: bool = False,
 class Index:
     """Postings with their weights; ``n_chunks`` is the scope's chunk count.
 
-    ``postings`` columns: keys..., chunk_id, carry..., term, tf, df, n_chunks,
-    idf, weight, norm.
+    ``postings`` columns: keys..., chunk_id, carry..., term, tf, df, idf, weight,
+    and ``n_chunks`` and ``norm`` (document scope) or ``unit`` (corpus scope).
     """
     postings: DataFrame
     keys: tuple[str, ...]
@@ -64,7 +66,8 @@ class Index:
     hashed: bool
     n_chunks: int | None = None
     terms: DataFrame | None = None
-    norms: DataFrame | None = None
+    path: str | None = None
+    buckets: int | None = None
 
 
 def _weigh(df: DataFrame) -> DataFrame:
@@ -86,45 +89,44 @@ def document_index(chunks: DataFrame, key: str, hashed: bool = False,
     return Index(postings, (key,), (key,), hashed)
 
 
-# Largest vocabulary (term, df, idf rows) broadcast to every task.
-MAX_BROADCAST_TERMS = 5_000_000
+def corpus_weights(chunks: DataFrame, keys: list[str], work: str, hashed: bool = False,
+                   carry: list[str] | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Weighted terms of every chunk, the vocabulary and the chunk count, with one IDF over all chunks.
+
+    Token-free and empty chunks count too.  Term counts and the vocabulary are
+    written under ``work``, so the planner knows their size when it joins them.
+    """
+    n = chunks.count()
+    counts = write_table(chunk_term_counts(chunks.repartition(*keys), keys, hashed, carry=carry), f"{work}/term_counts")
+    terms = counts.groupBy("term").agg(F.count("*").alias("df")).withColumn(
+        "idf", F.log(F.lit(n + 1.0) / (F.col("df") + 1)))
+    terms = write_table(terms, f"{work}/vocabulary")
+    return counts.join(terms, "term").withColumn("weight", F.col("tf") * F.col("idf")), terms, n
 
 
 def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
                  carry: list[str] | None = None, work: str | None = None) -> Index:
-    """Index with one IDF over every chunk of ``chunks``.
-
-    ``N`` counts all chunks, token-free and empty ones included; it is one
-    scalar.  When ``work`` names a folder the index is materialised there in
-    passes: term counts, the vocabulary (broadcast only when its counted size
-    is small), the weighted postings and the per-chunk norms.  Searches then
-    read weighted postings directly, with no vocabulary join, and norms are a
-    per-chunk aggregate that combines map-side, so no posting is shuffled for
-    them.
+    """Index with one IDF over every chunk of ``chunks``, written under ``work``.
+
+    ``unit`` is a term's weight divided by its chunk's norm, so a search only adds
+    up products.  Postings are bucketed by document, so it adds them up in place.
     """
-    from docfacts.sources.stores import write_table
-    carry = carry or []
-    n = chunks.count()
-    counts = chunk_term_counts(chunks.repartition(*keys), keys, hashed, carry=carry)
-    if work:
-        counts = write_table(counts, f"{work}/term_counts")
-    dfs = counts.groupBy("term").agg(F.count("*").alias("df"))
-    terms = dfs.withColumn("idf", F.log(F.lit(n + 1.0) / (F.col("df") + 1)))
-    vocab = terms
-    if work:
-        terms = write_table(terms, f"{work}/vocabulary")
-        size = terms.limit(MAX_BROADCAST_TERMS + 1).count()
-        vocab = F.broadcast(terms) if size <= MAX_BROADCAST_TERMS else terms
-    postings = (counts.join(vocab.select("term", "df", "idf"), "term")
-                .withColumn("n_chunks", F.lit(n).cast("long"))
-                .withColumn("weight", F.col("tf") * F.col("idf")))
-    if work:
-        postings = write_table(postings, f"{work}/postings")
-    norms = postings.groupBy(*keys, "chunk_id").agg(
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    if work:
-        norms = write_table(norms, f"{work}/norms")
-    return Index(postings, tuple(keys), (), hashed, n, terms, norms)
+    spark = chunks.sparkSession
+    work = work or fresh_dir(spark, "corpus_index")
+    weighted, _, n = corpus_weights(chunks, keys, work, hashed, carry)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*keys, "chunk_id")))
+    postings = weighted.repartition(buckets, *keys).withColumn(
+        "unit", F.coalesce(F.try_divide(F.col("weight"), norm), F.lit(0.0)))
+    write_bucketed(postings, f"{work}/postings", keys, buckets)
+    return open_corpus_index(spark, work, keys, n, buckets, hashed)
+
+
+def open_corpus_index(spark: SparkSession, work: str, keys: list[str], n_chunks: int, buckets: int,
+                      hashed: bool = False) -> Index:
+    """The index that :func:`corpus_index` wrote under ``work``."""
+    return Index(read_bucketed(spark, f"{work}/postings", keys, buckets), tuple(keys), (), hashed, n_chunks,
+                 spark.read.parquet(f"{work}/vocabulary"), work, buckets)
 
 
 def corpus_idf(chunks: DataFrame, hashed: bool = False) -> DataFrame:

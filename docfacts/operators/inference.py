@@ -4,8 +4,8 @@ A backend is a picklable factory returning ``(system_prompt, user_prompt, model,
 temperature) -> reply text``; it is built once per partition on the executor, where any
 credentials are read.  Each distinct prompt is sent once (many tasks share a
 prompt); a failed or unusable reply is retried with waits of 2 s and 4 s, up to
-three attempts.  Every attempt is returned as a row so callers can write the
-log out before reusing it, and a restarted run never repeats a paid call.
+three attempts.  Every attempt is a row of a stored log, written in steps, and a
+run restarted on that log repeats no call that a finished step has answered.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 from docfacts.functions import replies as reply_text
 from docfacts.functions.shipping import ship_by_value
+from docfacts.session import fresh_dir
+from docfacts.sources.stores import try_read, write_table
 
 ship_by_value(__name__)
 
@@ -90,9 +92,31 @@ def call_backend(prompts: DataFrame, factory: BackendFactory, key_cols: list[str
         _call_batches(key_cols, factory, max_attempts, waits, sleep, model, temperature), schema)
 
 
+PROMPT = ["system_prompt", "user_prompt"]
+STEPS = 4  # parts in which the log is written
+
+
+def answer_prompts(prompts: DataFrame, factory: BackendFactory, log: str, steps: int = STEPS, **options) -> DataFrame:
+    """All attempts for the distinct ``prompts``, from the log at ``log``.
+
+    Prompts without a good reply there are sent first, once each, and every step's
+    replies are stored before the next begins.  ``options`` go to :func:`call_backend`.
+    """
+    spark, schema = prompts.sparkSession, T.StructType([T.StructField(c, T.StringType()) for c in PROMPT] + ATTEMPT_FIELDS)
+    known = try_read(spark, log, schema)
+    if known is not None:
+        prompts = prompts.join(known.filter(F.col("outcome") == "ok").select(*PROMPT), PROMPT, "left_anti")
+    waiting = write_table(prompts.select(*PROMPT).distinct(), fresh_dir(spark, "waiting_prompts"))
+    for step in range(steps):
+        part = waiting.filter(F.pmod(F.xxhash64(*PROMPT), F.lit(steps)) == step)
+        call_backend(part, factory, PROMPT, **options).write.mode("append").parquet(log)
+    return spark.read.schema(schema).parquet(log)
+
+
 def final_attempts(attempts: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Per prompt key: attempts made and the last attempt's outcome and value."""
-    last = F.max_by(F.struct("outcome", "value_json", "source_text", "error"), "attempt")
+    """Per prompt key: attempts made and the outcome and value of the good one, or else the last."""
+    last = F.max_by(F.struct("outcome", "value_json", "source_text", "error"),
+                    F.struct(F.col("outcome") == "ok", "attempt"))
     return attempts.groupBy(*key_cols).agg(F.count("*").cast("int").alias("attempts"),
                                            last.alias("r")).select(*key_cols, "attempts", "r.*")
 

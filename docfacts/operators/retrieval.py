@@ -6,11 +6,12 @@ and counts in the query norm).  ``score = dot / (chunk norm * query norm)``,
 the score rounded to 9 places (descending), then the chunk key, so ties have a
 total order that does not depend on partitioning.
 
-Scoring is a join of the query terms to the postings on ``term``; the query
-side is broadcast only when its row count is checked to be small, otherwise
-the planner shuffles both sides (with skew splitting).  Ranking filters on
-``row_number() <= k``, which Spark evaluates as a per-group limit before the
-shuffle, so a query that touches every chunk never moves every chunk.
+Scoring is a join of the query terms to the postings on ``term``.  Query terms
+are written first, so the planner broadcasts them if they are small in bytes and
+shuffles both sides otherwise.  Postings lie bucketed by document, so scores then
+add up where they are read.  Ranking filters on ``row_number() <= k``, which Spark
+evaluates as a per-group limit before the shuffle: only each task's best chunks of
+a query ever move.
 """
 
 from __future__ import annotations
@@ -18,19 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import explode_tokens, is_blank, tokens
 from docfacts.operators.index import Index, hashed_counts
-
-# Largest query-term table that is broadcast to every task.
-MAX_BROADCAST_QUERY_TERMS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, probe: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` if ``probe`` (default ``df``) has at most ``max_rows`` rows."""
-    n = (probe if probe is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
+from docfacts.session import fresh_dir
+from docfacts.sources.stores import write_table
 
 def query_term_counts(queries: DataFrame, qkeys: list[str], text_col: str = "query",
                       hashed: bool = False) -> DataFrame:
@@ -65,22 +57,16 @@ def corpus_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5,
     unseen = F.log(F.lit(index.n_chunks + 1.0))
     qv = (qterms.join(index.terms.select("term", "idf"), "term", "left")
           .withColumn("qw", F.col("qtf") * F.coalesce("idf", unseen)))
-    qn = F.sqrt(F.sum(F.col("qw") * F.col("qw")).over(Window.partitionBy(*qkeys)))
-    qv = qv.withColumn("qnorm", qn).select(*qkeys, "term", "qw", "qnorm")
-    qv = bounded_broadcast(qv, MAX_BROADCAST_QUERY_TERMS, probe=qterms)
-    post = index.postings.filter(F.col("weight") != 0)
+    qnorm = F.sqrt(F.sum(F.col("qw") * F.col("qw")).over(Window.partitionBy(*qkeys)))
+    qv = qv.select(*qkeys, "term", F.try_divide("qw", qnorm).alias("qunit"))
+    # Written, so that the planner knows its size.
+    qv = write_table(qv, fresh_dir(index.terms.sparkSession, "query_vectors"))
+    post = index.postings.filter(F.col("unit") != 0)
     if candidates is not None:
         post = post.filter(candidates)
-    dots = (post.select(*keys, "chunk_id", "term", "weight")
-            .join(qv, "term")
-            .groupBy(*qkeys, *keys, "chunk_id")
-            .agg(F.sum(F.col("weight") * F.col("qw")).alias("dot"),
-                 F.first("qnorm").alias("qnorm")))
-    dots = dots.join(index.norms, [*keys, "chunk_id"])
-    score = F.when((F.col("norm") > 0) & (F.col("qnorm") > 0),
-                   F.col("dot") / (F.col("norm") * F.col("qnorm"))).otherwise(F.lit(0.0))
-    ranked = _rank(dots.withColumn("score", score), qkeys, [*keys, "chunk_id"], k)
-    return ranked.select(*qkeys, "rank", *keys, "chunk_id", "score")
+    scored = (post.select(*keys, "chunk_id", "term", "unit").join(qv, "term")
+              .groupBy(*qkeys, *keys, "chunk_id").agg(F.sum(F.col("unit") * F.col("qunit")).alias("score")))
+    return _rank(scored, qkeys, [*keys, "chunk_id"], k).select(*qkeys, "rank", *keys, "chunk_id", "score")
 
 
 def document_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5) -> DataFrame:
@@ -94,7 +80,7 @@ def document_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int =
     Returns key, qkeys..., rank, chunk_id, score.
     """
     key = index.keys[0]
-    qt = bounded_broadcast(qterms, MAX_BROADCAST_QUERY_TERMS)
+    qt = write_table(qterms, fresh_dir(qterms.sparkSession, "query_terms"))  # so that the planner knows its size
     rows = (index.postings.select(key, "chunk_id", "term", "weight", "norm", "idf", "n_chunks")
             .join(qt, "term"))
     rows = rows.withColumn("qw", F.col("qtf") * F.col("idf"))
@@ -125,7 +111,7 @@ def merge_variable_hits(per_query: DataFrame, key: str, queries: DataFrame,
     ``query_pos``; the merged list is ordered by rounded score, query_pos,
     rank within that query, then chunk_id.
     """
-    texts = checked_broadcast(queries.select("variable", "query_pos", "query").dropDuplicates(
+    texts = (queries.select("variable", "query_pos", "query").dropDuplicates(
         ["variable", "query_pos"]))
     hits = per_query.withColumnRenamed("rank", "query_rank").join(texts, ["variable", "query_pos"])
     first = Window.partitionBy(key, "variable", "chunk_id").orderBy("query_pos")

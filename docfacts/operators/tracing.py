@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import decimal_json
 from docfacts.operators.evaluation import compare, expected_labels
 from docfacts.operators.extraction import stated_amounts
@@ -29,7 +28,7 @@ def truth_sources(chunks: DataFrame, truth: DataFrame, specs: DataFrame, key: st
                .filter(compare(F.col("_stated"), F.col("value_json"), F.lit("numeric"))["match"])
                .select(*rows, "chunk_id"))
 
-    lists = checked_broadcast(specs.filter(F.col("var_type") == "categorical").select("variable"))
+    lists = specs.filter(F.col("var_type") == "categorical").select("variable")
     labelled = (truth.join(lists, "variable", "left_semi")
                 .withColumn("_labels", expected_labels(F.col("value_json"))).filter(F.size("_labels") > 0))
     # One row per document, so that each chunk is searched once for all of its document's lists.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from docfacts.operators import chunking, documents, extraction, index, retrieval
 from docfacts.session import fresh_dir, input_dir
-from docfacts.sources.stores import append_missing, write_table
+from docfacts.sources.stores import append_missing, try_read, write_table
 from docfacts.sources.tables import Tables
 
 DOCUMENT_STORE = T.StructType([
@@ -24,6 +25,32 @@ DOCUMENT_STORE = T.StructType([
 ])
 
 
+CHUNKS = T.StructType([
+    T.StructField("cik_norm", T.StringType()),
+    T.StructField("chunk_id", T.LongType()),
+    T.StructField("doc_year", T.IntegerType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("char_start", T.LongType()),
+])
+
+
+def stored_index(spark: SparkSession, name: str, inputs: list[DataFrame], chunks: Callable[[], DataFrame],
+                 keys: list[str], hashed: bool = False, carry: list[str] | None = None) -> index.Index:
+    """The corpus index that an earlier run over the same input files finished, or a new one.
+
+    A finished index is entered in a small table, so half-written ones are never read.
+    """
+    entries = input_dir(spark, name + ("-hashed" if hashed else ""), *inputs)
+    known = try_read(spark, entries, "path string, n_chunks bigint, buckets int")
+    found = known.orderBy("path").first() if known is not None else None
+    if found:
+        return index.open_corpus_index(spark, found.path, keys, found.n_chunks, found.buckets, hashed)
+    new = index.corpus_index(chunks(), keys, hashed, carry)
+    spark.range(1).select(F.lit(new.path).alias("path"), F.lit(new.n_chunks).cast("long").alias("n_chunks"),
+                          F.lit(new.buckets).alias("buckets")).write.mode("append").parquet(entries)
+    return new
+
+
 def build_document_store(filings: DataFrame, requests: DataFrame, path: str) -> DataFrame:
     """One assembled document per requested filer, kept in the store at ``path``.
 
@@ -65,11 +92,16 @@ class FilingCorpus:
 
     @cached_property
     def chunks(self) -> DataFrame:
+        """Chunks of the ok documents, kept like the documents: only new filers are cut."""
         docs = self.documents.select("cik_norm", "doc_year", "text")
-        cut = chunking.chunk_documents(docs, ["cik_norm", "doc_year"], size=self.size,
-                                       overlap=self.overlap)
-        rows = cut.select("cik_norm", "chunk_id", "doc_year", "text", "char_start")
-        return write_table(rows, f"{self.work}/chunks")
+
+        def cut(missing: DataFrame) -> DataFrame:
+            return chunking.chunk_documents(docs.join(missing, "cik_norm", "left_semi"), ["cik_norm", "doc_year"],
+                                            size=self.size, overlap=self.overlap)
+        path = input_dir(self.spark, f"chunks-{self.size}-{self.overlap}", self.tables.filings)
+        wanted = docs.select("cik_norm")
+        stored = append_missing(cut, path, ["cik_norm"], wanted, CHUNKS)
+        return write_table(stored.join(wanted, "cik_norm", "left_semi"), f"{self.work}/chunks")
 
     def document_index(self, hashed: bool = False) -> index.Index:
         return self._doc_index_hashed if hashed else self._doc_index_terms
@@ -87,13 +119,16 @@ class FilingCorpus:
 
     @cached_property
     def _corpus_terms(self) -> index.Index:
-        return index.corpus_index(self.chunks, ["cik_norm"], carry=["doc_year"],
-                                  work=f"{self.work}/corpus_index")
+        return self._stored_corpus_index(False)
 
     @cached_property
     def _corpus_hashed(self) -> index.Index:
-        return index.corpus_index(self.chunks, ["cik_norm"], hashed=True, carry=["doc_year"],
-                                  work=f"{self.work}/corpus_index_hashed")
+        return self._stored_corpus_index(True)
+
+    def _stored_corpus_index(self, hashed: bool) -> index.Index:
+        name = f"filing_index-{self.size}-{self.overlap}"
+        return stored_index(self.spark, name, [self.tables.filings, self.tables.filing_requests],
+                            lambda: self.chunks, ["cik_norm"], hashed, carry=["doc_year"])
 
 
 class FilingRetrieval(FilingCorpus):

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfacts.functions.joins import checked_broadcast
 from docfacts.functions.text import explode_tokens, norm_cik
 from docfacts.operators import (chunking, documents, evaluation, extraction, index, inference,
                                 replies, retrieval)
@@ -120,9 +119,8 @@ def corpus_idf(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- retrieval
 
 def _benchmark_search(spark: SparkSession, root: str, hashed: bool) -> DataFrame:
-    chunks = _corpus_chunks(spark, root)
-    idx = index.corpus_index(chunks, ["doc_id"], hashed=hashed,
-                             work=fresh_dir(spark, "benchmark_index"))
+    idx = corpus.stored_index(spark, "documents_index", [Tables(spark, root).documents],
+                              lambda: _corpus_chunks(spark, root), ["doc_id"], hashed)
     queries = Tables(spark, root).benchmark
     qterms = retrieval.query_term_counts(queries, ["item_id"], "text", hashed=hashed)
     return retrieval.corpus_search(idx, qterms, ["item_id"], TOP_K)
@@ -185,7 +183,7 @@ def retrieve_variable_hits(spark: SparkSession, root: str) -> DataFrame:
 def retrieval_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per document and configured variable: merged hit count and best score (0 if none)."""
     r = _retrieval(spark, root)
-    pairs = r.documents.select("cik_norm").crossJoin(checked_broadcast(r.variables.select("variable")))
+    pairs = r.documents.select("cik_norm").crossJoin(r.variables.select("variable"))
     agg = r.hits.groupBy("cik_norm", "variable").agg(F.count("*").alias("hits"),
                                                        F.max("score").alias("top_score"))
     return pairs.join(agg, ["cik_norm", "variable"], "left").select(
@@ -247,14 +245,12 @@ def top_terms_per_document(spark: SparkSession, root: str) -> DataFrame:
     """Ten most characteristic terms of each corpus document by document-level TF-IDF.
 
     Each document is indexed as a single chunk of a corpus-scope index, so
-    ``idf = ln((D + 1) / (df + 1))`` over documents; term counts and the
-    vocabulary are written once and the vocabulary is broadcast after a size
-    check.
+    ``idf = ln((D + 1) / (df + 1))`` over documents.
     """
     docs = Tables(spark, root).documents.select("doc_id", F.lit(0).cast("long").alias("chunk_id"), "text")
-    idx = index.corpus_index(docs, ["doc_id"], work=fresh_dir(spark, "document_terms"))
+    weighted, _, _ = index.corpus_weights(docs, ["doc_id"], fresh_dir(spark, "document_terms"))
     win = Window.partitionBy("doc_id").orderBy(F.col("weight").desc(), "term")
-    return (idx.postings.filter(F.col("weight") > 0)
+    return (weighted.filter(F.col("weight") > 0)
             .withColumn("rank", F.row_number().over(win).cast("int"))
             .filter(F.col("rank") <= 10).select("doc_id", "rank", "term", "weight"))
 
@@ -615,47 +611,55 @@ def reply_health_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ inference
 
-def _model_extractions(r, prompts: DataFrame, factory) -> DataFrame:
-    """Send each distinct prompt once, write every attempt, and give each task its answer."""
-    key = ["system_prompt", "user_prompt"]
-    distinct = extraction.distinct_prompts(prompts).select(*key)
-    attempts = write_table(inference.call_backend(distinct, factory, key), f"{r.work}/model_attempts")
-    final = inference.final_attempts(attempts, key)
-    return prompts.join(final, key, "left").select(
+def _answers(r, prompts: DataFrame, factory, log: str | None) -> DataFrame:
+    """Final answer of each distinct prompt.
+
+    ``log`` is the folder where replies are kept and found again.  Without one, the
+    offline reader's replies stay with the input files, and a backend's with the run.
+    """
+    if log is None:
+        log = f"{r.work}/model_log" if factory else input_dir(r.spark, "passage_reader", r.tables.filings)
+    attempts = inference.answer_prompts(prompts, factory or inference.passage_reader, log)
+    asked = prompts.select(*inference.PROMPT).distinct()
+    return inference.final_attempts(attempts.join(asked, inference.PROMPT, "left_semi"), inference.PROMPT)
+
+
+def _model_extractions(r, prompts: DataFrame, factory, log: str | None = None) -> DataFrame:
+    """Send each distinct prompt once and give each task its answer."""
+    return prompts.join(_answers(r, prompts, factory, log), inference.PROMPT, "left").select(
         "request_id", "cik_norm", "obs_year", "variable", F.col("kind").alias("tag"),
         F.when(F.col("outcome") == "ok", F.col("value_json")).alias("value_json"),
         F.when(F.col("outcome") == "ok", F.col("source_text")).alias("source_text"), "ids",
         F.when(F.col("outcome") != "ok", F.col("outcome")).alias("error"), "attempts")
 
 
-def extract_facts_by_model(spark: SparkSession, root: str, factory=None) -> DataFrame:
+def extract_facts_by_model(spark: SparkSession, root: str, factory=None, log: str | None = None) -> DataFrame:
     """Each task's value from a language-model backend (offline passage reader by default)."""
     r = _retrieval(spark, root)
-    return _model_extractions(r, r.prompts, factory or inference.passage_reader)
+    return _model_extractions(r, r.prompts, factory, log)
 
 
-def open_vocabulary_segments(spark: SparkSession, root: str, factory=None) -> DataFrame:
+def open_vocabulary_segments(spark: SparkSession, root: str, factory=None, log: str | None = None) -> DataFrame:
     """Business segments named by a model for each segments task, with no vocabulary given."""
     r = _retrieval(spark, root)
-    prompts = r.prompts.filter(F.col("kind") == "segments")
-    return _model_extractions(r, prompts, factory or inference.passage_reader)
+    return _model_extractions(r, r.prompts.filter(F.col("kind") == "segments"), factory, log)
+
 
+def retry_model_calls(spark: SparkSession, root: str, factory=None, log: str | None = None) -> DataFrame:
+    """Answers for the planned tasks that have no good reply yet and attempts left.
 
-def retry_model_calls(spark: SparkSession, root: str, factory=None) -> DataFrame:
-    """Call the backend for planned tasks without an ok reply, within their attempt budget."""
+    Tasks with the same prompt share one call and its retries.
+    """
     r = _retrieval(spark, root)
     state = replies.task_outcomes(replies.classified(r.tables.model_replies))
     pending = (r.prompts.join(state, replies.TASK, "left")
-               .filter(F.col("used").isNull())
-               .withColumn("attempts_used", F.coalesce("attempts", F.lit(0)))
-               .filter(F.col("attempts_used") < replies.MAX_ATTEMPTS)
-               .withColumn("_first_attempt", F.col("attempts_used") + 1))
-    attempts = write_table(
-        inference.call_backend(pending, factory or inference.passage_reader, replies.TASK),
-        f"{r.work}/retry_attempts")
-    final = inference.final_attempts(attempts, replies.TASK).withColumnRenamed("attempts", "calls")
-    return final.select(*replies.TASK, "calls", "outcome", "value_json", "source_text", "error",
-                        F.when(F.col("outcome") == "ok", "answered").otherwise("exhausted").alias("status"))
+               .filter(F.col("used").isNull() & (F.coalesce("attempts", F.lit(0)) < replies.MAX_ATTEMPTS))
+               .select(*replies.TASK, *inference.PROMPT))
+    pending = write_table(pending, f"{r.work}/pending_tasks")
+    answers = _answers(r, pending, factory, log).withColumnRenamed("attempts", "calls")
+    return pending.join(answers, inference.PROMPT).select(
+        *replies.TASK, "calls", "outcome", "value_json", "source_text", "error",
+        F.when(F.col("outcome") == "ok", "answered").otherwise("exhausted").alias("status"))
 
 
 def extraction_run(spark: SparkSession, root: str, factory=None) -> DataFrame:

@@ -6,12 +6,14 @@ of the same requests writes nothing new; readers always use explicit schemas.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
-def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def try_read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -45,3 +47,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Write ``df``, partitioned by a hash of ``keys`` into ``buckets``, for :func:`read_bucketed`."""
+    name = f"written_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")  # the catalog's entry; the files stay
+
+
+def read_bucketed(spark: SparkSession, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """A bucketed table by its path; groupings and joins that include ``keys`` need no shuffle."""
+    name = f"read_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(keys)}) "
+              f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
