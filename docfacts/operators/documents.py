@@ -53,13 +53,17 @@ def first_filings(filings: DataFrame) -> DataFrame:
     prepared = prepare_filings(filings.join(
         chosen, (key == F.col("_filer")) & (split_rank(F.col("split")) == F.col("_rank"))
         & (F.col("file_name") == F.col("_name")), "left_semi"))
+    return earliest_of_each(prepared.filter(F.col("cik_norm") != ""))
+
+
+def earliest_of_each(prepared: DataFrame) -> DataFrame:
+    """The first of each filer's prepared filings.
+
+    Rows tied on split and file name are resolved by content, so reruns agree.
+    """
     payload = F.struct("file_name", "cik", "company", "split", "doc_year", "text")
-    # Rows tied on split and file name are resolved by content, so reruns agree.
-    order = F.struct("split_rank", "file_name", "text", "cik", "company")
-    return (prepared.filter(F.col("cik_norm") != "")
-            .groupBy("cik_norm")
-            .agg(F.min_by(payload, order).alias("d"))
-            .select("cik_norm", "d.*"))
+    order = F.struct(split_rank(F.col("split")).alias("rank"), "file_name", "text", "cik", "company")
+    return prepared.groupBy("cik_norm").agg(F.min_by(payload, order).alias("d")).select("cik_norm", "d.*")
 
 
 def filing_documents(filings: DataFrame) -> DataFrame:
@@ -98,7 +102,11 @@ def assemble_documents(targets: DataFrame, filings: DataFrame) -> DataFrame:
 
 def corpus_documents(filings: DataFrame) -> DataFrame:
     """One document for every filer in the corpus (status ok or empty)."""
-    chosen = first_filings(filings)
+    return as_corpus_documents(first_filings(filings))
+
+
+def as_corpus_documents(chosen: DataFrame) -> DataFrame:
+    """The filers' first filings as rows of the corpus document table."""
     return (with_status(chosen)
             .select("cik_norm", "status", "file_name", "company", "doc_year",
                     F.length("text").cast("long").alias("n_chars"), "text"))

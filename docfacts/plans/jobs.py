@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfacts.functions.median import median
 from docfacts.functions.text import explode_tokens, norm_cik
 from docfacts.operators import (chunking, documents, evaluation, extraction, index, inference,
                                 replies, retrieval)
@@ -282,9 +283,9 @@ def append_document_index(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     req = t.filing_requests
-    median = F.broadcast(req.agg(F.percentile(F.unix_micros("requested_at"), 0.5).alias("m")))
-    first = req.join(median, F.unix_micros("requested_at") < F.col("m")).select(*req.columns)
-    second = req.join(median, F.unix_micros("requested_at") >= F.col("m")).select(*req.columns)
+    at = F.unix_micros("requested_at")
+    middle = F.lit(median(req.select(at.alias("at")), "at"))
+    first, second = req.filter(at < middle), req.filter(at >= middle)
     work = fresh_dir(spark, "append_index")
     index_path = f"{work}/index"
 

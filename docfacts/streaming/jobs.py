@@ -9,32 +9,30 @@ arrives, which is what the batch jobs compute over the whole table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfacts.functions.text import norm_cik, split_rank, year_or_default
 from docfacts.functions.time import utc_date
 from docfacts.operators import documents, evaluation, replies
-from docfacts.sources.keyed import KeyedTable
+from docfacts.sources.keyed import KeyedTable, latest_batch
 from docfacts.sources.tables import SCHEMAS
 
+FILES_PER_BATCH = 1000
+
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Stream a table of ``folder``: its ``<table>*.parquet`` files, or the files in a folder of that name."""
     return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", FILES_PER_BATCH)
             .parquet(f"{folder}/{table}*.parquet"))
 
 
-def _run(stream: DataFrame, table: KeyedTable, checkpoint: str, mode: str = "update",
-         extra=None) -> None:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if extra is not None:
-            extra(batch, batch_id)
-        table.upsert(batch, batch_id)
-
-    q = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Give everything that has arrived to ``sink`` in micro-batches, going on where the last run stopped."""
+    q = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -49,7 +47,7 @@ REPLAY_SCHEMA = T.StructType([
 
 def parse_replies_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Current parsed extraction per task from a stream of model replies."""
-    table = KeyedTable(f"{work}/replay", replies.TASK, REPLAY_SCHEMA)
+    table = KeyedTable(f"{work}/replay", REPLAY_SCHEMA, latest_batch(replies.TASK))
     rows = read_stream(spark, folder, "model_replies").dropDuplicates(["reply_id"])
     c = rows.withColumn("_c", replies.classify_reply(F.col("raw_reply"), F.col("error"))) \
         .select("*", "_c.*").drop("_c")
@@ -61,21 +59,22 @@ def parse_replies_stream(spark: SparkSession, folder: str, work: str) -> DataFra
     out = agg.select(*replies.TASK, "attempts", F.col("used.value_json").alias("value_json"),
                      F.col("used.source_text").alias("source_text"),
                      F.when(F.col("used").isNull(), F.col("last.outcome")).alias("error"))
-    _run(out, table, f"{work}/checkpoint-replay")
+    _run(out, table.upsert, f"{work}/checkpoint-replay")
     return table.current(spark)
 
 
 def extraction_upsert_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Current extraction per key from a stream of extraction records."""
-    key = ["cik", "file_name", "obs_year", "variable"]
-    schema = SCHEMAS["extracted_values"]
-    rest = [c for c in schema.fieldNames() if c not in key]
-    table = KeyedTable(f"{work}/current", key, schema)
-    rows = read_stream(spark, folder, "extracted_values")
-    agg = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*rest), F.struct("run_at", "run_id")).alias("_r"))
-    out = agg.select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*schema.fieldNames())
-    _run(out, table, f"{work}/checkpoint-upsert")
+    """Current extraction per key from a stream of extraction records.
+
+    Each batch stores its own latest record of every key, and the latest of
+    those is the current one, so the stream itself keeps no state.
+    """
+    def latest(rows: DataFrame) -> DataFrame:
+        return evaluation.latest_extractions(rows, ["cik", "file_name", "obs_year", "variable"])
+
+    table = KeyedTable(f"{work}/current", SCHEMAS["extracted_values"], latest)
+    _run(read_stream(spark, folder, "extracted_values"), lambda batch, n: table.upsert(latest(batch), n),
+         f"{work}/checkpoint-upsert")
     return table.current(spark)
 
 
@@ -87,14 +86,20 @@ DAILY_SCHEMA = T.StructType([
 
 def daily_accuracy_stream(spark: SparkSession, folder: str, truth: DataFrame, specs: DataFrame,
                           work: str) -> DataFrame:
-    """Accuracy per UTC day of run_at as extraction records stream in."""
-    table = KeyedTable(f"{work}/daily", ["day"], DAILY_SCHEMA)
-    rows = read_stream(spark, folder, "extracted_values").dropDuplicates()
+    """Accuracy per UTC day of run_at as extraction records stream in.
+
+    Exact repeats count once; the stream remembers rows by a SHA-256 digest, not by their text.
+    """
+    table = KeyedTable(f"{work}/daily", DAILY_SCHEMA, latest_batch(["day"]))
+    # Fields are named and nulls left out, so different rows have different JSON.
+    whole = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    rows = (read_stream(spark, folder, "extracted_values").withColumn("_digest", F.unhex(F.sha2(whole, 256)))
+            .dropDuplicates(["_digest"]).drop("_digest"))
     scored = evaluation.score(rows, truth, specs)
     agg = scored.groupBy(utc_date(F.col("run_at")).alias("day")).agg(
         F.count("*").alias("total"), F.count_if("match").alias("matches"))
     out = agg.withColumn("accuracy", (F.col("matches") / F.col("total")).cast("double"))
-    _run(out, table, f"{work}/checkpoint-daily")
+    _run(out, table.upsert, f"{work}/checkpoint-daily")
     return table.current(spark)
 
 
@@ -107,18 +112,18 @@ HOURLY_SCHEMA = T.StructType([
 
 def reply_health_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Calls, errors, bad replies and mean latency per UTC hour of sent_at, as a stream."""
-    table = KeyedTable(f"{work}/hourly", ["window_start"], HOURLY_SCHEMA)
+    table = KeyedTable(f"{work}/hourly", HOURLY_SCHEMA, latest_batch(["window_start"]))
     rows = read_stream(spark, folder, "model_replies").dropDuplicates(["reply_id"])
     c = rows.withColumn("_c", replies.classify_reply(F.col("raw_reply"), F.col("error"))) \
         .select("*", "_c.*").drop("_c")
-    _run(replies.hourly_health(c), table, f"{work}/checkpoint-hourly")
+    _run(replies.hourly_health(c), table.upsert, f"{work}/checkpoint-hourly")
     return table.current(spark)
 
 
-CORPUS_DOC_SCHEMA = T.StructType([
-    T.StructField("cik_norm", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("file_name", T.StringType()), T.StructField("company", T.StringType()),
-    T.StructField("doc_year", T.IntegerType()), T.StructField("n_chars", T.LongType()),
+FIRST_FILING_SCHEMA = T.StructType([
+    T.StructField("cik_norm", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("cik", T.StringType()), T.StructField("company", T.StringType()),
+    T.StructField("split", T.StringType()), T.StructField("doc_year", T.IntegerType()),
     T.StructField("text", T.StringType()),
 ])
 
@@ -128,26 +133,15 @@ def document_ingest_stream(spark: SparkSession, folder: str, work: str) -> DataF
 
     Rows failing validation are written to a quarantine table per micro-batch;
     rows that carry a filer id still compete for their filer's document, as in
-    the batch job, so an earlier filing arriving late replaces the current one.
+    the batch job.  Each batch stores the first filing of every filer in it, and
+    the first of those is the current one, so an earlier filing arriving late
+    replaces it and no text is kept in streaming state.
     """
-    table = KeyedTable(f"{work}/documents", ["cik_norm"], CORPUS_DOC_SCHEMA)
-    quarantine = f"{work}/quarantine"
-    raw = read_stream(spark, folder, "filings")
-    prepared = raw.select(
-        "*", norm_cik(F.col("cik")).alias("cik_norm"), split_rank(F.col("split")).alias("split_rank"),
-        year_or_default(F.col("year")).alias("doc_year"), documents.combined_text().alias("text"))
-    payload = F.struct("file_name", "company", "doc_year", "text")
-    agg = (prepared.filter(F.col("cik_norm") != "").groupBy("cik_norm")
-           .agg(F.min_by(payload, F.struct("split_rank", "file_name")).alias("d"))
-           .select("cik_norm", "d.*"))
-    out = agg.select("cik_norm", F.when(F.col("text") == "", "empty").otherwise("ok").alias("status"),
-                     "file_name", "company", "doc_year", F.length("text").cast("long").alias("n_chars"),
-                     "text")
-
-    q1 = (raw.writeStream.option("checkpointLocation", f"{work}/checkpoint-quarantine")
-          .foreachBatch(lambda b, i: documents.validate_filings(b).write.mode("overwrite")
-                        .parquet(f"{quarantine}/batch_id={i}"))
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
-    _run(out, table, f"{work}/checkpoint-documents")
-    return table.current(spark)
+    table = KeyedTable(f"{work}/documents", FIRST_FILING_SCHEMA, documents.earliest_of_each)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        documents.validate_filings(batch).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
+        table.upsert(documents.first_filings(batch), batch_id)
+
+    _run(read_stream(spark, folder, "filings"), ingest, f"{work}/checkpoint-documents")
+    return documents.as_corpus_documents(table.current(spark))
