@@ -30,7 +30,7 @@ PIECE = 1 << 20  # characters counted at a time
 
 @cache
 def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x10000)] + [True])
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -39,7 +39,7 @@ def gram_counts(text: str) -> np.ndarray:
     text = f" {text.lower()} "
     for at in range(0, len(text), PIECE):
         codes = np.frombuffer(text[at:at + PIECE + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
-        letter = _letters()[np.minimum(codes, 0x10000)]
+        letter = _letters()[codes]
         c = np.where(letter, codes, 32).astype(np.uint64)
         one, two = c[:PIECE][letter[:PIECE]], (c[:-1] << np.uint64(21)) + c[1:]
         two = two[:PIECE][(letter[:-1] | letter[1:])[:PIECE]]

@@ -29,3 +29,8 @@ def test_long_texts_are_counted_in_pieces(monkeypatch):
     whole = language.gram_counts(text)
     monkeypatch.setattr(language, "PIECE", 100)
     assert (language.gram_counts(text) == whole).all()
+
+
+def test_symbols_beyond_the_basic_plane_are_no_letters():
+    assert not language.gram_counts("\U0001f600 \U0001f680 12").any()
+    assert language.gram_counts("\U00010400").any()  # a Deseret letter
