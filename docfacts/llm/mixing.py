@@ -142,7 +142,8 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     plan, n_blocks = plan_mix(sizes, shards)
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"], docs["source"])
     taken = _with_plan(packed, plan, n_blocks).select("row", F.posexplode(_copies()).alias("copy", "shard"))
-    return (taken.repartition(F.col("shard"), F.pmod(_turn("row.doc_id"), F.lit(64)))
+    parts = max(64, n_blocks)  # of a shard, so that tasks stay small however large the mix
+    return (taken.repartition(F.col("shard"), F.pmod(_turn("row.doc_id"), F.lit(parts)))
             .sortWithinPartitions("shard", _turn("row.doc_id", "copy")).select("row.*"))
 
 
