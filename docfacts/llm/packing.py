@@ -17,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,11 +90,13 @@ def pack(docs: DataFrame, cluster: Column | None = None, capacity: int = CAPACIT
     member = MEMBER.format(**kinds)
 
     def run(table: pa.Table) -> pa.Table:
-        columns = {c: table[c].to_pylist() for c in ("n_words", "source", "cluster")}
+        sizes, sources, clusters = (table[c].to_pylist() for c in ("n_words", "source", "cluster"))
+        # Rows arrive in any order; a fixed one makes a repeated task fill the same bins.
+        fixed = pc.sort_indices(table, [(c, "ascending") for c in ("doc_id", "piece", "source", "cluster", "text")]).to_pylist()
         bins: dict[int, list[int]] = {}
-        for at, b in enumerate(best_fit(list(zip(*columns.values(), strict=True)), capacity)):
+        for at, b in zip(fixed, best_fit([(sizes[i], sources[i], clusters[i]) for i in fixed], capacity), strict=True):
             bins.setdefault(b, []).append(at)
-        texts, sizes, first = table["text"], columns["n_words"], table["shard"][0].as_py() << 32
+        texts, first = table["text"], table["shard"][0].as_py() << 32
         members = table.select(["doc_id", "source", "piece", "n_words"]).to_struct_array().combine_chunks()
         order = [i for rows in bins.values() for i in rows]
         ends = [0]

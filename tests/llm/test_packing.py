@@ -39,3 +39,9 @@ def test_long_texts_are_cut_between_words(spark):
 def test_tightest_compatible_bin_is_taken():
     pieces = [(8, "a", 1), (7, "b", 2), (2, "c", 1), (2, "d", 3), (1, "b", 4), (1, "e", 5)]
     assert packing.best_fit(pieces, 10) == [0, 1, 1, 0, 1, 2]
+
+
+def test_the_order_of_rows_does_not_matter(spark):
+    rows = [(i % 90, "word " * (1 + i % 13), "en", f"s{i % 3}") for i in range(300)]
+    one, two = (sorted(map(repr, packing.pack(documents(spark, r), capacity=40).collect())) for r in (rows, rows[::-1]))
+    assert one == two
