@@ -1,7 +1,9 @@
 """Jobs without reference SQL, checked against direct Python computations."""
 
 import json
+import math
 import re
+from datetime import timezone
 from decimal import Decimal
 
 from docfacts.functions.text import AMOUNT_PATTERN, SENTENCE_SPLIT_PATTERN, YEAR_PATTERN
@@ -88,3 +90,28 @@ def test_truth_quality_report(spark, sf001):
             want.add((a.truth_id, a.file_name, repeated, missing, unknown, nulls, invalid))
     got = {tuple(x) for x in jobs.truth_quality_report(spark, sf001).collect()}
     assert got == want
+
+
+def test_chunk_size_profile(spark, sf0001):
+    r = FilingRetrieval(spark, sf0001)
+    chunks = {}
+    for c in r.chunks.select("cik_norm", "text").collect():
+        chunks.setdefault(c.cik_norm, []).append(len(c.text))
+    want = {(d.cik_norm, len(n := chunks.get(d.cik_norm, [])), n.count(0), max(n, default=0), len(d.text), sum(n))
+            for d in r.documents.select("cik_norm", "text").collect()}
+    assert {tuple(x) for x in jobs.chunk_size_profile(spark, sf0001).collect()} == want
+
+
+def test_reply_latency_quantiles(spark, sf001):
+    groups = {}
+    for r in {r.reply_id: r for r in Tables(spark, sf001).model_replies.collect()}.values():
+        if r.received_at is not None:
+            groups.setdefault((r.model, r.sent_at.astimezone(timezone.utc).date()), []).append((r.received_at - r.sent_at).total_seconds())
+    got = jobs.approx_reply_latency_quantiles(spark, sf001).collect()
+    assert {(x.model, x.day): x.replies for x in got} == {k: len(v) for k, v in groups.items()}
+    for x in got:
+        values = sorted(groups[x.model, x.day])
+        for share, value in ((0.5, x.p50), (0.95, x.p95), (0.99, x.p99)):
+            exact = math.ceil(share * len(values))
+            ranks = [i for i, v in enumerate(values, 1) if abs(v - value) < 1e-6]
+            assert min(abs(i - exact) for i in ranks) <= 0.01 * len(values)
