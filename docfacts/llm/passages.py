@@ -1,10 +1,10 @@
 """Remove passages that stand in several places of the corpus.
 
-Lines are grouped into chunks whose boundaries depend on the lines themselves
-(a rolling hash over neighbouring line hashes), so a shared passage is cut alike
-wherever it stands.  Chunks of several lines, and single lines of fifty words or
-more, that are equal byte for byte keep their first place (smallest document id,
-then position) and go everywhere else.
+A passage is a run of lines, at least two of them not blank, or a single line of
+fifty words or more.  A run recurs exactly when each of its pairs of neighbouring
+lines does, so pairs and long lines are compared, by their SHA-256, and every line that
+a repeated one covers goes.  The first place (smallest document id, then
+position) stays, and with it the first place of every line.
 
 Null and empty texts stay as they are, as do rows without an id.  Rows that
 repeat an id count as one document.  An empty table stays empty.
@@ -15,59 +15,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfacts.llm.columns import SPACES, let, word_count
-from docfacts.llm.prefilter import maybe_in
+from docfacts.llm.columns import SPACES, let
+from docfacts.llm.prefilter import maybe_in, surely_not_in
 from docfacts.session import fresh_dir
 from docfacts.sources.stores import write_table
 
 LONG_LINE = 50  # words that make a single line a passage
-MEAN_LINES = 3  # about so many lines lie between two boundaries
+_LONG = rf"^[ \x09-\x0D]*+(?:[^ \x09-\x0D]++[ \x09-\x0D]++){{{LONG_LINE - 1}}}[^ \x09-\x0D]"
 
 
-def chunks(text: Column) -> Column:
-    """The text cut into chunks: ``[text, passage]`` structs that join with line feeds to the text."""
-    def cut(lines: Column) -> Column:
-        facts = F.transform(lines, lambda l: F.struct(
-            F.xxhash64(l).alias("h"), ((F.length(l) >= 2 * LONG_LINE - 1) & (word_count(l) >= LONG_LINE)).alias("long")))
+def units(text: Column) -> Column:
+    """Pairs of neighbouring lines, blank ones between them included, and long lines: ``[start, end, text]`` structs."""
+    def placed(lines: Column) -> Column:
+        filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.ltrim(F.get(lines, i), F.lit(SPACES)) != "")
+        unit = lambda start, end: F.struct(start.alias("start"), end.alias("end"), F.array_join(
+            F.slice(lines, start + 1, end - start + 1), "\n").alias("text"))
+        return let(filled, lambda at: F.concat(
+            F.transform(F.slice(at, F.lit(2), F.size(at)), lambda end, k: unit(F.get(at, k), end)),
+            F.transform(F.filter(at, lambda i: (F.length(F.get(lines, i)) >= 2 * LONG_LINE - 1) & F.get(lines, i).rlike(_LONG)),
+                        lambda i: unit(i, i))))
+    return let(F.split(text, "\n", -1), placed)
 
-        def ends(f: Column) -> Column:
-            rolled = lambda i: F.pmod(F.xxhash64(F.get(f, i)["h"], F.when(i > 0, F.get(f, i - 1)["h"])), F.lit(MEAN_LINES)) == 0
-            return F.filter(F.sequence(F.lit(0), F.size(f) - 1), lambda i: (
-                (i == F.size(f) - 1) | F.get(f, i)["long"] | F.coalesce(F.get(f, i + 1)["long"], F.lit(False)) | rolled(i)))
 
-        def built(f: Column) -> Column:
-            return let(ends(f), lambda e: F.transform(e, lambda end, k: let(
-                F.when(k == 0, F.lit(0)).otherwise(F.get(e, k - 1) + 1), lambda start: let(
-                    F.slice(lines, start + 1, end - start + 1), lambda part: F.struct(
-                        F.array_join(part, "\n").alias("text"),
-                        (F.get(f, end)["long"] | (F.size(F.filter(part, lambda l: F.btrim(l, F.lit(SPACES)) != "")) > 1))
-                        .alias("passage"))))))
-        return let(facts, built)
-    return let(F.split(text, "\n", -1), cut)
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the positions of its chunks that stand earlier in the corpus."""
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the positions of its lines that belong to passages standing earlier in the corpus."""
     root = fresh_dir(docs.sparkSession, "passages")
     placed = (docs.filter(F.col("doc_id").isNotNull()
                           & (F.col("text").contains("\n") | (F.length("text") >= 2 * LONG_LINE - 1)))
-              .select("doc_id", F.posexplode(chunks(F.col("text"))).alias("at", "c"))
-              .filter(F.col("c.passage")).select("doc_id", "at", F.col("c.text").alias("passage")))
-    hashed = placed.select("doc_id", "at", F.xxhash64("passage").alias("h"))
+              .select("doc_id", F.explode(units(F.col("text"))).alias("u")).select("doc_id", "u.*"))
+    hashed = placed.select(F.xxhash64("text").alias("h"))
     twice = write_table(hashed.groupBy("h").agg(F.count("*").alias("n")).filter("n > 1").select("h"), f"{root}/hashes")
-    # Only passages whose hash recurs are compared as text.
-    texts = maybe_in(placed, F.xxhash64("passage"), twice)
-    first = (texts.groupBy("passage").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select(F.col("passage").alias("p"), "first"))
-    later = texts.join(first, F.col("passage") == F.col("p")).filter(F.struct("doc_id", "at") != F.col("first"))
-    return write_table(later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("gone")), f"{root}/gone")
+    # Only units whose hash recurs are compared further, by digests that are smaller to shuffle than texts.
+    again = maybe_in(placed, F.xxhash64("text"), twice).select("doc_id", "start", "end", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = (again.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").select(F.col("digest").alias("d"), "first"))
+    # A unit that overlaps its own first place, as in three equal lines, is no second copy.
+    later = again.join(first, F.col("digest") == F.col("d")).filter(
+        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") > F.col("first.end")))
+    return write_table(later.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(
+        F.collect_set(F.sequence("start", "end"))))).alias("gone")), f"{root}/gone")
 
 
 def _cleaned(docs: DataFrame) -> DataFrame:
-    gone = repeated_passages(docs).select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone"))
-    kept = F.filter(chunks(docs["text"]), lambda c, i: ~F.array_contains(F.col("_gone"), i))
-    left = F.when(F.col("_gone").isNull(), docs["text"]).otherwise(F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
-    return docs.join(gone, docs["doc_id"] == F.col("_gone_id"), "left").withColumn("_left", left)
+    found = repeated_lines(docs)
+    gone = found.select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone"))
+    kept = let(F.split(F.col("text"), "\n", -1), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)), "\n"))
+    left = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    ids = found.select("doc_id")
+    touched = maybe_in(docs, docs["doc_id"], ids)  # only these texts are shuffled
+    rest = surely_not_in(docs, docs["doc_id"], ids).withColumns(
+        {"_gone": F.lit(None).cast("array<int>"), "_left": F.col("text")})
+    return touched.join(gone, F.col("doc_id") == F.col("_gone_id"), "left").drop(*[c for c in gone.columns if c != "_gone"]).withColumn("_left", left).unionByName(rest)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -77,10 +76,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     out = _cleaned(docs).filter(F.col("_gone").isNull() | (F.btrim("_left", F.lit(SPACES)) != ""))
     return out.select(*[F.col("_left").alias(c) if c == "text"
-                        else F.length("_left").cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns])
+                        else F.length("_left").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the text that is left and the number of passages removed."""
+    """Every document with the text that is left and the number of passages, runs of lines, removed."""
     rows = _cleaned(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    return rows.select("doc_id", F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"), F.col("_left").alias("text"))
+    runs = F.size(F.array_except("_gone", F.transform("_gone", lambda i: i + 1)))
+    return rows.select("doc_id", F.when(F.col("_gone").isNull(), 0).otherwise(runs).alias("n_removed"), F.col("_left").alias("text"))

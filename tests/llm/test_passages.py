@@ -1,3 +1,5 @@
+import re
+
 from llm_cases import ODD_TEXTS, documents
 
 from docfacts.llm import passages
@@ -20,9 +22,22 @@ def test_shared_passages_stay_once(spark):
     assert got[1] == rows[0][1] and got[11] == rows[4][1]
     for i in (2, 3, 4):
         assert got[i] == f"{own(i)}\n{own(-i)}"
-    for i in (12, 13, 14):  # lines next to the edges may stay
-        left = got[i].split("\n")
-        assert sum("shared" in x for x in left) <= 8 and set(own(i, i).split("\n") + own(-i, 3).split("\n")) <= set(left)
+    for i in (12, 13, 14):
+        assert got[i] == f"{own(i, i)}\n{own(-i, 3)}"
+
+
+def test_short_passages_go_whole(spark):
+    for n in (2, 3, 5, 8):
+        shared = "\n".join(BLOCK.split("\n")[:n // 2] + [""] + BLOCK.split("\n")[n // 2:n])
+        rows = [(i, f"{own(i, i)}\n{shared}\n{own(-i, 3)}") for i in range(1, 5)]
+        got = texts(passages.drop_repeated_passages(documents(spark, rows)))
+        assert got == {1: rows[0][1]} | {i: f"{own(i, i)}\n{own(-i, 3)}" for i in (2, 3, 4)}
+
+
+def test_repeats_within_a_text(spark):
+    rows = [(1, "a\na\na"), (2, "b\nb\nb\nb"), (3, "c\nd\ne\nc\nd"), (4, "one\nf"), (5, "f\ntwo")]
+    assert texts(passages.drop_repeated_passages(documents(spark, rows))) == {
+        1: "a\na\na", 2: "b\nb", 3: "c\nd\ne", 4: "one\nf", 5: "f\ntwo"}
 
 
 def test_clean_odd_and_repeated_rows_stay(spark):
@@ -38,8 +53,17 @@ def test_whole_copies_go(spark):
     assert set(texts(passages.drop_repeated_passages(documents(spark, [(2, LONG), (1, LONG), (3, "x")])))) == {1, 3}
 
 
-def test_chunks_join_to_the_text(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    from pyspark.sql import functions as F
-    joined = F.array_join(F.transform(passages.chunks(F.col("text")), lambda c: c["text"]), "\n")
-    assert docs.filter(joined != F.col("text")).count() == 0
+def test_corpus_matches_plain_search(spark, sf001):
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    seen, want = {}, {}
+    for doc, text in sorted(docs.items()):
+        lines, gone = text.split("\n"), set()
+        filled = [i for i, line in enumerate(lines) if line.strip(" \t\n\v\f\r")]
+        long = [i for i in filled if len(re.findall(r"[^ \t-\r]+", lines[i])) >= 50]
+        for a, b in [*zip(filled, filled[1:]), *zip(long, long)]:
+            where, end = seen.setdefault("\n".join(lines[a:b + 1]), (doc, b))
+            if where != doc or a > end:
+                gone |= set(range(a, b + 1))
+        want[doc] = (sum(i - 1 not in gone for i in gone), "\n".join(x for i, x in enumerate(lines) if i not in gone))
+    got = {r.doc_id: (r.n_removed, r.text) for r in passages.cleaned_documents(spark, sf001).collect()}
+    assert got == want and sum(n for n, _ in want.values()) > 0
