@@ -7,7 +7,7 @@ a repeated one covers goes.  The first place (smallest document id, then
 position) stays, and with it the first place of every line.
 
 Null and empty texts stay as they are, as do rows without an id.  Rows that
-repeat an id count as one document.  An empty table stays empty.
+repeat an id and its text count as one document.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -38,35 +38,40 @@ def units(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the positions of its lines that belong to passages standing earlier in the corpus."""
+    """The lines, by position, that belong to passages standing earlier in the corpus.
+
+    ``doc_id`` and ``print``, a hash of the text, name the document: rows may share an id.
+    """
     root = fresh_dir(docs.sparkSession, "passages")
     placed = (docs.filter(F.col("doc_id").isNotNull()
                           & (F.col("text").contains("\n") | (F.length("text") >= 2 * LONG_LINE - 1)))
-              .select("doc_id", F.explode(units(F.col("text"))).alias("u")).select("doc_id", "u.*"))
+              .select("doc_id", F.xxhash64("text").alias("print"), F.explode(units(F.col("text"))).alias("u"))
+              .select("doc_id", "print", "u.*"))
     hashed = placed.select(F.xxhash64("text").alias("h"))
     twice = write_table(hashed.groupBy("h").agg(F.count("*").alias("n")).filter("n > 1").select("h"), f"{root}/hashes")
     # Only units whose hash recurs are compared further, by digests that are smaller to shuffle than texts.
-    again = maybe_in(placed, F.xxhash64("text"), twice).select("doc_id", "start", "end", F.unhex(F.sha2("text", 256)).alias("digest"))
-    first = (again.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
+    again = maybe_in(placed, F.xxhash64("text"), twice).select("doc_id", "print", "start", "end", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = (again.groupBy("digest").agg(F.min(F.struct("doc_id", "print", "start", "end")).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select(F.col("digest").alias("d"), "first"))
     # A unit that overlaps its own first place, as in three equal lines, is no second copy.
     later = again.join(first, F.col("digest") == F.col("d")).filter(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") > F.col("first.end")))
-    return write_table(later.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(
+        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("print") != F.col("first.print")) | (F.col("start") > F.col("first.end")))
+    return write_table(later.groupBy("doc_id", "print").agg(F.array_sort(F.array_distinct(F.flatten(
         F.collect_set(F.sequence("start", "end"))))).alias("gone")), f"{root}/gone")
 
 
 def _cleaned(docs: DataFrame) -> DataFrame:
     found = repeated_lines(docs)
-    gone = found.select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone"))
+    gone = found.select(F.col("doc_id").alias("_gone_id"), F.col("print").alias("_gone_print"), F.col("gone").alias("_gone"))
     kept = let(F.split(F.col("text"), "\n", -1), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)), "\n"))
     left = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    same = (F.col("doc_id") == F.col("_gone_id")) & (F.xxhash64(F.col("text")) == F.col("_gone_print"))
     ids = found.select("doc_id")
     touched = maybe_in(docs, docs["doc_id"], ids)  # only these texts are shuffled
     rest = surely_not_in(docs, docs["doc_id"], ids).withColumns(
         {"_gone": F.lit(None).cast("array<int>"), "_left": F.col("text")})
-    return touched.join(gone, F.col("doc_id") == F.col("_gone_id"), "left").drop(*[c for c in gone.columns if c != "_gone"]).withColumn("_left", left).unionByName(rest)
+    return touched.join(gone, same, "left").drop(*[c for c in gone.columns if c != "_gone"]).withColumn("_left", left).unionByName(rest)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def test_clean_odd_and_repeated_rows_stay(spark):
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, own(1)), (2, f"{own(1)}\n{own(2)}"), (2, own(3, 12))]
+    out = passages.drop_repeated_passages(documents(spark, rows))
+    assert sorted((r.doc_id, r.text) for r in out.collect()) == [(1, own(1)), (2, own(2)), (2, own(3, 12))]
+
+
 def test_whole_copies_go(spark):
     assert set(texts(passages.drop_repeated_passages(documents(spark, [(2, LONG), (1, LONG), (3, "x")])))) == {1, 3}
 
