@@ -79,7 +79,7 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
         words = _mix((sums[end] - sums[start]) * down[start])
         grams = np.zeros(len(words), _U)
         for k in range(SHINGLE):
-            grams[:len(words) - k] += words[k:] * _U(2 * k * 0x51_7C_C1_B7_27 + 0x2545F4914F6CDD1D)
+            grams[:max(0, len(words) - k)] += words[k:] * _U(2 * k * 0x51_7C_C1_B7_27 + 0x2545F4914F6CDD1D)
         first = np.searchsorted(start, np.cumsum([1, *(len(r) + 1 for r in raws)]))
         for a, b in zip(first[:-1], first[1:], strict=True):
             if b - a < SHINGLE:  # the sum above may reach into the next text
@@ -249,11 +249,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _row(text: Column) -> Column:
+    """What names a document where ids may be missing or shared; rows without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64(text).alias("print"))
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: the smallest id of each group stays, repeated rows once."""
-    kept = (near_duplicate_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = (near_duplicate_groups(docs.select(_row(F.col("text")).alias("doc_id"), "text"))
+            .filter(F.col("doc_id") == F.col("component_id"))
+            .select(F.col("doc_id.doc_id").alias("_kept"), F.col("doc_id.print").alias("_print")).distinct())
+    same = docs["doc_id"].eqNullSafe(F.col("_kept")) & (F.xxhash64(docs["text"]) == F.col("_print"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

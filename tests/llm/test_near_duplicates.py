@@ -89,3 +89,10 @@ def test_one_of_each_group_stays(spark):
     docs = documents(spark, [(3, text), (2, text + " x"), (2, text + " x"), (9, "other"), (None, None), (10, "")])
     out = nd.keep_one_of_each(docs)
     assert out.columns == docs.columns and sorted(str(r.doc_id) for r in out.collect()) == ["10", "2", "9", "None"]
+
+
+def test_copies_without_an_id_go(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = documents(spark, [(3, text), (None, text), (None, "another text"), (None, "another text"), (4, "third"), (4, text)])
+    assert sorted((str(r.doc_id), r.text) for r in nd.keep_one_of_each(docs).collect()) == [
+        ("3", text), ("4", "third"), ("None", "another text")]
