@@ -25,8 +25,8 @@ def remove_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep one document of each group of near-duplicates, by the whole texts as well as by what is left of them."""
+    return near_duplicates.keep_one_of_each(docs, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

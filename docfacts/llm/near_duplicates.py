@@ -254,11 +254,33 @@ def _row(text: Column) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64(text).alias("print"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: the smallest id of each group stays, repeated rows once."""
-    kept = (near_duplicate_groups(docs.select(_row(F.col("text")).alias("doc_id"), "text"))
-            .filter(F.col("doc_id") == F.col("component_id"))
-            .select(F.col("doc_id.doc_id").alias("_kept"), F.col("doc_id.print").alias("_print")).distinct())
+def _earlier_texts(docs: DataFrame, before: DataFrame, root: str) -> DataFrame:
+    """The texts of ``before`` from which lines are missing in ``docs``, under the name of the row in ``docs``."""
+    marked = [d.select("doc_id", F.xxhash64("text").alias("print")) for d in (docs, before)]
+    ids = write_table(marked[0].join(marked[1], ["doc_id", "print"], "left_anti").select("doc_id").distinct(), f"{root}/cut")
+    now, was = (maybe_in(d.select("doc_id", F.col("text").alias(name)), F.col("doc_id"), ids).distinct()
+                for d, name in ((docs, "rest"), (before, "text")))
+    missing = F.size(F.array_except(F.split("rest", "\n", -1), F.split("text", "\n", -1))) == 0
+    return now.join(was, "doc_id").filter((F.col("rest") != F.col("text")) & missing).select(
+        F.struct(_row(F.col("rest")).alias("row"), F.lit(True).alias("earlier")).alias("doc_id"), "text")
+
+
+def keep_one_of_each(docs: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The documents without near-duplicates: the smallest id of each group stays, repeated rows once.
+
+    Where lines were removed from the texts, ``before`` has the documents as they
+    were.  Near copies by those texts go as well, or else their differing lines
+    would stay as fragments.
+    """
+    root = fresh_dir(docs.sparkSession, "one-of-each")
+    texts = docs.select(F.struct(_row(F.col("text")).alias("row"), F.lit(False).alias("earlier")).alias("doc_id"), "text")
+    if before is not None:
+        texts = write_table(texts.unionByName(_earlier_texts(docs, before, root)), f"{root}/texts")
+    rows = write_table(near_duplicate_groups(texts).select("doc_id.*", F.col("component_id").alias("group")), f"{root}/groups")
+    now, was = rows.filter("not earlier"), rows.filter("earlier")
+    least = lambda members: members.groupBy("group").agg(F.min("row").alias("row")).select("row")
+    firsts = least(was.unionByName(now.join(was, "row", "left_anti")))
+    kept = least(now.join(firsts, "row", "left_semi")).select(F.col("row.doc_id").alias("_kept"), F.col("row.print").alias("_print"))
     same = docs["doc_id"].eqNullSafe(F.col("_kept")) & (F.xxhash64(docs["text"]) == F.col("_print"))
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
