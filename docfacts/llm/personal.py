@@ -36,6 +36,22 @@ def _mod97(s: Column) -> Column:
     return F.aggregate(moved, F.lit(0), step)
 
 
+# Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of exactly their country's length, in groups of four that spaces may part."""
+    kinds = [rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}"
+             + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, countries in IBAN_LENGTHS.items()]
+    return rf"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Z0-9])"
+
+
 # Kind, pattern, check of a match, words that make it likelier, score without and with such a word.
 # Possessive quantifiers and the look-behinds keep long runs of letters or digits in linear time.
 KINDS = (
@@ -48,8 +64,7 @@ KINDS = (
      lambda s: _n_digits(s, 12, 19) & F.call_function("luhn_check", _digits(s)), "card|visa|credit|payment", 0.7, 1.0),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]",
      lambda s: _n_digits(s, 9, 15), "phone|call|tel|mobile|fax", 0.7, 1.0),
-    ("iban", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Z0-9])",
-     lambda s: F.length(F.replace(s, F.lit(" "), F.lit(""))).between(15, 34) & (_mod97(s) == 1),
+    ("iban", _iban_pattern(), lambda s: _mod97(s) == 1,
      "iban|account|bank", 0.8, 1.0),
     ("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
      lambda s: ~s.rlike("^(?:000|666|9)|-00-|-0000$"), "ssn|social security|national id", 0.2, 0.9),

@@ -67,3 +67,12 @@ def test_checksum_and_context_kinds(spark, tmp_path):
         spark, saved(spark, tmp_path, list(enumerate(texts)))).collect()}
     assert "iban:5:32" in rows[0] and "iban" not in rows[1]
     assert rows[2] == "national_id:11:22" and rows[3] == ""
+
+
+def test_words_after_an_account_number(spark, tmp_path):
+    # Public example account numbers.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947",
+               "DE89370400440532013000"]
+    texts = [f"to {n}{after}" for n in numbers for after in (" EUR", " BIC", " 2024", ".", "")]
+    rows = personal.personal_data(spark, saved(spark, tmp_path, list(enumerate(texts)))).collect()
+    assert all(f"iban:3:{3 + len(numbers[r.doc_id // 5])}" in r.spans.split(",") for r in rows) and len(rows) == 25
