@@ -2,7 +2,7 @@
 
 Emails, IP addresses, payment cards and phone numbers are always reported once
 their check passes.  Account numbers (IBAN) need a valid checksum, and national
-ids need a telling word in front of them.  Offsets are code points, ends are
+ids need a telling word in front of them or of their list.  Offsets are code points, ends are
 exclusive.  A null text counts as empty; repeated rows are searched one by one.
 """
 
@@ -72,6 +72,7 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 NEARBY = 48
 LEAST_SCORE = 0.5
+_BETWEEN = r"^[^\p{L}\p{N}]{0,16}(?:(?:and|or)[^\p{L}\p{N}]{1,16})?$"  # what stands between the items of a list
 
 
 def _spans(text: Column, order: int) -> Column:
@@ -81,11 +82,19 @@ def _spans(text: Column, order: int) -> Column:
     def placed(hits: Column, gaps: Column) -> Column:
         ends = running_sums(F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits,
                                        lambda g, h: (F.length(g) + F.length(h)).cast("long")))
-        near = lambda i: F.lower(F.right(F.get(gaps, i), F.lit(NEARBY))).rlike(context)
-        return let(ends, lambda e: F.transform(hits, lambda h, i: F.struct(
+        # Matches have five characters or more, so the last ten fill what is nearby.
+        back = lambda i: F.concat_ws("", *[F.get(x, i - k) for k in range(10, 0, -1) for x in (gaps, hits)], F.get(gaps, i))
+        before = lambda i: F.when(F.length(F.get(gaps, i)) >= NEARBY, F.get(gaps, i)).otherwise(back(i))
+        told = lambda i: F.lower(F.right(before(i), F.lit(NEARBY))).rlike(context)
+        # All items of a list share the words in front of its first one.
+        opens = lambda i: (i == 0) | ~F.get(gaps, i).rlike(_BETWEEN)
+        lists = running_sums(F.transform(hits, lambda h, i: opens(i).cast("long")))
+        firsts = F.filter(F.sequence(F.lit(0), F.size(hits) - 1), opens)
+        near = lambda x, i: told(i) | let(F.get(x["firsts"], F.get(x["lists"], i).cast("int") - 1), told)
+        return let(ends, lambda e: let(F.struct(lists.alias("lists"), firsts.alias("firsts")), lambda x: F.transform(hits, lambda h, i: F.struct(
             (F.get(e, i) - F.length(h)).alias("start"), F.lit(order).alias("order"),
             F.get(e, i).alias("end"), F.lit(kind).alias("kind"), h.alias("value"),
-            F.when(near(i), F.lit(likely)).otherwise(F.lit(plain)).alias("score"))))
+            F.when(near(x, i), F.lit(likely)).otherwise(F.lit(plain)).alias("score")))))
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(
         F.size(hits) > 0, let(F.split(text, pattern, -1), lambda gaps: placed(hits, gaps))))

@@ -76,3 +76,12 @@ def test_words_after_an_account_number(spark, tmp_path):
     texts = [f"to {n}{after}" for n in numbers for after in (" EUR", " BIC", " 2024", ".", "")]
     rows = personal.personal_data(spark, saved(spark, tmp_path, list(enumerate(texts)))).collect()
     assert all(f"iban:3:{3 + len(numbers[r.doc_id // 5])}" in r.spans.split(",") for r in rows) and len(rows) == 25
+
+
+def test_every_id_of_a_list_is_found(spark, tmp_path):
+    # Made-up numbers.
+    ids = [f"{100 + i}-45-6789" for i in range(12)]
+    texts = ["ssn " + ", ".join(ids), "ssn 123-45-6789 and 234-56-7890", "part " + ", ".join(ids), "ssn 123-45-6789, then 234-56-7890"]
+    rows = {r.doc_id: r.spans for r in personal.personal_data(
+        spark, saved(spark, tmp_path, list(enumerate(texts)))).collect()}
+    assert [rows[i].count("national_id") for i in range(4)] == [12, 2, 0, 2]
