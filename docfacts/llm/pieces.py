@@ -177,7 +177,7 @@ class PieceModel:
         while at < len(texts):
             if len(texts[at]) > BLOCK:
                 # Later blocks begin with the space that separates their first word.
-                out.append(b"".join(ids for k, part in enumerate(blocks(texts[at]))
+                out.append(b"".join(ids for k, part in enumerate(blocks(texts[at], BLOCK))
                                     for ids in self._encode([part if k else " " + part])))
                 at += 1
                 continue
