@@ -65,6 +65,23 @@ def ingest_truth(annotations: DataFrame) -> DataFrame:
                        F.col("v.value_json").alias("value_json"))
 
 
+def typed_truth(truth: DataFrame) -> DataFrame:
+    """Expected values by their JSON type: ``number``, ``text`` or ``items``, a list of strings.
+
+    Strings stay as they are, those that hold a number included.  Any other value
+    leaves all three null.
+    """
+    v = F.try_parse_json("value_json")
+    kind = F.schema_of_variant(v)
+    items = F.try_variant_get(v, "$", "array<variant>")
+    strings = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
+    return truth.select(
+        "file_name", "obs_year", "variable",
+        F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "double")).alias("number"),
+        F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).alias("text"),
+        F.when(strings, F.try_variant_get(v, "$", "array<string>")).alias("items"))
+
+
 # --------------------------------------------------------------- comparison
 
 def _number(v: Column, raw: Column | None = None) -> Column:

@@ -60,6 +60,29 @@ def test_ground_truth_json_round_trip(spark, odd, tmp_path):
     assert norm(a) == norm(b)
 
 
+def test_broken_lines_change_no_other_and_blank_ones_are_none(spark, tmp_path):
+    # Made-up lines, most of them damaged on purpose.
+    good = '{"file_name": "a.htm", "cik": 52, "section_1": " é\\n\\u2028 "}'
+    broken = ['{"file_name": "b.htm", "cik": "1"', "[1, 2]", "null", "{'file_name': 'c'}", '{"file_name": "d"} and more', "text"]
+    (tmp_path / "train.jsonl").write_text("\n".join([good, *broken, "", good, " "]) + "\n")
+    rows = files.read_filing_lines(spark, {"train": str(tmp_path / "train.jsonl")}).collect()
+    assert sorted(r.broken for r in rows if r.broken is not None) == sorted(broken)
+    assert all(r.file_name is None and r.cik is None for r in rows if r.broken is not None)
+    assert [(r.file_name, r.cik, r.section_1, r.section_2) for r in rows if r.broken is None] == [("a.htm", "52", " é\n\u2028 ", None)] * 2
+
+
+def test_one_of_several_truth_files_counts(spark, tmp_path):
+    # Made-up values.
+    def save(name, truth_id, value):
+        entry = {"year": 2004, "variables": {"net": {"value": value, "source_chunk_ids": []}}}
+        meta = {"file_name": name[0], **({"truth_id": truth_id} if truth_id else {})}
+        (tmp_path / f"{name}.json").write_text(json.dumps({"metadata": meta, "ground_truth": [entry]}, indent=1))
+    save("a1", 7, 1), save("a2", 3, 2), save("b1", None, "355"), save("b2", None, ["x", "Y "]), save("b0", None, 5), save("c", 1, [1])
+    truth = evaluation.typed_truth(evaluation.ingest_truth(files.read_ground_truth_json(spark, str(tmp_path))))
+    assert {r.file_name: (r.number, r.text, r["items"]) for r in truth.collect()} == {
+        "a": (1.0, None, None), "b": (None, None, ["x", "Y "]), "c": (None, None, None)}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
