@@ -45,6 +45,28 @@ def _rank(scored: DataFrame, group: list[str], order: list[str], k: int) -> Data
             .filter(F.col("rank") <= k))
 
 
+def query_vectors(terms: DataFrame, n_chunks: int, qterms: DataFrame, qkeys: list[str]) -> DataFrame:
+    """(qkeys..., term, qunit): query weights by the corpus's IDF, divided by the query's norm."""
+    unseen = F.log(F.lit(n_chunks + 1.0))
+    qv = (qterms.join(terms.select("term", "idf"), "term", "left")
+          .withColumn("qw", F.col("qtf") * F.coalesce("idf", unseen)))
+    qnorm = F.sqrt(F.sum(F.col("qw") * F.col("qw")).over(Window.partitionBy(*qkeys)))
+    qv = qv.select(*qkeys, "term", F.try_divide("qw", qnorm).alias("qunit"))
+    # Written, so that the planner knows its size.
+    return write_table(qv, fresh_dir(terms.sparkSession, "query_vectors"))
+
+
+def best_chunks(postings: DataFrame, vectors: DataFrame, qkeys: list[str], keys: list[str], k: int) -> DataFrame:
+    """The top-``k`` chunks of every query among ``postings``, whose ``unit`` is a weight divided by its chunk's norm."""
+    scored = (postings.filter(F.col("unit") != 0).select(*keys, "chunk_id", "term", "unit").join(vectors, "term")
+              .groupBy(*qkeys, *keys, "chunk_id").agg(F.sum(F.col("unit") * F.col("qunit")).alias("score")))
+    return rank_chunks(scored, qkeys, keys, k)
+
+
+def rank_chunks(scored: DataFrame, qkeys: list[str], keys: list[str], k: int) -> DataFrame:
+    return _rank(scored, qkeys, [*keys, "chunk_id"], k).select(*qkeys, "rank", *keys, "chunk_id", "score")
+
+
 def corpus_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5,
                   candidates=None) -> DataFrame:
     """Top-``k`` chunks of the whole index for every query.
@@ -53,20 +75,8 @@ def corpus_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5,
     one filing year); IDF and norms stay those fitted on the whole index.
     Returns qkeys..., rank, keys..., chunk_id, score.
     """
-    keys = list(index.keys)
-    unseen = F.log(F.lit(index.n_chunks + 1.0))
-    qv = (qterms.join(index.terms.select("term", "idf"), "term", "left")
-          .withColumn("qw", F.col("qtf") * F.coalesce("idf", unseen)))
-    qnorm = F.sqrt(F.sum(F.col("qw") * F.col("qw")).over(Window.partitionBy(*qkeys)))
-    qv = qv.select(*qkeys, "term", F.try_divide("qw", qnorm).alias("qunit"))
-    # Written, so that the planner knows its size.
-    qv = write_table(qv, fresh_dir(index.terms.sparkSession, "query_vectors"))
-    post = index.postings.filter(F.col("unit") != 0)
-    if candidates is not None:
-        post = post.filter(candidates)
-    scored = (post.select(*keys, "chunk_id", "term", "unit").join(qv, "term")
-              .groupBy(*qkeys, *keys, "chunk_id").agg(F.sum(F.col("unit") * F.col("qunit")).alias("score")))
-    return _rank(scored, qkeys, [*keys, "chunk_id"], k).select(*qkeys, "rank", *keys, "chunk_id", "score")
+    post = index.postings if candidates is None else index.postings.filter(candidates)
+    return best_chunks(post, query_vectors(index.terms, index.n_chunks, qterms, qkeys), qkeys, list(index.keys), k)
 
 
 def document_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5) -> DataFrame:
