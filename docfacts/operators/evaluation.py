@@ -194,6 +194,16 @@ def accuracy(df: DataFrame, *groups: str) -> DataFrame:
         "accuracy", F.coalesce(F.try_divide(F.col("matches"), F.col("total")).cast("double"), F.lit(0.0)))
 
 
+def accuracy_by_variable(scored: DataFrame) -> DataFrame:
+    """Per variable: comparisons, matches, their share, failed extractions and missing truth."""
+    return scored.groupBy("variable").agg(
+        F.count("*").alias("total"), F.count_if("match").alias("matches"),
+        F.count_if(F.col("error") == "extraction_failed").alias("failed"),
+        F.count_if(F.col("error") == "missing_ground_truth").alias("no_truth")).select(
+        "variable", "total", "matches", (F.col("matches") / F.col("total")).cast("double").alias("accuracy"),
+        "failed", "no_truth")
+
+
 def accuracy_by_group(comparisons: DataFrame) -> DataFrame:
     """Accuracy per (variable, obs_year), per variable, and overall (ROLLUP)."""
     return comparisons.rollup("variable", "obs_year").agg(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfacts.functions import replies as reply_text
+from docfacts.functions.places import numbered
 from docfacts.functions.shipping import ship_by_value
 from docfacts.session import fresh_dir
 from docfacts.sources.stores import try_read, write_table
@@ -113,6 +114,59 @@ def answer_prompts(prompts: DataFrame, factory: BackendFactory, log: str, steps:
     return spark.read.schema(schema).parquet(log)
 
 
+def _slot_calls(factory: BackendFactory, interval: float, start: float, model: str, temperature: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        backend = factory()
+        for pdf in batches:
+            out = []
+            for system, user, attempt, second in pdf.itertuples(index=False, name=None):
+                late = time.time() - start - second
+                if late >= interval:
+                    continue  # the slot has passed; the prompt gets another one
+                time.sleep(max(0.0, -late))
+                try:
+                    raw, err = backend(system, user, model, temperature), None
+                except Exception as exc:
+                    raw, err = None, type(exc).__name__
+                outcome, _, value, src, _ = reply_text.classify(raw, err)
+                out.append((system, user, attempt, raw, err, outcome, value, src))
+            yield pd.DataFrame(out, columns=[*PROMPT, *[f.name for f in ATTEMPT_FIELDS]])
+    return run
+
+
+def answer_on_schedule(prompts: DataFrame, factory: BackendFactory, log: str, interval: float, per_round: int = 360,
+                       tasks: int = 4, max_attempts: int = MAX_ATTEMPTS, lead: float = 5.0, model: str = MODEL,
+                       temperature: float = TEMPERATURE) -> DataFrame:
+    """All attempts for the distinct ``prompts``, with one call at most every ``interval`` seconds.
+
+    Each prompt gets a slot of its own, in the order of ``second``, and is sent in
+    that slot or not at all.  Workers thus keep the limit together without talking
+    to each other, however many send.  Prompts that failed or missed their slot get
+    another one in the next round.  A round's replies are stored in ``log`` before
+    the next begins; ``lead`` is the time its ``tasks``, which must all run side by
+    side, have to start.
+    """
+    spark, schema = prompts.sparkSession, T.StructType([T.StructField(c, T.StringType()) for c in PROMPT] + ATTEMPT_FIELDS)
+    wanted = write_table(prompts.groupBy(*PROMPT).agg(F.min("second").alias("_first")), fresh_dir(spark, "scheduled_prompts"))
+    while True:
+        known, waiting = try_read(spark, log, schema), wanted.withColumn("attempt", F.lit(1))
+        if known is not None:
+            made = known.groupBy(*PROMPT).agg(F.count("*").alias("_made"), F.max(F.col("outcome") == "ok").alias("_ok"))
+            waiting = (wanted.join(made, PROMPT, "left").filter(~F.coalesce("_ok", F.lit(False)))
+                       .withColumn("attempt", F.coalesce("_made", F.lit(0)).cast("int") + 1).filter(F.col("attempt") <= max_attempts))
+        due = write_table(numbered(waiting.select(*PROMPT, "attempt", "_first"), ["attempt", "_first", *PROMPT])
+                          .filter(F.col("place") < per_round)
+                          .select(*PROMPT, "attempt", "place", (F.col("place") * interval).cast("double").alias("second")),
+                          fresh_dir(spark, "call_slots"))
+        if due.isEmpty():
+            return known if known is not None else spark.createDataFrame([], schema)
+        dealt = due.repartition(tasks, F.col("place") % tasks).sortWithinPartitions("second").select(*PROMPT, "attempt", "second")
+        before = known.count() if known is not None else 0
+        dealt.mapInPandas(_slot_calls(factory, interval, time.time() + lead, model, temperature), schema).write.mode("append").parquet(log)
+        if spark.read.schema(schema).parquet(log).count() == before:
+            raise RuntimeError("no task reached its slots; allow more lead time or fewer tasks")
+
+
 def final_attempts(attempts: DataFrame, key_cols: list[str]) -> DataFrame:
     """Per prompt key: attempts made and the outcome and value of the good one, or else the last."""
     last = F.max_by(F.struct("outcome", "value_json", "source_text", "error"),

@@ -101,7 +101,7 @@ class FilingCorpus:
         path = input_dir(self.spark, f"chunks-{self.size}-{self.overlap}", self.tables.filings)
         wanted = docs.select("cik_norm")
         stored = append_missing(cut, path, ["cik_norm"], wanted, CHUNKS)
-        return write_table(stored.join(wanted, "cik_norm", "left_semi"), f"{self.work}/chunks")
+        return stored.join(wanted, "cik_norm", "left_semi")
 
     def document_index(self, hashed: bool = False) -> index.Index:
         return self._doc_index_hashed if hashed else self._doc_index_terms

@@ -523,12 +523,7 @@ def score_rule_extractions(spark: SparkSession, root: str) -> DataFrame:
     r = _retrieval(spark, root)
     ex = r.rule_extractions.select("file_name", "obs_year", "variable", "value_json", "var_type")
     scored = evaluation.score(ex, _truth(r.tables), r.specs, var_type_col="var_type")
-    return scored.groupBy("variable").agg(
-        F.count("*").alias("total"), F.count_if("match").alias("matches"),
-        F.count_if(F.col("error") == "extraction_failed").alias("failed"),
-        F.count_if(F.col("error") == "missing_ground_truth").alias("no_truth")).select(
-        "variable", "total", "matches", (F.col("matches") / F.col("total")).cast("double").alias("accuracy"),
-        "failed", "no_truth")
+    return evaluation.accuracy_by_variable(scored)
 
 
 # -------------------------------------------------------------------- replies

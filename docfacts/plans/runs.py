@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfacts.operators import chunking, documents, evaluation, extraction, replies, tracing
+from docfacts.functions.places import numbered
+from docfacts.operators import chunking, documents, evaluation, extraction, index, replies, tracing
 from docfacts.plans.corpus import DOCUMENT_STORE, FilingRetrieval
 from docfacts.session import fresh_dir
-from docfacts.sources.stores import append_missing, write_table
+from docfacts.sources.stores import append_missing, try_read, write_table
 from docfacts.sources.tables import Tables
 
 TASK_KEY = ["cik_norm", "obs_year", "variable"]  # tasks that agree here have the same value
@@ -83,6 +85,76 @@ def continue_extraction_run(spark: SparkSession, root: str, since: str = "2026-0
     return ContinuedRun(spark, root, path, "later", requests.filter(later)).values()
 
 
+# --------------------------------------------------------------- resumed runs
+
+class StagedRun(FilingRetrieval):
+    """A rule-based run over all requests that stores every stage at ``path`` and can be stopped at any time.
+
+    A stage is entered in the manifest once all its rows are stored.  Another
+    attempt at the same path reads the stages entered there and computes only the
+    others, each into a folder of its own, so half-written rows are never read.
+    """
+
+    STAGES = ("documents", "chunks", "index", "hits", "extractions", "comparisons")
+    MANIFEST = "stage string, attempt int, row_count bigint, path string"
+
+    def __init__(self, spark: SparkSession, root: str, path: str):
+        super().__init__(spark, root)
+        self.path = path
+        begun = try_read(spark, f"{path}/attempts", "attempt int")
+        self.attempt = 1 + (begun.count() if begun is not None else 0)
+        spark.range(1).select(F.lit(self.attempt).alias("attempt")).write.mode("append").parquet(f"{path}/attempts")
+
+    def manifest(self) -> DataFrame | None:
+        return try_read(self.spark, f"{self.path}/manifest", self.MANIFEST)
+
+    def folder(self, stage: str) -> str:
+        """Where this attempt writes a stage."""
+        return f"{self.path}/{stage}/{self.attempt}"
+
+    def _stored(self, stage: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        known = self.manifest()
+        done = known.filter(F.col("stage") == stage).first() if known is not None else None
+        if done:
+            return self.spark.read.parquet(done.path)
+        table = write_table(rows(), self.folder(stage))
+        entry = (stage, self.attempt, table.count(), self.folder(stage))
+        self.spark.createDataFrame([entry], self.MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
+        return table
+
+    @cached_property
+    def store(self) -> DataFrame:
+        return self._stored("documents", lambda: FilingRetrieval.store.func(self))
+
+    @cached_property
+    def chunks(self) -> DataFrame:
+        return self._stored("chunks", lambda: FilingRetrieval.chunks.func(self))
+
+    @cached_property
+    def _doc_index_terms(self) -> index.Index:
+        build = lambda: index.document_index(self.chunks, "cik_norm").postings
+        return index.Index(self._stored("index", build), ("cik_norm",), ("cik_norm",), False)
+
+    @cached_property
+    def hits(self) -> DataFrame:
+        return self._stored("hits", lambda: FilingRetrieval.hits.func(self))
+
+    @cached_property
+    def rule_extractions(self) -> DataFrame:
+        return self._stored("extractions", lambda: FilingRetrieval.rule_extractions.func(self))
+
+    @cached_property
+    def comparisons(self) -> DataFrame:
+        return self._stored("comparisons", lambda: evaluation.score(
+            self.rule_extractions.select(*FACT_KEY, "value_json", "var_type"), evaluation.ingest_truth(self.tables.annotations),
+            self.specs, var_type_col="var_type"))
+
+    def report(self) -> DataFrame:
+        """Accuracy per variable, also written at the run's path; runs the stages that are missing."""
+        self.store, self.chunks, self._doc_index_terms, self.hits, self.rule_extractions
+        return write_table(evaluation.accuracy_by_variable(self.comparisons), f"{self.path}/report/{self.attempt}")
+
+
 # ----------------------------------------------------------------- model runs
 
 def prepare_model_run(spark: SparkSession, root: str, model: str = "llama-3.1-8b-instant",
@@ -110,6 +182,27 @@ def prepare_model_run(spark: SparkSession, root: str, model: str = "llama-3.1-8b
     return requests
 
 
+def schedule_model_run(spark: SparkSession, root: str, interval: int = 10) -> DataFrame:
+    """When the last outstanding model call of each run request goes out, at one call every ``interval`` seconds.
+
+    Prompts are sent once each, in the order of their earliest task.  Every
+    prompt is stored with its second; ``inference.answer_on_schedule`` sends them so.
+    """
+    prompts, r = prepare_model_run(spark, root), FilingRetrieval(spark, root)
+    asked = r.tables.filing_requests.select("request_id", "requested_at")
+    # A task has one prompt, so a prompt's first task names it.
+    name = F.col("tasks")[0].alias("prompt")
+    tasks = prompts.select(name, F.explode("tasks").alias("t")).select("prompt", "t.*").join(asked, "request_id")
+    turn = F.min(F.struct("requested_at", "request_id", "obs_year", "variable")).alias("turn")
+    slots = numbered(tasks.groupBy("prompt").agg(turn), ["turn"]).select("prompt", (F.col("place") * interval).alias("second"))
+    slots = write_table(slots, f"{r.work}/slots")
+    write_table(prompts.withColumn("prompt", name).join(slots, "prompt").drop("prompt", "tasks"), f"{r.work}/model_schedule")
+    last = tasks.select("request_id", "prompt").distinct().join(slots, "prompt").groupBy("request_id").agg(
+        F.count("*").alias("prompts"), F.max("second").alias("last_call_s"))
+    return r.tasks.select("request_id").distinct().join(last, "request_id", "left").select(
+        "request_id", F.coalesce("prompts", F.lit(0)).alias("prompts"), F.col("last_call_s").cast("long").alias("last_call_s"))
+
+
 def _route_accuracy(spark: SparkSession, root: str, corpus: str, prefix: str) -> DataFrame:
     r = FilingRetrieval(spark, root, prefix=prefix)
     ok = F.col("outcome") == "ok"

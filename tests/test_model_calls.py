@@ -47,3 +47,25 @@ def test_a_good_reply_outranks_later_failures(spark):
                                      "k string, attempt int, outcome string, value_json string, source_text string, error string")
     got = {r.k: (r.attempts, r.outcome, r.value_json) for r in inference.final_attempts(attempts, ["k"]).collect()}
     assert got == {"p": (2, "ok", "1"), "q": (2, "transport_error", None)}
+
+
+def test_workers_keep_the_call_limit_together(spark, tmp_path):
+    prompts = spark.createDataFrame([("s", f"p{i}", i) for i in range(24)] * 2, "system_prompt string, user_prompt string, second int")
+    calls = str(tmp_path / "calls")
+    os.mkdir(calls)
+
+    def factory():
+        import time
+
+        def answer(system, user, model, temperature):
+            again = any(name.startswith(user + "-") for name in os.listdir(calls))
+            with open(f"{calls}/{user}-{time.time()}", "w"):
+                pass
+            return '{"value": 1}' if again or user != "p3" else "no answer"  # one prompt needs a second call
+        return answer
+
+    rows = inference.answer_on_schedule(prompts, factory, str(tmp_path / "log"), 0.2, per_round=15, tasks=3, lead=4).collect()
+    assert sorted(r.user_prompt for r in rows if r.outcome == "ok") == sorted(f"p{i}" for i in range(24))
+    assert {r.user_prompt: r.attempt for r in rows if r.outcome == "ok"}["p3"] == 2 and len(rows) == 25
+    times = sorted(float(name.split("-")[1]) for name in os.listdir(calls))
+    assert len(times) == 25 and all(b - a >= 0.8 for a, b in zip(times, times[5:]))  # five slots last a second

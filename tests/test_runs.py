@@ -156,3 +156,16 @@ def test_self_retrieval_counts_found_copies(spark, sf0001):
     found = sum(p.text in docs.get(top.get(p.item_id), "") for p in copied)
     assert tuple(jobs.benchmark_self_retrieval(spark, sf0001).first()) == (
         len(items), len(copied), found, found / len(copied) if copied else 0.0)
+
+
+def test_schedule_serves_requests_in_turn(spark, odd):
+    asked = {r.request_id: r.requested_at for r in Tables(spark, odd).filing_requests.collect()}
+    prompts = [[tuple(t) for t in r.tasks] for r in runs.prepare_model_run(spark, odd).collect()]
+    first = sorted(prompts, key=lambda tasks: min((asked[t[0]], *t) for t in tasks))
+    want = {r.request_id: (0, None) for r in jobs.plan_extraction_tasks(spark, odd).select("request_id").distinct().collect()}
+    for place, tasks in enumerate(first):
+        for request in {t[0] for t in tasks}:
+            want[request] = (want[request][0] + 1, 10 * place)
+    got = runs.schedule_model_run(spark, odd).collect()
+    assert {r.request_id: (r.prompts, r.last_call_s) for r in got} == want and len(got) == len(want)
+    assert max(s for _, s in want.values() if s is not None) == 10 * (len(prompts) - 1)
