@@ -12,7 +12,6 @@ when nothing was labelled.  Ties go to the language first in code-point order.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,13 @@ PROFILE = 400  # n-grams in a profile
 PIECE = 1 << 20  # characters counted at a time
 
 
-@cache
+_TABLES: dict[str, np.ndarray] = {}  # travels with task code, unlike functools.cache, which is found by name
+
+
 def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x110000)])
+    if "letters" not in _TABLES:
+        _TABLES["letters"] = np.array([chr(c).isalpha() for c in range(0x110000)])
+    return _TABLES["letters"]
 
 
 def gram_counts(text: str) -> np.ndarray:

@@ -11,10 +11,12 @@ comparing all pairs:
   links may differ in, plus one: the fullest segments first, which chance and
   common passages rarely make equal.
 * Small sets have keys for every way to leave out as many shingles as a link allows.
-* Documents that share a key are tested against the first of them.  Where some
-  turn out to be unconnected, the key's documents are compared across the groups
-  found so far, using a bit sketch whose Hamming distance never exceeds the
-  number of differing shingles.  Copies thus never expand into all pairs.
+* Documents that share a key are tested against the first of them, so that copies
+  hang together without being expanded into all pairs.  Only those that remain
+  outside its group are compared with the other documents of the key, and a pair
+  is compared for one of the keys it shares.
+* A bit sketch, whose Hamming distance never exceeds the number of differing
+  shingles, rules most pairs out.
 * The shingle sets of the pairs that remain decide.
 
 Equal sets count as one node, known by a 64-bit fingerprint.  A document with
@@ -25,7 +27,6 @@ none and is a group of its own.  Repeated rows are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,10 @@ from docfacts.sources.stores import write_table
 ship_by_value(__name__)
 
 SHINGLE = 5
-PIECE = 1 << 21  # bytes of text hashed at a time, unless one document is longer
+PIECE = 1 << 18  # bytes hashed at a time, unless one word is longer
+GROUP = 1 << 20  # bytes of texts taken together, unless one is longer
 SKETCH_WORDS = 16
+LISTED = 64  # keys of a document among which the one to compare a pair for is chosen
 SMALL, FIRST_BAND = 14, 12  # sizes up to the first and from the second have their own kind of keys
 _U = np.uint64
 
@@ -53,7 +56,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(33))
 
 
-@cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     base = 0x9E3779B97F4A7C1B
@@ -61,22 +63,33 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for b in (base, pow(base, -1, 1 << 64)))
 
 
+def _word_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A hash of each word's bytes, wherever the word stands; read in pieces, so that memory stays small."""
+    values, words, at = _mix(np.arange(1, 257, dtype=_U)), np.empty(len(start), _U), 0
+    while at < len(start):
+        to = max(at + 1, int(np.searchsorted(end, start[at] + PIECE, side="right")))
+        piece, first = raw[start[at]:end[to - 1]], start[at]
+        up, down = powers if len(piece) <= PIECE else _powers(len(piece))
+        sums = np.concatenate([np.zeros(1, _U), np.cumsum(values[piece] * up[:len(piece)])])
+        words[at:to] = (sums[end[at:to] - first] - sums[start[at:to] - first]) * down[start[at:to] - first]
+        at = to
+    return _mix(words)
+
+
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    at = 0
+    at, powers = 0, _powers(PIECE)
     while at < len(texts):
         raws, total = [], 0
-        while at < len(texts) and (not raws or total + len(texts[at]) < PIECE):
+        while at < len(texts) and (not raws or total + len(texts[at]) < GROUP):
             raws.append(texts[at].encode("utf-8", "surrogatepass"))
             total += len(raws[-1]) + 1
             at += 1
         raw = np.frombuffer(b" ".join([b"", *raws, b""]), np.uint8)
-        raw = raw + np.where((raw >= 65) & (raw <= 90), 32, 0).astype(np.uint8)
+        raw = raw + ((raw >= 65) & (raw <= 90)).view(np.uint8) * np.uint8(32)
         blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
         start, end = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1, np.flatnonzero(~blank[:-1] & blank[1:]) + 1
-        up, down = _powers(1 << (len(raw) - 1).bit_length())
-        sums = np.concatenate([np.zeros(1, _U), np.cumsum(_mix(np.arange(1, 257, dtype=_U))[raw] * up[:len(raw)])])
-        words = _mix((sums[end] - sums[start]) * down[start])
+        words = _word_hashes(raw, start, end, powers)
         grams = np.zeros(len(words), _U)
         for k in range(SHINGLE):
             grams[:max(0, len(words) - k)] += words[k:] * _U(2 * k * 0x51_7C_C1_B7_27 + 0x2545F4914F6CDD1D)
@@ -228,14 +241,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _verified(docs, nodes, near, f"{root}/first")
     found = write_table(connected_components(links), f"{root}/found")
 
-    # Keys whose nodes are not all connected yet: compare them across the groups found so far.
-    members = groups.select("key", F.col("b").alias("node")).union(groups.select("key", "a").distinct())
-    members = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    members = write_table(members.join(open_keys.select("key"), "key").join(facts, "node"), f"{root}/open")
-    one, two = (members.select("key", F.col("node").alias(x), F.col("component").alias(f"c_{x}"),
-                               F.col("f").alias(f"f_{x}")) for x in "ab")
-    across = (one.join(two, (one["key"] == two["key"]) & (F.col("c_a") < F.col("c_b")) & _may_link("f_a", "f_b"))
+    # Keys whose nodes are not all connected yet: those outside the first one's component against all others.
+    members = groups.select("key", F.col("b").alias("node"), "a").union(groups.select("key", F.col("a").alias("node"), "a").distinct())
+    placed = found.select(F.col("node").alias("a"), F.col("component").alias("centre"))
+    members = members.join(found, "node", "left").join(placed, "a", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("centre", "a").alias("centre"))
+    open_keys = members.groupBy("key").agg(F.max(F.col("component") != F.col("centre")).alias("open")).filter("open")
+    members = write_table(members.join(open_keys.select("key"), "key"), f"{root}/open")
+    keys = members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("key")), 1, LISTED).alias("keys"))
+    members = write_table(members.join(facts, "node").join(keys, "node"), f"{root}/compared")
+    one, two = (members.select("key", F.col("node").alias(x), F.col("component").alias(f"c_{x}"), F.col("keys").alias(f"keys_{x}"),
+                               F.col("f").alias(f"f_{x}"), (F.col("component") != F.col("centre")).alias(f"out_{x}")) for x in "ab")
+    once = F.coalesce(F.array_min(F.array_intersect("keys_a", "keys_b")), one["key"]) == one["key"]
+    across = (one.filter("out_a").join(two, (one["key"] == two["key"]) & (F.col("c_a") != F.col("c_b"))
+                                       & (~F.col("out_b") | (F.col("a") < F.col("b"))) & _may_link("f_a", "f_b") & once)
               .select("a", "b").distinct())
     more = _verified(docs, nodes, across, f"{root}/across")
     joined = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
