@@ -133,15 +133,18 @@ def _accepted(f) -> Column:
     return f["has_anchor"] & (F.size(f["years"]) == F.size(f["amounts"])) & (F.size(f["years"]) > 0)
 
 
-def numeric_from_context(context: Column, anchor: Column, year: Column) -> Column:
-    """struct(value DECIMAL(24,6), sentence) read from a context for one year."""
+def context_facts(context: Column, anchor: Column) -> Column:
+    """Every year-amount pair of a context's accepted sentences, in order, as struct(year, value, sentence)."""
     sents = F.split(context, SENTENCE_SPLIT_PATTERN, -1)
     facts = F.transform(sents, lambda s: F.struct(s.alias("s"), sentence_facts(s, anchor).alias("f")))
-    hits = F.filter(facts, lambda x: _accepted(x["f"]) & F.array_contains(x["f"]["years"], year))
-    first = F.get(hits, 0)
-    pos = F.array_position(first["f"]["years"], year).cast("int") - 1
-    raw = F.get(first["f"]["amounts"], pos)
-    return F.struct(amount_millions(raw).alias("value"), first["s"].alias("sentence"))
+    return F.flatten(F.transform(F.filter(facts, lambda x: _accepted(x["f"])), lambda x: F.transform(
+        x["f"]["years"], lambda year, i: F.struct(
+            year.alias("year"), amount_millions(F.get(x["f"]["amounts"], i)).alias("value"), x["s"].alias("sentence")))))
+
+
+def fact_of_year(facts: Column, year: Column) -> Column:
+    """struct(year, value, sentence) of the first fact about a year, or null."""
+    return F.get(F.filter(facts, lambda f: f["year"] == year), 0)
 
 
 def labels_in(text: Column, labels: Column) -> Column:
@@ -150,20 +153,26 @@ def labels_in(text: Column, labels: Column) -> Column:
     return F.filter(labels, lambda l: l.isNotNull() & F.contains(low, F.lower(l)))
 
 
-def extract_by_rules(task_ctx: DataFrame, specs: DataFrame) -> DataFrame:
-    """One extraction per task from its context, by native rules."""
-    sp = specs.select("variable", "anchor", "labels")
-    j = task_ctx.join(sp, "variable")
-    num = numeric_from_context(F.col("context"), F.col("anchor"), F.col("obs_year"))
-    cat = F.to_json(F.coalesce(labels_in(F.col("context"), F.col("labels")),
-                               F.array().cast("array<string>")))
+def extract_by_rules(tasks: DataFrame, contexts: DataFrame, specs: DataFrame, key: str = "cik_norm") -> DataFrame:
+    """One extraction per task, read by native rules from its document's context for the variable.
+
+    A context is read once, for all years and requests; tasks only look their
+    year up among the facts found.
+    """
     is_cat = F.col("var_type") == "categorical"
-    j = j.withColumn("_num", F.when(~is_cat, num))
+    read = contexts.join(specs.select("variable", "var_type", "anchor", "labels"), "variable").select(
+        key, "variable", F.col("ids").alias("_ids"),
+        F.when(~is_cat, context_facts(F.col("context"), F.col("anchor"))).alias("_facts"),
+        F.when(is_cat, labels_in(F.col("context"), F.col("labels"))).alias("_labels"))
+    j = (tasks.join(specs.select("variable"), "variable", "left_semi").join(read, [key, "variable"], "left")
+         .withColumn("_fact", fact_of_year(F.col("_facts"), F.col("obs_year"))))
+    named = F.to_json(F.coalesce("_labels", F.array().cast("array<string>")))
     return j.select(
         "request_id", "cik_norm", "obs_year", "variable", F.col("mode").alias("tag"),
-        F.when(is_cat, cat).otherwise(decimal_json(F.col("_num.value"))).alias("value_json"),
-        F.when(is_cat, F.lit(None).cast("string")).otherwise(F.col("_num.sentence")).alias("source_text"),
-        "ids", *[c for c in ("file_name", "var_type") if c in j.columns])
+        F.when(is_cat, named).otherwise(decimal_json(F.col("_fact.value"))).alias("value_json"),
+        F.when(~is_cat, F.col("_fact.sentence")).alias("source_text"),
+        F.coalesce("_ids", F.array().cast("array<bigint>")).alias("ids"),
+        *[c for c in ("file_name", "var_type") if c in j.columns])
 
 
 def document_sentences(docs: DataFrame, key: str = "cik_norm") -> DataFrame:

@@ -51,7 +51,7 @@ class GrowingIndex:
             return
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         counts = chunk_term_counts(chunks.repartition(buckets, self.key), [self.key])
-        write_bucketed(counts, f"{segment}/postings", [self.key], buckets)
+        write_bucketed(counts, f"{segment}/postings", [self.key], buckets, sort_by="chunk_id")
         held = self.spark.read.parquet(f"{segment}/postings").groupBy("term").agg(F.count("*").alias("df"))
         write_table(held, f"{segment}/vocabulary")
         entry = self.spark.range(1).select(F.lit(segment).alias("path"), F.lit(n).cast("long").alias("n_chunks"),

@@ -118,7 +118,7 @@ def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*keys, "chunk_id")))
     postings = weighted.repartition(buckets, *keys).withColumn(
         "unit", F.coalesce(F.try_divide(F.col("weight"), norm), F.lit(0.0)))
-    write_bucketed(postings, f"{work}/postings", keys, buckets)
+    write_bucketed(postings, f"{work}/postings", keys, buckets, sort_by="term")
     return open_corpus_index(spark, work, keys, n, buckets, hashed)
 
 

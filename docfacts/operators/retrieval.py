@@ -16,7 +16,9 @@ a query ever move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfacts.functions.text import explode_tokens, is_blank, tokens
@@ -24,6 +26,9 @@ from docfacts.operators.index import Index, hashed_counts
 from docfacts.session import fresh_dir
 from docfacts.sources.stores import write_table
 
+PUSHED_TERMS = 200  # query terms that a scan of postings is told at most
+
+
 def query_term_counts(queries: DataFrame, qkeys: list[str], text_col: str = "query",
                       hashed: bool = False) -> DataFrame:
     """(qkeys..., term, qtf, qsq): term counts of each query and its sum of qtf^2."""
@@ -75,8 +80,22 @@ def corpus_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5,
     one filing year); IDF and norms stay those fitted on the whole index.
     Returns qkeys..., rank, keys..., chunk_id, score.
     """
+    vectors = query_vectors(index.terms, index.n_chunks, qterms, qkeys)
     post = index.postings if candidates is None else index.postings.filter(candidates)
-    return best_chunks(post, query_vectors(index.terms, index.n_chunks, qterms, qkeys), qkeys, list(index.keys), k)
+    return best_chunks(only_terms(post, vectors), vectors, qkeys, list(index.keys), k)
+
+
+def only_terms(postings: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The postings of the queries' terms, picked while reading where the terms are few.
+
+    Postings are sorted by term, so the scan then skips the pages of all others.
+    With many terms the join that follows picks them.
+    """
+    terms = [r.term for r in vectors.select("term").distinct().limit(PUSHED_TERMS + 1).collect()]
+    if not 0 < len(terms) <= PUSHED_TERMS:
+        return postings
+    # Single comparisons reach the scan one by one; a long IN list only as a range.
+    return postings.filter(reduce(Column.__or__, [F.col("term") == t for t in terms]))
 
 
 def document_search(index: Index, qterms: DataFrame, qkeys: list[str], k: int = 5) -> DataFrame:

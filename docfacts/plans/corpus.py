@@ -187,4 +187,4 @@ class FilingRetrieval(FilingCorpus):
 
     @cached_property
     def rule_extractions(self) -> DataFrame:
-        return extraction.extract_by_rules(self.task_contexts, self.specs)
+        return extraction.extract_by_rules(self.tasks, self.contexts, self.specs)

@@ -61,7 +61,7 @@ class ContinuedRun(FilingRetrieval):
         """Every wanted value, with what was stored before this run."""
         def extracted(missing: DataFrame) -> DataFrame:
             self.pending = write_table(missing, f"{self.work}/pending")
-            found = extraction.extract_by_rules(extraction.attach_contexts(self.pending, self.contexts), self.specs)
+            found = extraction.extract_by_rules(self.pending, self.contexts, self.specs)
             return found.withColumn("run", F.lit(self.name))
         stored = append_missing(extracted, f"{self.path}/values", TASK_KEY, self.wanted, STORED_VALUES)
         earlier = self.store.select("cik_norm", (F.col("run") != self.name).alias("document_reused"))

@@ -49,10 +49,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Write ``df``, partitioned by a hash of ``keys`` into ``buckets``, for :func:`read_bucketed`."""
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int, sort_by: str) -> None:
+    """Write ``df``, partitioned by a hash of ``keys`` into ``buckets``, for :func:`read_bucketed`.
+
+    Files are sorted, so that a filter on ``sort_by`` reads only the pages that can match.
+    """
     name = f"written_{uuid.uuid4().hex}"
-    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
+    df.write.bucketBy(buckets, *keys).sortBy(sort_by).option("path", path).saveAsTable(name)
     df.sparkSession.sql(f"DROP TABLE {name}")  # the catalog's entry; the files stay
 
 

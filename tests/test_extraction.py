@@ -19,16 +19,15 @@ def test_year_amount_pairs_by_position(spark):
     want = {2006: Decimal("-1820"), 2005: Decimal("2010"), 2004: Decimal("-122"),
             2003: Decimal("-1010"), 2002: Decimal("220")}
     for year, value in want.items():
-        r = df.select(extraction.numeric_from_context(F.col("context"), F.col("anchor"),
-                                                      F.lit(year)).alias("v")).first().v
+        r = df.select(extraction.fact_of_year(extraction.context_facts(F.col("context"), F.col("anchor")),
+                                              F.lit(year)).alias("v")).first().v
         assert r.value == value
         assert r.sentence == "Part 4: " + HEDGING
 
 
 def test_sentence_without_years_is_rejected(spark):
     df = _one(spark, context="The effect was $(1.82) billion", anchor="The effect was")
-    r = df.select(extraction.numeric_from_context(F.col("context"), F.col("anchor"), F.lit(2006)).alias("v")).first().v
-    assert r.value is None
+    assert df.select(extraction.context_facts(F.col("context"), F.col("anchor")).alias("v")).first().v == []
 
 
 def test_amount_positions(spark):
@@ -71,3 +70,23 @@ def test_rules_never_read_truth(spark, sf001, tmp_path):
     a = jobs.extract_facts_by_rules(spark, sf001).collect()
     b = jobs.extract_facts_by_rules(spark, str(tmp_path)).collect()
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def test_a_context_serves_all_tasks_of_its_document(spark):
+    specs = spark.createDataFrame(
+        [("hedge", "numeric", "the effect was", None), ("names", "categorical", None, ["Retail", "energy", "x"]), ("odd", "other", None, None)],
+        "variable string, var_type string, anchor string, labels array<string>")
+    # A made-up second sentence about a year that the first one states already.
+    context = "Part 4: " + HEDGING + " In 2006 and 2001 the effect was $1 million and $2 million\nRETAIL, Energy"
+    contexts = spark.createDataFrame([("1", v, context, [4]) for v in ("hedge", "names", "odd")],
+                                     "cik_norm string, variable string, context string, ids array<bigint>")
+    asked = [("1", y, v) for y in (2006, 2001, 1999) for v in ("hedge", "names", "odd")] + [("2", 2006, "hedge"), ("2", 2006, "names")]
+    kinds = {"hedge": "numeric", "names": "categorical", "odd": "other"}
+    tasks = spark.createDataFrame([(n, c, y, v, kinds[v], "m") for n in (1, 2) for c, y, v in asked],
+                                  "request_id long, cik_norm string, obs_year int, variable string, var_type string, mode string")
+    rows = extraction.extract_by_rules(tasks, contexts, specs).collect()
+    names = '["Retail","energy"]'
+    want = {("1", 2006, "hedge"): ("-1820", [4]), ("1", 2001, "hedge"): ("2", [4]), ("2", 2006, "names"): ("[]", []), ("2", 2006, "hedge"): (None, []),
+            **{("1", y, "names"): (names, [4]) for y in (2006, 2001, 1999)}}
+    got = {(r.request_id, r.cik_norm, r.obs_year, r.variable): (r.value_json, r.ids) for r in rows}
+    assert got == {(n, *k): want.get(k, (None, [4])) for n in (1, 2) for k in asked} and len(rows) == len(got)

@@ -123,3 +123,16 @@ def test_document_hashed_weights_equal_spark_ml_per_document(spark, sf0001):
         for r in ml.select("chunk_id", F.unwrap_udt("w").alias("u")).collect():
             for i, v in zip(r.u.indices, r.u.values):
                 assert abs(ours[(doc, r.chunk_id, int(i))] - v) < 1e-9
+
+
+def test_scans_of_few_terms_skip_the_others(spark, sf0001, monkeypatch):
+    from docfacts.plans.jobs import _corpus_chunks
+    idx = index.corpus_index(_corpus_chunks(spark, sf0001), ["doc_id"])
+    text = spark.read.parquet(f"{sf0001}/benchmark.parquet").first().text
+    qt = retrieval.query_term_counts(spark.createDataFrame([(1, text), (2, "no_such_term")], "q long, text string"), ["q"], "text")
+    few = retrieval.corpus_search(idx, qt, ["q"])
+    scans = [line for line in few._jdf.queryExecution().toString().split("\n") if "unit" in line and "PushedFilters" in line]
+    assert scans and all("Or(" in line.split("PushedFilters")[1] for line in scans)
+    monkeypatch.setattr(retrieval, "PUSHED_TERMS", 0)
+    rounded = lambda df: sorted((*r[:4], round(r.score, 9)) for r in df.collect())
+    assert rounded(few) == rounded(retrieval.corpus_search(idx, qt, ["q"])) and few.count() == 5
