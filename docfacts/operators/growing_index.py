@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfacts.operators import chunking, retrieval
-from docfacts.operators.index import chunk_term_counts
+from docfacts.operators.index import chunk_term_counts, with_idf
 from docfacts.session import fresh_dir
 from docfacts.sources.stores import read_bucketed, try_read, write_bucketed, write_table
 
@@ -65,13 +65,13 @@ class GrowingIndex:
         if not n:
             raise ValueError("nothing has been indexed yet")
         idf = F.log(F.lit(n + 1.0) / (F.col("df") + 1))
-        terms = write_table(self._all("vocabulary").groupBy("term").agg(F.sum("df").alias("df")).select("term", idf.alias("idf")),
+        terms = write_table(self._all("vocabulary").groupBy("term").agg(F.sum("df").alias("df")).select("term", "df", idf.alias("idf")),
                             fresh_dir(self.spark, "index_weights"))
         vectors = retrieval.query_vectors(terms, n, qterms, qkeys)
         norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(self.key, "chunk_id")))
 
         def best(segment) -> DataFrame:
             counts = read_bucketed(self.spark, f"{segment.path}/postings", [self.key], segment.buckets)
-            weighted = counts.join(terms, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+            weighted = with_idf(counts, terms).withColumn("weight", F.col("tf") * F.col("idf"))
             return retrieval.best_chunks(weighted.withColumn("unit", F.try_divide("weight", norm)), vectors, qkeys, [self.key], k)
         return retrieval.rank_chunks(reduce(DataFrame.unionByName, map(best, segments)).drop("rank"), qkeys, [self.key], k)

@@ -27,6 +27,7 @@ from docfacts.session import fresh_dir
 from docfacts.sources.stores import read_bucketed, write_bucketed, write_table
 
 NUM_FEATURES = 1 << 18
+COMMON_TERMS = 1 << 17  # terms whose weights are broadcast at most
 
 
 def hashed_counts(df: DataFrame, token_col: str, keep: list[str],
@@ -89,6 +90,23 @@ def document_index(chunks: DataFrame, key: str, hashed: bool = False,
     return Index(postings, (key,), (key,), hashed)
 
 
+def with_idf(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``counts`` with the columns of ``terms``, a stored vocabulary with the ``df`` of every term.
+
+    Terms that very many chunks hold are broadcast; a term must be held so often
+    for it that there are ``COMMON_TERMS`` of them at most.  Only the rows of the
+    others are shuffled by term, so no task gets all rows of a frequent one.
+    """
+    held = terms.agg(F.sum("df")).first()[0] or 0
+    many = max(1, -(-held // COMMON_TERMS))
+    common = F.broadcast(terms.filter(F.col("df") >= many))
+    joined = counts.join(common, "term")
+    if many == 1:
+        return joined
+    rare = counts.join(common.select("term"), "term", "left_anti").join(terms.filter(F.col("df") < many), "term")
+    return joined.unionByName(rare)
+
+
 def corpus_weights(chunks: DataFrame, keys: list[str], work: str, hashed: bool = False,
                    carry: list[str] | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Weighted terms of every chunk, the vocabulary and the chunk count, with one IDF over all chunks.
@@ -101,7 +119,7 @@ def corpus_weights(chunks: DataFrame, keys: list[str], work: str, hashed: bool =
     terms = counts.groupBy("term").agg(F.count("*").alias("df")).withColumn(
         "idf", F.log(F.lit(n + 1.0) / (F.col("df") + 1)))
     terms = write_table(terms, f"{work}/vocabulary")
-    return counts.join(terms, "term").withColumn("weight", F.col("tf") * F.col("idf")), terms, n
+    return with_idf(counts, terms).withColumn("weight", F.col("tf") * F.col("idf")), terms, n
 
 
 def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,

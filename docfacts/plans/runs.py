@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfacts.functions.places import numbered
+from docfacts.functions.text import decimal_json
 from docfacts.operators import chunking, documents, evaluation, extraction, index, replies, tracing
 from docfacts.plans.corpus import DOCUMENT_STORE, FilingRetrieval
 from docfacts.session import fresh_dir
@@ -203,6 +204,29 @@ def schedule_model_run(spark: SparkSession, root: str, interval: int = 10) -> Da
         "request_id", F.coalesce("prompts", F.lit(0)).alias("prompts"), F.col("last_call_s").cast("long").alias("last_call_s"))
 
 
+def combined_extraction_run(spark: SparkSession, root: str, corpus: str = "prose_") -> DataFrame:
+    """One value per task with its origin: the rules, the first good model reply, or none yet (``open``).
+
+    A model reply counts only where the rules find nothing.  The distinct prompts
+    of open tasks are stored for the next model run.  Truth is never read.
+    """
+    r = FilingRetrieval(spark, root, prefix=corpus)
+    rules = write_table(r.rule_extractions.select("request_id", *FACT_KEY, F.col("value_json").alias("_rule")), f"{r.work}/rule_values")
+    replied = (replies.classified(r.tables.model_replies).filter(F.col("outcome") == "ok").groupBy(*FACT_KEY)
+               .agg(F.min(F.struct("sent_at", "reply_id", "value_json")).alias("_reply")))
+    found = F.col("_rule").isNotNull() & (F.col("_rule") != "[]")
+    said = F.col("_reply.value_json")
+    values = rules.join(replied, FACT_KEY, "left").select(
+        "request_id", "obs_year", "variable",
+        F.when(found, "rules").when(F.col("_reply").isNotNull(), "model").otherwise("open").alias("route"),
+        F.when(found, F.col("_rule")).when(~evaluation.is_json_null(said), said).alias("value_json"))
+    values = write_table(values, f"{r.work}/values")
+    waiting = values.filter(F.col("route") == "open").select("request_id", "obs_year", "variable")
+    write_table(r.prompts.join(waiting, ["request_id", "obs_year", "variable"], "left_semi")
+                .select("system_prompt", "user_prompt").distinct(), f"{r.work}/open_prompts")
+    return values
+
+
 def _route_accuracy(spark: SparkSession, root: str, corpus: str, prefix: str) -> DataFrame:
     r = FilingRetrieval(spark, root, prefix=prefix)
     ok = F.col("outcome") == "ok"
@@ -224,6 +248,27 @@ def extraction_run_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return _route_accuracy(spark, root, "anchored", "").unionByName(_route_accuracy(spark, root, "prose", "prose_"))
 
 
+def compare_run_settings(spark: SparkSession, root: str, sizes: tuple[int, ...] = (1000, 2000, 4000),
+                         context_chunks: tuple[int, ...] = (2, 5)) -> DataFrame:
+    """Accuracy and mean context length per variable for every chunk size and number of context chunks.
+
+    Neighbouring chunks overlap by a tenth of their size.  Truth is read only to score.
+    """
+    def accuracy(r: FilingRetrieval, size: int, chunks: int) -> DataFrame:
+        contexts = write_table(extraction.task_contexts(r.hits, r.chunks, n=chunks), f"{r.work}/contexts-{chunks}")
+        found = extraction.extract_by_rules(r.tasks, contexts, r.specs).select(*FACT_KEY, "value_json", "var_type")
+        scored = evaluation.score(found, evaluation.ingest_truth(r.tables.annotations), r.specs, var_type_col="var_type")
+        length = contexts.select("cik_norm", "variable", F.length("context").alias("_chars"))
+        lengths = r.tasks.join(length, ["cik_norm", "variable"], "left").groupBy("variable").agg(
+            F.avg(F.coalesce("_chars", F.lit(0))).alias("context_chars"))
+        result = evaluation.accuracy_by_variable(scored).join(lengths, "variable").select(
+            F.lit(size).alias("chunk_size"), F.lit(chunks).alias("context_chunks"), "variable", "total", "matches", "accuracy", "context_chars")
+        return write_table(result, f"{r.work}/accuracy-{chunks}")
+
+    runs = [(FilingRetrieval(spark, root, size=size, overlap=size // 10), size) for size in sizes]
+    return reduce(DataFrame.unionByName, [accuracy(r, size, n) for r, size in runs for n in context_chunks])
+
+
 # ------------------------------------------------------------ sources of truth
 
 def locate_truth_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +281,23 @@ def locate_truth_sources(spark: SparkSession, root: str) -> DataFrame:
     return tracing.truth_sources(chunks, truth, t.variable_specs, "file_name")
 
 
+def find_wrong_truth(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-captured figures whose own filing states another one, and how many model replies support either."""
+    t = Tables(spark, root)
+    truth = evaluation.ingest_truth(t.annotations).select(*FACT_KEY, F.col("value_json").alias("expected"))
+    annotated = t.filings.join(t.annotations.select("file_name"), "file_name", "left_semi")
+    stated = extraction.year_series_facts(documents.filing_documents(annotated).select("file_name", "text"), t.variable_specs, "file_name")
+    agrees = lambda said, expected: F.coalesce(evaluation.compare(said, expected, F.lit("numeric"))["match"], F.lit(False))
+    both = truth.join(stated.select(*FACT_KEY, F.col("value").alias("stated")), FACT_KEY).withColumn("_stated", decimal_json(F.col("stated")))
+    wrong = write_table(both.filter(~agrees(F.col("_stated"), F.col("expected"))), fresh_dir(spark, "wrong_truth"))
+    said = replies.classified(t.model_replies.join(wrong, FACT_KEY, "left_semi")).filter(F.col("outcome") == "ok")
+    votes = said.select(*FACT_KEY, "value_json").join(wrong, FACT_KEY).groupBy(*FACT_KEY).agg(
+        F.count_if(agrees(F.col("value_json"), F.col("_stated"))).alias("for_stated"),
+        F.count_if(agrees(F.col("value_json"), F.col("expected"))).alias("for_expected"))
+    return wrong.join(votes, FACT_KEY, "left").select(
+        *FACT_KEY, "expected", "stated", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("for_stated", "for_expected")])
+
+
 def trace_lost_answers(spark: SparkSession, root: str) -> DataFrame:
     """For every expected value of a task: read correctly, or the stage that lost it."""
     r = FilingRetrieval(spark, root)

@@ -136,3 +136,12 @@ def test_scans_of_few_terms_skip_the_others(spark, sf0001, monkeypatch):
     monkeypatch.setattr(retrieval, "PUSHED_TERMS", 0)
     rounded = lambda df: sorted((*r[:4], round(r.score, 9)) for r in df.collect())
     assert rounded(few) == rounded(retrieval.corpus_search(idx, qt, ["q"])) and few.count() == 5
+
+
+def test_weights_do_not_depend_on_what_is_broadcast(spark, sf0001, monkeypatch):
+    counts = spark.createDataFrame([(i, f"t{k}") for i in range(60) for k in range(12) if i % (k + 1) == 0], "doc int, term string")
+    terms = counts.groupBy("term").agg(F.count("*").alias("df"))
+    want = sorted(map(tuple, counts.join(terms, "term").select("doc", "term", "df").collect()))
+    for most in (1 << 17, 3, 1):
+        monkeypatch.setattr(index, "COMMON_TERMS", most)
+        assert sorted(map(tuple, index.with_idf(counts, terms).select("doc", "term", "df").collect())) == want

@@ -10,6 +10,7 @@ import pytest
 
 from docfacts.operators import documents, retrieval, tracing
 from docfacts.plans import jobs, runs
+from docfacts.plans.corpus import FilingRetrieval
 from docfacts.sources.tables import Tables
 
 AMOUNT = re.compile(r"\$\(?([0-9][0-9,]*(?:\.[0-9]+)?)\)?\s+(million|billion)")
@@ -169,3 +170,73 @@ def test_schedule_serves_requests_in_turn(spark, odd):
     got = runs.schedule_model_run(spark, odd).collect()
     assert {r.request_id: (r.prompts, r.last_call_s) for r in got} == want and len(got) == len(want)
     assert max(s for _, s in want.values() if s is not None) == 10 * (len(prompts) - 1)
+
+
+def good_replies(table):
+    """Per task the good replies in order, read by the single-reply parser."""
+    from docfacts.functions.replies import classify
+    found = defaultdict(set)
+    for r in table.collect():
+        outcome, _, value, _, _ = classify(r.raw_reply, r.error)
+        if outcome == "ok":
+            found[r.file_name, r.obs_year, r.variable].add((r.sent_at, r.reply_id, value))
+    return {k: [v[2] for v in sorted(s, key=lambda v: v[:2])] for k, s in found.items()}
+
+
+def test_the_model_answers_what_the_rules_leave_open(spark, odd):
+    r = FilingRetrieval(spark, odd, prefix="prose_")
+    said, want = good_replies(r.tables.model_replies), {}
+    for x in r.rule_extractions.collect():
+        replied = said.get((x.file_name, x.obs_year, x.variable))
+        want[x.request_id, x.obs_year, x.variable] = (
+            ("rules", x.value_json) if x.value_json not in (None, "[]") else
+            ("open", None) if replied is None else ("model", None if replied[0] in (None, "null") else replied[0]))
+    rows = runs.combined_extraction_run(spark, odd).collect()
+    assert {(x.request_id, x.obs_year, x.variable): (x.route, x.value_json) for x in rows} == want and len(rows) == len(want)
+    assert {route for route, _ in want.values()} >= {"model", "open"}
+
+
+def number(text):
+    """The figure a JSON text gives: a number, or a string that holds a plain one."""
+    try:
+        v = json.loads(text or "null")
+    except ValueError:
+        return None
+    if isinstance(v, str):
+        v = float(v) if re.fullmatch(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*", v) else None
+    return None if v is None or isinstance(v, (bool, list, dict)) else float(v)
+
+
+def near(said, truth):
+    a, b = number(said), number(truth)
+    return a is not None and b is not None and (a == 0 if b == 0 else abs(a - b) / abs(b) <= 0.01)
+
+
+def test_wrong_truth_is_what_the_filing_contradicts(spark, odd, anchors):
+    t, facts, want = Tables(spark, odd), {}, {}
+    for d in documents.filing_documents(t.filings).collect():
+        for variable, anchor in anchors.items():
+            for year, value in stated(d.text, anchor):
+                facts.setdefault((d.file_name, year, variable), value)
+    said = good_replies(t.model_replies)
+    for r in jobs.ingest_truth_sets(spark, odd).collect():
+        key = (r.file_name, r.obs_year, r.variable)
+        if key in facts and not near(str(facts[key]), r.value_json):
+            replied = said.get(key, [])
+            want[key] = (r.value_json, facts[key], sum(near(v, str(facts[key])) for v in replied), sum(near(v, r.value_json) for v in replied))
+    rows = runs.find_wrong_truth(spark, odd).collect()
+    assert {tuple(r[:3]): tuple(r[3:]) for r in rows} == want and len(rows) == len(want) > 0
+
+
+def test_settings_differ_only_in_what_they_read(spark, odd):
+    rows = runs.compare_run_settings(spark, odd, sizes=(1000, 2000)).collect()
+    assert len({(r.chunk_size, r.context_chunks, r.variable) for r in rows}) == len(rows)
+    usual = {r.variable: (r.total, r.matches, r.accuracy) for r in jobs.score_rule_extractions(spark, odd).collect()}
+    assert {r.variable: (r.total, r.matches, r.accuracy) for r in rows if (r.chunk_size, r.context_chunks) == (2000, 2)} == usual
+    assert len(rows) == 4 * len(usual) and all(r.total == usual[r.variable][0] for r in rows)
+    lengths = defaultdict(list)
+    for r in jobs.assemble_task_contexts(spark, odd).collect():
+        lengths[r.variable].append(len(r.context))
+    for r in rows:
+        if (r.chunk_size, r.context_chunks) == (2000, 2):
+            assert r.context_chars == pytest.approx(sum(lengths[r.variable]) / len(lengths[r.variable]))
