@@ -62,8 +62,12 @@ def earliest_of_each(prepared: DataFrame) -> DataFrame:
     Rows tied on split and file name are resolved by content, so reruns agree.
     """
     payload = F.struct("file_name", "cik", "company", "split", "doc_year", "text")
-    order = F.struct(split_rank(F.col("split")).alias("rank"), "file_name", "text", "cik", "company")
-    return prepared.groupBy("cik_norm").agg(F.min_by(payload, order).alias("d")).select("cik_norm", "d.*")
+    return prepared.groupBy("cik_norm").agg(F.min_by(payload, filing_order()).alias("d")).select("cik_norm", "d.*")
+
+
+def filing_order() -> Column:
+    """What a filer's document is chosen by: the smallest counts."""
+    return F.struct(split_rank(F.col("split")).alias("rank"), "file_name", "text", "cik", "company")
 
 
 def filing_documents(filings: DataFrame) -> DataFrame:
