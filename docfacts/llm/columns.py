@@ -45,6 +45,8 @@ def running_sums(values: Column, block: int = 256) -> Column:
             F.transform(blocks, lambda b, i: F.transform(
                 b, lambda x: x + F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get(ends, i - 1))))))
 
-    starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int"))
-    cut = F.transform(starts, lambda k: sums(F.slice(values, k * block + 1, F.lit(block))))
-    return F.when(F.size(values) == 0, F.array().cast("array<bigint>")).otherwise(let(cut, joined))
+    def total(held: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor((F.size(held) - 1) / block).cast("int"))
+        cut = F.transform(starts, lambda k: sums(F.slice(held, k * block + 1, F.lit(block))))
+        return F.when(F.size(held) == 0, F.array().cast("array<bigint>")).otherwise(let(cut, joined))
+    return let(values, total)  # computed once, not for every block

@@ -85,3 +85,10 @@ def test_every_id_of_a_list_is_found(spark, tmp_path):
     rows = {r.doc_id: r.spans for r in personal.personal_data(
         spark, saved(spark, tmp_path, list(enumerate(texts)))).collect()}
     assert [rows[i].count("national_id") for i in range(4)] == [12, 2, 0, 2]
+
+
+def test_a_text_with_very_many_numbers(spark, tmp_path):
+    # Made-up numbers; those that pass the checksum count as cards.
+    numbers = [str(4000000000000000 + i * 7919) for i in range(100_000)]
+    folder = saved(spark, tmp_path, [(1, " x ".join(numbers))])
+    assert personal.personal_data(spark, folder).first().n_card == sum(map(luhn, numbers))
