@@ -34,10 +34,32 @@ def test_short_passages_go_whole(spark):
         assert got == {1: rows[0][1]} | {i: f"{own(i, i)}\n{own(-i, 3)}" for i in (2, 3, 4)}
 
 
+def said(letters):
+    """A text with one line of six words for each letter."""
+    return "\n".join(f"{x} is what this line says" for x in letters)
+
+
 def test_repeats_within_a_text(spark):
-    rows = [(1, "a\na\na"), (2, "b\nb\nb\nb"), (3, "c\nd\ne\nc\nd"), (4, "one\nf"), (5, "f\ntwo")]
+    rows = [(1, said("aaa")), (2, said("bbbb")), (3, said("cdecd")), (4, said("1f")), (5, said("f2")), (6, said("gggggg"))]
     assert texts(passages.drop_repeated_passages(documents(spark, rows))) == {
-        1: "a\na\na", 2: "b\nb", 3: "c\nd\ne", 4: "one\nf", 5: "f\ntwo"}
+        1: said("aaa"), 2: said("bb"), 3: said("cde"), 4: said("1f"), 5: said("f2"), 6: said("gg")}
+
+
+def test_parts_of_different_places_joined_anew_stay(spark):
+    rows = [(1, said("abx")), (2, said("ybc")), (3, said("abc")), (4, said("zabcz")), (5, said("klmnx")), (6, said("ynopq")), (7, said("klmnopq"))]
+    got = texts(passages.drop_repeated_passages(documents(spark, rows)))
+    # The fourth text holds the whole third one; the last is made of two passages with lines of their own.
+    assert got == {1: said("abx"), 2: said("ybc"), 3: said("abc"), 4: said("zz"), 5: said("klmnx"), 6: said("ynopq")}
+
+
+def test_long_line_at_the_end_of_a_passage(spark):
+    rows = [(i, f"{own(i)}\na short line\n{LONG}\n{own(-i)}") for i in range(1, 4)]
+    assert texts(passages.drop_repeated_passages(documents(spark, rows))) == {1: rows[0][1]} | {i: f"{own(i)}\n{own(-i)}" for i in (2, 3)}
+
+
+def test_few_words_are_no_passage(spark):
+    rows = [(i, f"{own(i)}\nYes\nNo\n{own(-i)}") for i in range(1, 4)]
+    assert texts(passages.drop_repeated_passages(documents(spark, rows))) == dict(rows)
 
 
 def test_clean_odd_and_repeated_rows_stay(spark):
@@ -59,17 +81,38 @@ def test_whole_copies_go(spark):
     assert set(texts(passages.drop_repeated_passages(documents(spark, [(2, LONG), (1, LONG), (3, "x")])))) == {1, 3}
 
 
-def test_corpus_matches_plain_search(spark, sf001):
-    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+def expected(docs):
+    """The lines that go from each text, by comparing every pair and every three of lines in turn."""
     seen, want = {}, {}
     for doc, text in sorted(docs.items()):
-        lines, gone = text.split("\n"), set()
+        lines = text.split("\n")
         filled = [i for i, line in enumerate(lines) if line.strip(" \t\n\v\f\r")]
-        long = [i for i in filled if len(re.findall(r"[^ \t-\r]+", lines[i])) >= 50]
-        for a, b in [*zip(filled, filled[1:]), *zip(long, long)]:
-            where, end = seen.setdefault("\n".join(lines[a:b + 1]), (doc, b))
-            if where != doc or a > end:
-                gone |= set(range(a, b + 1))
-        want[doc] = (sum(i - 1 not in gone for i in gone), "\n".join(x for i, x in enumerate(lines) if i not in gone))
+        n_words = {i: len(re.findall(r"[^ \t-\r]+", lines[i])) for i in filled}
+
+        def elsewhere(a, b, doc=doc, lines=lines, apart=True):
+            where, start, end = seen.setdefault("\n".join(lines[a:b + 1]), (doc, a, b))
+            return where != doc or a > (end if apart else start)
+
+        gone = {i for i in filled if n_words[i] >= 50 and elsewhere(i, i)}
+        pairs = [elsewhere(a, b) for a, b in zip(filled, filled[1:])]
+        threes = [elsewhere(a, b, apart=False) for a, b in zip(filled, filled[2:])]
+        k = 0
+        while k < len(pairs):
+            end = k
+            while end < len(pairs) and pairs[end] and (end == k or threes[end - 1]):
+                end += 1
+            if end > k:
+                shared = (k > 0 and pairs[k - 1]) + (end < len(pairs) and pairs[end])
+                if end - k + 1 - shared >= 2 and sum(n_words[i] for i in filled[k:end + 1]) >= 10:
+                    gone |= set(range(filled[k], filled[end] + 1))
+            k = max(end, k + 1)
+        want[doc] = gone
+    return want
+
+
+def test_corpus_matches_plain_search(spark, sf001):
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    want = {doc: (sum(i - 1 not in gone for i in gone), "\n".join(x for i, x in enumerate(docs[doc].split("\n")) if i not in gone))
+            for doc, gone in expected(docs).items()}
     got = {r.doc_id: (r.n_removed, r.text) for r in passages.cleaned_documents(spark, sf001).collect()}
     assert got == want and sum(n for n, _ in want.values()) > 0
