@@ -192,6 +192,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[pick]) for x in (key, heads, node)], ["key", "a", "b"])
 
 
+def _free(spark: SparkSession, *tables: str) -> None:
+    """Remove tables that this run wrote and no later step reads."""
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def _linked(shared: Column, n_a: Column, n_b: Column) -> Column:
     return 100 * shared >= 80 * (n_a + n_b - shared)
 
@@ -214,7 +221,9 @@ def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame, path: str) ->
     one, two = (sets.select(F.col("node").alias(x), F.col("s").alias(f"s_{x}")) for x in "ab")
     both = pairs.join(one, "a").join(two, "b")
     shared = F.size(F.array_intersect("s_a", "s_b"))
-    return write_table(both.filter(_linked(shared, F.size("s_a"), F.size("s_b"))).select("a", "b"), f"{path}-links")
+    links = write_table(both.filter(_linked(shared, F.size("s_a"), F.size("s_b"))).select("a", "b"), f"{path}-links")
+    _free(docs.sparkSession, f"{path}-pairs", f"{path}-ids", f"{path}-sets")
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -231,6 +240,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = write_table(rows.filter(F.size("sketch") > 0).join(met, "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), f"{root}/nodes")
     facts = nodes.select("node", F.struct("n", "sketch").alias("f"))
+    rows = write_table(rows.select("doc_id", "n", "node"), f"{root}/rows")
+    _free(docs.sparkSession, f"{root}/profiles")  # its keys take about as much room as the texts
 
     def with_facts(pairs: DataFrame) -> DataFrame:
         for x in "ab":
@@ -257,6 +268,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                        & (~F.col("out_b") | (F.col("a") < F.col("b"))) & _may_link("f_a", "f_b") & once)
               .select("a", "b").distinct())
     more = _verified(docs, nodes, across, f"{root}/across")
+    _free(docs.sparkSession, f"{root}/shared", f"{root}/open", f"{root}/compared")
     joined = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     group = write_table(connected_components(joined), f"{root}/groups")
 
