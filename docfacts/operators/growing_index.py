@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfacts.operators import chunking, retrieval
-from docfacts.operators.index import chunk_term_counts, with_idf
+from docfacts.operators.index import chunk_term_counts, term_partitions, with_idf
 from docfacts.session import fresh_dir
 from docfacts.sources.stores import read_bucketed, try_read, write_bucketed, write_table
 
@@ -46,10 +46,9 @@ class GrowingIndex:
             docs = docs.join(known.select(self.key).distinct(), self.key, "left_anti")
         segment = fresh_dir(self.spark, "index_segment")
         chunks = write_table(chunking.chunk_documents(docs.select(self.key, "text"), [self.key]), f"{segment}/chunks")
-        n = chunks.count()
+        n, buckets = term_partitions(chunks)
         if not n:
             return
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         counts = chunk_term_counts(chunks.repartition(buckets, self.key), [self.key])
         write_bucketed(counts, f"{segment}/postings", [self.key], buckets, sort_by="chunk_id")
         held = self.spark.read.parquet(f"{segment}/postings").groupBy("term").agg(F.count("*").alias("df"))

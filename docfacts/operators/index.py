@@ -28,6 +28,7 @@ from docfacts.sources.stores import read_bucketed, write_bucketed, write_table
 
 NUM_FEATURES = 1 << 18
 COMMON_TERMS = 1 << 17  # terms whose weights are broadcast at most
+PARTITION_CHARS = 1 << 23  # characters of text whose terms one task groups and sorts
 
 
 def hashed_counts(df: DataFrame, token_col: str, keep: list[str],
@@ -42,6 +43,17 @@ def hashed_counts(df: DataFrame, token_col: str, keep: list[str],
                     F.col("e.v").cast("long").alias("tf")))
 
 
+def term_partitions(chunks: DataFrame) -> tuple[int, int]:
+    """The number of chunks, and of partitions to deal them to.
+
+    Terms take many times the room of their text, so partitions are counted by
+    characters: a longer table has more of them, not larger ones.
+    """
+    n, chars = chunks.agg(F.count("*"), F.sum(F.length("text").cast("long"))).first()
+    least = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return n, max(least, -(-(chars or 0) // PARTITION_CHARS))
+
+
 def chunk_term_counts(chunks: DataFrame, keys: list[str], hashed: bool = False,
                       carry: list[str] | None = None) -> DataFrame:
     """(keys..., chunk_id, carry..., term, tf) for every term present in a chunk."""
@@ -80,7 +92,7 @@ def document_index(chunks: DataFrame, key: str, hashed: bool = False,
                    carry: list[str] | None = None) -> Index:
     """Index with IDF fitted within each document ``key``."""
     carry = carry or []
-    by_doc = chunks.repartition(key)
+    by_doc = chunks.repartition(term_partitions(chunks)[1], key)
     by_doc = by_doc.withColumn("n_chunks", F.count(F.lit(1)).over(Window.partitionBy(key)))
     counts = chunk_term_counts(by_doc, [key], hashed, carry=[*carry, "n_chunks"])
     counts = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy(key, "term")))
@@ -108,18 +120,18 @@ def with_idf(counts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def corpus_weights(chunks: DataFrame, keys: list[str], work: str, hashed: bool = False,
-                   carry: list[str] | None = None) -> tuple[DataFrame, DataFrame, int]:
-    """Weighted terms of every chunk, the vocabulary and the chunk count, with one IDF over all chunks.
+                   carry: list[str] | None = None) -> tuple[DataFrame, DataFrame, int, int]:
+    """Weighted terms of every chunk, the vocabulary, the chunk count and that of partitions, with one IDF over all chunks.
 
     Token-free and empty chunks count too.  Term counts and the vocabulary are
     written under ``work``, so the planner knows their size when it joins them.
     """
-    n = chunks.count()
-    counts = write_table(chunk_term_counts(chunks.repartition(*keys), keys, hashed, carry=carry), f"{work}/term_counts")
+    n, parts = term_partitions(chunks)
+    counts = write_table(chunk_term_counts(chunks.repartition(parts, *keys), keys, hashed, carry=carry), f"{work}/term_counts")
     terms = counts.groupBy("term").agg(F.count("*").alias("df")).withColumn(
         "idf", F.log(F.lit(n + 1.0) / (F.col("df") + 1)))
     terms = write_table(terms, f"{work}/vocabulary")
-    return with_idf(counts, terms).withColumn("weight", F.col("tf") * F.col("idf")), terms, n
+    return with_idf(counts, terms).withColumn("weight", F.col("tf") * F.col("idf")), terms, n, parts
 
 
 def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
@@ -131,11 +143,11 @@ def corpus_index(chunks: DataFrame, keys: list[str], hashed: bool = False,
     """
     spark = chunks.sparkSession
     work = work or fresh_dir(spark, "corpus_index")
-    weighted, _, n = corpus_weights(chunks, keys, work, hashed, carry)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighted, _, n, buckets = corpus_weights(chunks, keys, work, hashed, carry)
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*keys, "chunk_id")))
-    postings = weighted.repartition(buckets, *keys).withColumn(
-        "unit", F.coalesce(F.try_divide(F.col("weight"), norm), F.lit(0.0)))
+    # Weights follow from the counts, so only these are shuffled.
+    dealt = _weigh(weighted.drop("idf", "weight").repartition(buckets, *keys).withColumn("n_chunks", F.lit(float(n))))
+    postings = dealt.drop("n_chunks").withColumn("unit", F.coalesce(F.try_divide(F.col("weight"), norm), F.lit(0.0)))
     write_bucketed(postings, f"{work}/postings", keys, buckets, sort_by="term")
     return open_corpus_index(spark, work, keys, n, buckets, hashed)
 

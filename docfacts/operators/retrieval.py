@@ -185,8 +185,9 @@ def passage_copies(passages: DataFrame, docs: DataFrame) -> DataFrame:
     places = (docs.select("doc_id", words.alias("_words")).filter(F.col("_words").isNotNull())
               .select("doc_id", F.explode(runs).alias("r")).select("doc_id", "r.*"))
     near = places.join(anchored.select("item_id", "_n", "_anchor"), ["_n", "_anchor"]).select("item_id", "doc_id").distinct()
+    # Written, so that the planner sees how few they are and shuffles no document.
+    near = write_table(near.join(anchored.select("item_id", "passage"), "item_id"), fresh_dir(docs.sparkSession, "near_passages"))
     texts = docs.select("doc_id", "text")
-    long = (near.join(anchored.select("item_id", "passage"), "item_id").join(texts, "doc_id")
-            .filter(F.contains("text", "passage")).select("item_id", "doc_id"))
+    long = near.join(texts, "doc_id").filter(F.contains("text", "passage")).select("item_id", "doc_id")
     short = present.filter(F.size("_words") <= 2).select("item_id", F.col("text").alias("passage"))
     return long.unionByName(short.join(texts, F.contains("text", "passage")).select("item_id", "doc_id"))

@@ -145,3 +145,14 @@ def test_weights_do_not_depend_on_what_is_broadcast(spark, sf0001, monkeypatch):
     for most in (1 << 17, 3, 1):
         monkeypatch.setattr(index, "COMMON_TERMS", most)
         assert sorted(map(tuple, index.with_idf(counts, terms).select("doc", "term", "df").collect())) == want
+
+
+def test_longer_tables_are_indexed_in_more_partitions_not_larger_ones(spark, monkeypatch):
+    chunks = spark.createDataFrame([(f"d{i}", 0, f"common word{i} " * 20) for i in range(60)],
+                                   "cik_norm string, chunk_id long, text string")
+    whole = {(r.cik_norm, r.term): r.norm for r in index.document_index(chunks, "cik_norm").postings.collect()}
+    monkeypatch.setattr(index, "PARTITION_CHARS", 250)
+    postings = index.document_index(chunks, "cik_norm").postings
+    assert {(r.cik_norm, r.term): r.norm for r in postings.collect()} == whole
+    assert postings.select(F.spark_partition_id()).distinct().count() > 8
+    assert index.corpus_index(chunks, ["cik_norm"]).buckets > 8
