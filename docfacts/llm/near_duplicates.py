@@ -226,6 +226,20 @@ def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame, path: str) ->
     return links
 
 
+def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``found``, joined where ``links`` lead from one to another.
+
+    However many links two components have, they count as one.
+    """
+    ends = links
+    for x in "ab":
+        ends = ends.join(found.select(F.col("node").alias(x), F.col("component").alias(f"c_{x}")), x, "left")
+    ends = ends.select(F.coalesce("c_a", "a").alias("a"), F.coalesce("c_b", "b").alias("b")).distinct()
+    whole = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    lone = whole.join(found.select("component").distinct(), "component", "left_anti").select(F.col("component").alias("node"), "whole")
+    return found.join(whole, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(lone)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (its group's smallest ``doc_id``) per row of ``docs``."""
     root = fresh_dir(docs.sparkSession, "near-duplicates")
@@ -269,8 +283,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .select("a", "b").distinct())
     more = _verified(docs, nodes, across, f"{root}/across")
     _free(docs.sparkSession, f"{root}/shared", f"{root}/open", f"{root}/compared")
-    joined = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
-    group = write_table(connected_components(joined), f"{root}/groups")
+    group = write_table(_merged(found, more), f"{root}/groups")
 
     placed = rows.select("doc_id", "n", "node").join(group, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

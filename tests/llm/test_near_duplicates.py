@@ -96,3 +96,17 @@ def test_copies_without_an_id_go(spark):
     docs = documents(spark, [(3, text), (None, text), (None, "another text"), (None, "another text"), (4, "third"), (4, text)])
     assert sorted((str(r.doc_id), r.text) for r in nd.keep_one_of_each(docs).collect()) == [
         ("3", text), ("4", "third"), ("None", "another text")]
+
+
+def test_many_links_between_two_groups_count_as_one(spark, monkeypatch):
+    given, connect = [], nd.connected_components
+
+    def counted(links):
+        given.append(links.count())
+        return connect(links)
+    monkeypatch.setattr(nd, "connected_components", counted)
+    found = spark.createDataFrame([(i, i // 10 * 10) for i in range(30)], "node long, component long")
+    links = spark.createDataFrame([(a, b) for a in range(10) for b in range(10, 20)] + [(40, 25), (50, 51)], "a long, b long")
+    merged = {r.node: r.component for r in nd._merged(found, links).collect()}
+    assert given == [3]
+    assert merged == {i: 0 if i < 20 else 20 for i in range(30)} | {40: 20, 50: 50, 51: 50}
