@@ -39,17 +39,21 @@ def prepare_filings(filings: DataFrame) -> DataFrame:
         combined_text().alias("text"))
 
 
-def first_filings(filings: DataFrame) -> DataFrame:
-    """The first filing of each filer by split order, then file name, with its text.
+def first_filings(filings: DataFrame, filers: DataFrame | None = None) -> DataFrame:
+    """The first filing of each filer, or of each of ``filers``, by split order, then file name, with its text.
 
     Filings are chosen on their names alone, and only the chosen ones have their
     text read and assembled.  Grouped minima combine partially on the map side,
     so a filer that holds a large share of all rows never lands whole in one task.
     """
     key, place = norm_cik(F.col("cik")), F.struct(split_rank(F.col("split")).alias("rank"), "file_name")
-    chosen = (filings.select(key.alias("_filer"), place.alias("_place")).filter(F.col("_filer") != "")
-              .groupBy("_filer").agg(F.min("_place").alias("_place"))
-              .select("_filer", F.col("_place.rank").alias("_rank"), F.col("_place.file_name").alias("_name")))
+    named = filings.select(key.alias("_filer"), place.alias("_place")).filter(F.col("_filer") != "")
+    if filers is not None:
+        named = named.join(filers.select(F.col("cik_norm").alias("_filer")), "_filer", "left_semi")
+    chosen = named.groupBy("_filer").agg(F.min("_place").alias("_place")).select(
+        "_filer", F.col("_place.rank").alias("_rank"), F.col("_place.file_name").alias("_name"))
+    # Written, so that the planner sees how small it is and shuffles no other filing.
+    chosen = write_table(chosen, fresh_dir(filings.sparkSession, "first_filings"))
     prepared = prepare_filings(filings.join(
         chosen, (key == F.col("_filer")) & (split_rank(F.col("split")) == F.col("_rank"))
         & (F.col("file_name") == F.col("_name")), "left_semi"))
@@ -96,11 +100,7 @@ def assemble_documents(targets: DataFrame, filings: DataFrame) -> DataFrame:
 
     Filing rows are narrowed to the targets before their text is assembled.
     """
-    wanted = (filings.withColumn("_cik_norm", norm_cik(F.col("cik")))
-              .join(targets.withColumnRenamed("cik_norm", "_cik_norm"), "_cik_norm", "left_semi")
-              .drop("_cik_norm"))
-    chosen = first_filings(wanted)
-    docs = targets.join(chosen, "cik_norm", "left")
+    docs = targets.join(first_filings(filings, targets), "cik_norm", "left")
     return with_status(docs).select(*DOCUMENT_COLUMNS)
 
 

@@ -56,20 +56,36 @@ def plan_tasks(requests: DataFrame, store: DataFrame, variables: DataFrame) -> t
     return tasks, rejected
 
 
-def task_contexts(hits: DataFrame, chunks: DataFrame, key: str = "cik_norm",
-                  n: int = CONTEXT_CHUNKS) -> DataFrame:
-    """Per document and variable: 'Part <id>: <text>' lines of the best ``n`` hits and their ids."""
-    best = (hits.filter(F.col("rank") <= n).select(key, "variable", "rank", "chunk_id")
-            .join(chunks.select(key, "chunk_id", "text"), [key, "chunk_id"]))
+def hit_texts(hits: DataFrame, chunks: DataFrame, key: str = "cik_norm", n: int = CONTEXT_CHUNKS) -> DataFrame:
+    """Per document and variable: ``parts``, the best ``n`` hits by rank with their text.
+
+    Hits are gathered by document before they meet its chunks, so the text is
+    shuffled once, by document, and not again for every variable it serves.
+    """
+    listed = F.collect_list(F.struct("variable", "rank", "chunk_id")).alias("_hits")
+    by_doc = hits.filter(F.col("rank") <= n).groupBy(key).agg(listed)
+    here = F.filter("_hits", lambda h: h["chunk_id"] == F.col("chunk_id"))
+    best = chunks.select(key, "chunk_id", "text").join(by_doc, key).select(
+        key, "chunk_id", "text", F.explode(here).alias("_hit")).select(key, "_hit.variable", "_hit.rank", "chunk_id", "text")
     parts = F.array_sort(F.collect_list(F.struct("rank", "chunk_id", "text")))
-    g = best.groupBy(key, "variable").agg(parts.alias("_p"))
-    return g.select(
+    return best.groupBy(key, "variable").agg(parts.alias("parts"))
+
+
+def as_contexts(texts: DataFrame, key: str = "cik_norm", n: int = CONTEXT_CHUNKS) -> DataFrame:
+    """'Part <id>: <text>' lines of the best ``n`` hits of :func:`hit_texts`, and their ids."""
+    return texts.select(key, "variable", F.filter("parts", lambda p: p["rank"] <= n).alias("_p")).select(
         key, "variable",
         F.array_join(F.transform("_p", lambda p: F.concat(
             F.lit("Part "), p["chunk_id"].cast("string"), F.lit(": "), p["text"])), "\n").alias("context"),
         F.transform("_p", lambda p: p["chunk_id"]).alias("ids"))
 
 
+def task_contexts(hits: DataFrame, chunks: DataFrame, key: str = "cik_norm",
+                  n: int = CONTEXT_CHUNKS) -> DataFrame:
+    """Per document and variable: 'Part <id>: <text>' lines of the best ``n`` hits and their ids."""
+    return as_contexts(hit_texts(hits, chunks, key, n), key, n)
+
+
 def attach_contexts(tasks: DataFrame, contexts: DataFrame, key: str = "cik_norm") -> DataFrame:
     """Tasks with their context and ids; '' and [] when the variable has no hits."""
     return (tasks.join(contexts, [key, "variable"], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from docfacts.operators import chunking, documents, extraction, index, retrieval
 from docfacts.session import fresh_dir, input_dir
-from docfacts.sources.stores import append_missing, try_read, write_table
+from docfacts.sources.stores import append_missing, only_keys, try_read, write_table
 from docfacts.sources.tables import Tables
 
 DOCUMENT_STORE = T.StructType([
@@ -61,7 +61,7 @@ def build_document_store(filings: DataFrame, requests: DataFrame, path: str) ->
     targets = documents.request_targets(requests)
     store = append_missing(lambda missing: documents.assemble_documents(missing, filings),
                            path, ["cik_norm"], targets, DOCUMENT_STORE, partition_by=["doc_year"])
-    return store.join(targets, "cik_norm", "left_semi").select(*documents.DOCUMENT_COLUMNS)
+    return only_keys(store, targets, ["cik_norm"]).select(*documents.DOCUMENT_COLUMNS)
 
 
 class FilingCorpus:
@@ -96,12 +96,12 @@ class FilingCorpus:
         docs = self.documents.select("cik_norm", "doc_year", "text")
 
         def cut(missing: DataFrame) -> DataFrame:
-            return chunking.chunk_documents(docs.join(missing, "cik_norm", "left_semi"), ["cik_norm", "doc_year"],
+            return chunking.chunk_documents(only_keys(docs, missing, ["cik_norm"]), ["cik_norm", "doc_year"],
                                             size=self.size, overlap=self.overlap)
         path = input_dir(self.spark, f"chunks-{self.size}-{self.overlap}", self.tables.filings)
         wanted = docs.select("cik_norm")
         stored = append_missing(cut, path, ["cik_norm"], wanted, CHUNKS)
-        return stored.join(wanted, "cik_norm", "left_semi")
+        return only_keys(stored, wanted, ["cik_norm"])
 
     def document_index(self, hashed: bool = False) -> index.Index:
         return self._doc_index_hashed if hashed else self._doc_index_terms

@@ -254,8 +254,8 @@ def compare_run_settings(spark: SparkSession, root: str, sizes: tuple[int, ...]
 
     Neighbouring chunks overlap by a tenth of their size.  Truth is read only to score.
     """
-    def accuracy(r: FilingRetrieval, size: int, chunks: int) -> DataFrame:
-        contexts = write_table(extraction.task_contexts(r.hits, r.chunks, n=chunks), f"{r.work}/contexts-{chunks}")
+    def accuracy(r: FilingRetrieval, texts: DataFrame, size: int, chunks: int) -> DataFrame:
+        contexts = extraction.as_contexts(texts, n=chunks)
         found = extraction.extract_by_rules(r.tasks, contexts, r.specs).select(*FACT_KEY, "value_json", "var_type")
         scored = evaluation.score(found, evaluation.ingest_truth(r.tables.annotations), r.specs, var_type_col="var_type")
         length = contexts.select("cik_norm", "variable", F.length("context").alias("_chars"))
@@ -265,8 +265,13 @@ def compare_run_settings(spark: SparkSession, root: str, sizes: tuple[int, ...]
             F.lit(size).alias("chunk_size"), F.lit(chunks).alias("context_chunks"), "variable", "total", "matches", "accuracy", "context_chars")
         return write_table(result, f"{r.work}/accuracy-{chunks}")
 
-    runs = [(FilingRetrieval(spark, root, size=size, overlap=size // 10), size) for size in sizes]
-    return reduce(DataFrame.unionByName, [accuracy(r, size, n) for r, size in runs for n in context_chunks])
+    results = []
+    for size in sizes:
+        r = FilingRetrieval(spark, root, size=size, overlap=size // 10)
+        # The longest contexts hold the shorter ones, so chunks are looked up once.
+        texts = write_table(extraction.hit_texts(r.hits, r.chunks, n=max(context_chunks)), f"{r.work}/hit_texts")
+        results += [accuracy(r, texts, size, n) for n in context_chunks]
+    return reduce(DataFrame.unionByName, results)
 
 
 # ------------------------------------------------------------ sources of truth

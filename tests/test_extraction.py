@@ -90,3 +90,22 @@ def test_a_context_serves_all_tasks_of_its_document(spark):
             **{("1", y, "names"): (names, [4]) for y in (2006, 2001, 1999)}}
     got = {(r.request_id, r.cik_norm, r.obs_year, r.variable): (r.value_json, r.ids) for r in rows}
     assert got == {(n, *k): want.get(k, (None, [4])) for n in (1, 2) for k in asked} and len(rows) == len(got)
+
+
+def test_context_texts_are_shuffled_once(spark, capsys):
+    chunks = spark.createDataFrame([("d", 0, "zero"), ("d", 1, "one"), ("d", 2, "two"), ("e", 0, "other")],
+                                   "cik_norm string, chunk_id long, text string")
+    hits = spark.createDataFrame([("d", "x", 1, 2), ("d", "x", 2, 0), ("d", "y", 1, 0), ("d", "x", 3, 1)],
+                                 "cik_norm string, variable string, rank int, chunk_id long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        contexts = extraction.task_contexts(hits, chunks)
+        contexts.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the hits and the chunks
+        found = {r.variable: (r.context, r.ids) for r in contexts.collect()}
+        assert found == {"x": ("Part 2: two\nPart 0: zero", [2, 0]), "y": ("Part 0: zero", [0])}
+        longer = extraction.hit_texts(hits, chunks, n=3)
+        assert {r.variable: (r.context, r.ids) for r in extraction.as_contexts(longer, n=2).collect()} == found
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
